@@ -1,0 +1,93 @@
+"""Which places and house traits go with the estimate's error: significance tests and feature screening."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lotwise.functions.labels import recode
+from lotwise.functions.numeric import is_finite
+from lotwise.operators.correlation import pearson_tests, spearman_tests, trend_lines
+from lotwise.operators.reshape import complete, rounded
+from lotwise.operators.significance import anova, t_tests
+from lotwise.operators.splits import is_train
+from lotwise.plans import domain
+from lotwise.plans.acquisition import sales_with_parcels
+from lotwise.plans.cleaning import cleaned_table
+from lotwise.plans.domain import ERROR
+from lotwise.plans.error_distribution import county_sales
+from lotwise.plans.model_inputs import split_table
+
+SCREENED_FEATURES = (*domain.SIZE_COLUMNS, *domain.PRICE_COLUMNS, "bath", *domain.COORDINATES, *domain.AMENITY_COLUMNS)
+REQUIRED_CONFIDENCE = 0.95
+
+# Features that stay out of the error models whatever the screening says, each with its reason.
+RULED_OUT = {
+    "price": "correlated_with_other_feature",
+    "city_id": "computationally_infeasible",
+    "zip": "computationally_infeasible",
+    "latitude": "added_to_cluster",
+    "longitude": "added_to_cluster",
+    "county_land_code": "theoretically_ruled_out",
+    "county_number": "model_split_along_feature_options",
+}
+INSIGNIFICANT = "statistically_insignificant"
+
+
+def screen_error_drivers(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Rank the features by how surely they correlate with the size of the error on the train rows."""
+    train = _with_error_size(split_table(spark, data_dir, stage_dir).where(is_train()))
+    tests = rounded(pearson_tests(train, "error_size", SCREENED_FEATURES), ["p_value"], 6)
+    confidence = 1 - F.col("p_value")
+    is_tested = F.isnotnull("p_value")
+    return tests.select(
+        "feature",
+        "n",
+        F.col("r").alias("coefficient"),
+        "p_value",
+        confidence.alias("minus_p"),
+        # The window sees one row per feature.
+        F.when(is_tested, F.rank().over(Window.orderBy(confidence.desc_nulls_last()))).alias("position"),
+        F.when(confidence >= REQUIRED_CONFIDENCE, "Yes").otherwise("No").alias("keep"),
+    )
+
+
+def feature_decisions(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Which cleaned columns go into the error models, and why the others do not."""
+    candidates = [name for name in domain.CLEANED_COLUMNS if name not in (domain.PARCEL, "county_name")]
+    features = complete(screen_error_drivers(spark, data_dir, stage_dir), ["feature"], candidates)
+    reason = F.coalesce(recode("feature", RULED_OUT), F.when(F.col("keep") == "No", INSIGNIFICANT))
+    return features.select("feature", reason.isNull().alias("kept"), reason.alias("reason"), "coefficient", "p_value")
+
+
+def error_trend_lines(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Straight lines of the error's size against living area and against garage area."""
+    sales = _with_error_size(cleaned_table(spark, data_dir, stage_dir))
+    return trend_lines(sales, "error_size", ["sqft", "garage_sqft"])
+
+
+def error_correlations_by_county(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Linear and rank correlation of each house trait with the signed error, within each county."""
+    sales, county = county_sales(spark, data_dir, stage_dir), ["county_name"]
+    linear = pearson_tests(sales, ERROR, domain.SIZE_COLUMNS, county)
+    ranked = spearman_tests(sales, ERROR, domain.SIZE_COLUMNS, county)
+    both = linear.withColumnsRenamed({"r": "pearson_r", "p_value": "pearson_p"}).join(
+        ranked.withColumnsRenamed({"r": "spearman_rho", "p_value": "spearman_p"}), [*county, "feature", "n"]
+    )
+    return rounded(both, ["pearson_p", "spearman_p"], 3)
+
+
+def county_error_anova(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Whether the mean error differs between the counties, by one-way analysis of variance."""
+    return rounded(anova(county_sales(spark, data_dir, stage_dir), ERROR, ["county_name"]), ["f", "p_value"], 3)
+
+
+def zip_error_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each zip code, whether the mean error of all its sales differs from the overall mean."""
+    sales = sales_with_parcels(spark, data_dir, ["regionidzip"]).where(is_finite("regionidzip"))
+    tests = rounded(t_tests(sales, ERROR, ["regionidzip"]), ["p_value"], 3)
+    return tests.select(
+        "regionidzip", "n", F.col("mean").alias("mean_logerror"), "std", "overall_mean", "t", "p_value", "significant"
+    )
+
+
+def _with_error_size(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("error_size", F.abs(ERROR))
