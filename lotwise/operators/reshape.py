@@ -29,9 +29,11 @@ def per_value_type(df: DataFrame, report: Callable[[DataFrame], DataFrame]) -> D
     texts = [name for name in df.columns if name not in integers + doubles]
     kinds = [("value_long", "bigint", integers), ("value_double", "double", doubles), ("value_text", "string", texts)]
     df = nan_to_null(df)
-    return union_all(
+    reports = union_all(
         report(_stack(df, names, kind)).withColumnRenamed("value", output) for output, kind, names in kinds if names
     )
+    leading = ["name", *(output for output, _, _ in kinds if output in reports.columns)]
+    return reports.select(*leading, *[name for name in reports.columns if name not in leading])
 
 
 def union_all(reports: Iterable[DataFrame]) -> DataFrame:
