@@ -36,6 +36,7 @@ _JOBS = (
     cleaning.clean_from_snapshot,
     cleaning.clean_stage_counts,
     cleaning.column_drop_report,
+    cleaning.tidy_acquired_columns,
     cleaning.drop_sparse_and_save,
     cleaning.merge_identical_parcels,
     cleaning.outlier_rule_rejects,
@@ -56,6 +57,7 @@ _JOBS = (
     profiling.approx_frequent_values,
     customers.profile_mall_customers,
     customers.iqr_age_outliers,
+    customers.customer_indicator_table,
     customers.prepare_mall_customers,
     model_inputs.prepare_model_inputs,
     model_inputs.standardize_train_rows,

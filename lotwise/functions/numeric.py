@@ -22,8 +22,9 @@ def all_finite(names: Iterable[str]) -> Column:
 def truncate(column: ColumnOrName, integer_type: str = "bigint") -> Column:
     """Drop the fraction of a number. Null if it is not finite or does not fit the type."""
     column = as_column(column)
+    whole = column.try_cast(integer_type)
     # A bare cast takes the double 2^63 for the largest bigint.
-    return F.when(column < 2.0**63, column.try_cast(integer_type))
+    return F.when(column < 2.0**63, whole) if integer_type == "bigint" else whole
 
 
 def whole_part(column: ColumnOrName) -> Column:

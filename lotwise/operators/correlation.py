@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lotwise.functions.aggregates import mean, varies
 from lotwise.functions.numeric import all_finite, clamp
 from lotwise.functions.probability import correlation_p_value
-from lotwise.operators.ranks import with_average_ranks
-from lotwise.operators.reshape import complete, stack_numbers
+from lotwise.operators.ranks import rank_table, with_average_rank
+from lotwise.operators.reshape import complete, stack_numbers, union_all
+from lotwise.sources.scratch import materialize
 
 
 def correlations(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -26,10 +27,26 @@ def pearson_tests(df: DataFrame, target: str, features: Sequence[str], by: Seque
 
 
 def spearman_tests(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Like `pearson_tests`, on the ranks that both sides have among the pairs, ties getting their mean rank."""
-    ranked = with_average_ranks(_pairs(df, target, features, by), {"_x": "_x_rank", "_y": "_y_rank"}, [*by, "feature"])
-    ranks = ranked.select(*by, "feature", F.col("_x_rank").alias("_x"), F.col("_y_rank").alias("_y"))
-    return _tests(_moments(ranks, features, by), by)
+    """Like `pearson_tests`, on the ranks that both sides have among the pairs, ties getting their mean rank.
+
+    Only the feature's ranks are joined to the rows. They are then summed per distinct target value, and the target
+    is ranked on those sums.
+    """
+    series = [*by, "feature"]
+    pairs = _pairs(df, target, features, by)
+    x_ranks = materialize(rank_table(pairs, "_x", series))
+    ranked = with_average_rank(pairs, "_x", "_x_rank", series, x_ranks)
+    y_ranks = rank_table(ranked, "_y", series, extra=[F.sum("_x_rank").alias("_x_ranks")])
+
+    # Summed over the distinct values, this term gives the ranks' squared gaps from their mean, (n + 1) / 2.
+    rank, ties = F.col("rank"), F.col("ties")
+    spread = ties * (rank - (ties + 1) / 2) * (rank + (ties - 1) / 2) / 4
+    x_terms = x_ranks.select(*series, F.when(rank.isNotNull(), ties).otherwise(0).alias("n"), spread.alias("var_x"))
+    y_terms = y_ranks.select(*series, spread.alias("var_y"), (rank * F.col("_x_ranks")).alias("products"))
+    totals = [F.sum(name).alias(name) for name in ("n", "var_x", "var_y", "products")]
+    sums = union_all([x_terms, y_terms]).groupBy(*series).agg(*totals)
+    moments = sums.withColumn("covariance", F.col("products") - F.col("n") * ((F.col("n") + 1) / 2) ** 2)
+    return _tests(_with_every_feature(moments, features, by), by)
 
 
 def trend_lines(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +79,10 @@ def _moments(pairs: DataFrame, features: Sequence[str], by: Sequence[str]) -> Da
         covariance("_y", "_y").alias("var_y"),
         covariance("_x", "_y").alias("covariance"),
     )
+    return _with_every_feature(moments, features, by)
+
+
+def _with_every_feature(moments: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     return moments if by else complete(moments, ["feature"], features, zero=["n"])
 
 

@@ -2,22 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import quoted
+from lotwise.operators.missing import all_filled
+from lotwise.operators.skew import SALT, HotKeys
 from lotwise.sources.scratch import materialize
 
 # A table this small is broadcast even where the session has switched automatic broadcasts off.
 ALWAYS_BROADCAST_BYTES = 128 * 1024
 
-# A key is hot from this many rows on. Only the largest are salted: any other holds under a thousandth of the rows,
-# is joined as usual, and is split by adaptive execution if it still stands out.
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
-
-_SALT = "_salt"
-
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
@@ -51,21 +46,10 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return equi_join(df, F.broadcast(lookup), on, how, match_nulls)
-
-    types = dict(df.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in on))
-    counts = lookup.select(*on, F.col(rows_column).alias("_rows")) if rows_column else _count_rows(df, on)
-    hottest = counts.where(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    hot_hashes = [f"{row[0]}L" for row in hottest.selectExpr(key_hash).collect()]
-    if not hot_hashes:
+    hot = HotKeys(lookup.select(*on, rows_column), on, rows_column) if rows_column else HotKeys.of(df, on)
+    if not hot:
         return equi_join(df, lookup, on, how, match_nulls)
-
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes)})")
-    salts = F.when(is_hot, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    # The input partition makes a good salt: it separates even exact copies, and a retried task repeats it.
-    salted = df.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(salted, copies, [*on, _SALT], how, match_nulls).drop(_SALT)
+    return equi_join(hot.spread(df), hot.repeat(lookup), [*on, SALT], how, match_nulls).drop(SALT)
 
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,20 +67,28 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFra
     return lookup_join(df, summary, by, "left", match_nulls=True)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str], order: str, join_to: DataFrame | None = None) -> DataFrame:
     """All rows with their key's greatest `order`, ties and repeats included. Null keys and orders never count.
 
-    A ranking window would sort a hot key's whole history in one task. Here the maximum is combined before the
-    shuffle, the join spreads the history over its `order` values, and adaptive execution splits what remains.
+    A ranking window alone would sort a hot key's whole history in one task. So the hot keys' maxima are found
+    first, their older rows are dropped before the shuffle, and the rest are salted. With `join_to`, a table with
+    one row per key, the result is inner-joined to it without being shuffled again.
     """
-    newest = df.groupBy(*key).agg(F.max(order).alias(order))
-    return df.join(newest, [*key, order], "left_semi").select(df.columns)
+    rows, partition = df.where(all_filled([*key, order])), list(key)
+    hot = None if fits_broadcast(rows) else HotKeys.of(rows, key, [F.max(order).alias("_newest")])
+    if hot:
+        is_candidate = F.isnull("_newest") | (F.col(order) == F.col("_newest"))
+        rows = hot.spread(rows.join(hot.table(), partition, "left").where(is_candidate).select(df.columns))
+        join_to, partition = None if join_to is None else hot.repeat(join_to), [*key, SALT]
+    rank = F.rank().over(Window.partitionBy(*partition).orderBy(F.desc(order)))
+    latest = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return (latest if join_to is None else latest.join(join_to, partition)).drop(SALT)
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Exactly one row per key: that with the greatest `order`, ties going to the greatest other columns."""
     others = [name for name in df.columns if name not in (*key, order)]
-    last = df.dropna(subset=[*key, order]).groupBy(*key).agg(F.max(F.struct(order, *others)).alias("_last"))
+    last = df.where(all_filled([*key, order])).groupBy(*key).agg(F.max(F.struct(order, *others)).alias("_last"))
     return last.select(*key, "_last.*")
 
 
@@ -119,7 +111,3 @@ def key_coverage(foreign_keys: DataFrame, primary_keys: DataFrame, key: str, by:
         F.count_if(unmatched).alias("unmatched_keys"),
         F.count_if(known & (uses == 0)).alias("unused_keys"),
     )
-
-
-def _count_rows(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    return df.groupBy(*on).agg(F.count("*").alias("_rows"))

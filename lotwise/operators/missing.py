@@ -11,12 +11,12 @@ from lotwise.functions.columns import floating_columns, quoted, text_array, text
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN with null in every column."""
-    return _null_where(df, "isnan({})")
+    return _map_floating(df, "nanvl({0}, NULL)")
 
 
 def non_finite_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN and both infinities with null in every column."""
-    return _null_where(df, "abs({}) >= double('inf')")
+    return _map_floating(df, "IF(abs({0}) < double('inf'), {0}, NULL)")
 
 
 def column_info(df: DataFrame) -> DataFrame:
@@ -44,21 +44,16 @@ def null_shares(df: DataFrame) -> dict[str, float]:
     return {name: (rows - count) / max(rows, 1) for name, count in zip(df.columns, filled)}
 
 
-def dense_columns(df: DataFrame, required_share: float) -> list[str]:
-    """The columns whose null share is not above `1 - required_share`."""
-    _check_share(required_share)
-    return [name for name, share in null_shares(df).items() if share <= 1 - required_share]
-
-
 def drop_empty_columns(df: DataFrame, protect: Collection[str] = ()) -> DataFrame:
     """Drop the columns that are missing in every row, except those in `protect`."""
     return df.drop(*[name for name, share in null_shares(df).items() if share == 1 and name not in protect])
 
 
 def drop_sparse_columns(df: DataFrame, required_share: float, protect: Collection[str] = ()) -> DataFrame:
-    """Drop the columns filled in less than `required_share` of the rows, except those in `protect`."""
-    kept = {*dense_columns(df, required_share), *protect}
-    return df.drop(*[name for name in df.columns if name not in kept])
+    """Drop the columns whose null share is above `1 - required_share`, except those in `protect`."""
+    _check_share(required_share)
+    sparse = [name for name, share in null_shares(df).items() if share > 1 - required_share]
+    return df.drop(*[name for name in sparse if name not in protect])
 
 
 def drop_sparse_rows(df: DataFrame, required_share: float) -> DataFrame:
@@ -83,14 +78,30 @@ def missing_columns(names: Sequence[str]) -> Column:
     return F.expr(f"array_compact(array({cases}))")
 
 
-def _null_where(df: DataFrame, condition: str) -> DataFrame:
+def null_pattern(names: Sequence[str]) -> Column:
+    """A row's nulls in up to 64 columns as one number, with bit i set if column i is null.
+
+    With it, the columns themselves need not be carried to `is_complete`.
+    """
+    if len(names) > 64:
+        raise ValueError(f"A null pattern covers at most 64 columns, not {len(names)}")
+    return F.expr(" | ".join(f"IF({quoted(name)} IS NULL, 1L << {bit}, 0L)" for bit, name in enumerate(names)))
+
+
+def is_complete(df: DataFrame, pattern: str, required_share: float) -> Column:
+    """A filter for the rows whose `null_pattern` has no gap in a column that `required_share` of all rows fill."""
+    _check_share(required_share)
+    bits = df.groupBy(pattern).count().withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    null_share = F.sum(F.col("count") * F.getbit(pattern, "_bit")) / F.sum("count")
+    dense = bits.groupBy("_bit").agg(null_share.alias("_share")).where(F.col("_share") <= 1 - required_share)
+    required = " | ".join(["0L", *(f"(1L << {bit})" for bit, _ in dense.collect())])
+    return F.expr(f"({quoted(pattern)} & ({required})) = 0")
+
+
+def _map_floating(df: DataFrame, template: str) -> DataFrame:
     floating = set(map(quoted, floating_columns(df)))
-    return df.selectExpr(
-        [
-            f"IF({condition.format(name)}, NULL, {name}) AS {name}" if name in floating else name
-            for name in map(quoted, df.columns)
-        ]
-    )
+    names = map(quoted, df.columns)
+    return df.selectExpr([f"{template.format(name)} AS {name}" if name in floating else name for name in names])
 
 
 def _check_share(share: float) -> None:

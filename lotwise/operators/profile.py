@@ -43,7 +43,12 @@ def value_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(df: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
-    """The first `rows` rows in `order`, numbered from 1 in `position`. Each task keeps only its own first few."""
-    first = df.orderBy(*order).limit(rows)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+def first_rows(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
+    """The `rows` rows with the smallest `key`, which is unique and never null, numbered from 1 in `position`.
+
+    The keys are found first, from their column alone. The filter on them then lets the scan skip nearly all of
+    the other columns' data.
+    """
+    keys = [row[key] for row in df.select(key).orderBy(key).limit(rows).collect()]
+    first = df.where(F.col(key).isin(keys)).orderBy(key).limit(rows)
+    return first.select(F.row_number().over(Window.orderBy(key)).alias("position"), "*")

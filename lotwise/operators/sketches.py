@@ -44,9 +44,8 @@ def approx_distinct(df: DataFrame, bits: int = DISTINCT_SKETCH_BITS) -> DataFram
             high=("max(value)", "max(high)"),
             sketch=(f"hll_sketch_agg(xxhash64(value), {bits})", "hll_union_agg(sketch)"),
         )
-        return merged.selectExpr(
-            "name", "n_filled", "least(hll_sketch_estimate(sketch), n_filled) AS n_distinct", "low = high AS is_constant"
-        )
+        estimate = F.least(F.hll_sketch_estimate("sketch"), "n_filled").alias("n_distinct")
+        return merged.select("name", "n_filled", estimate, (F.col("low") == F.col("high")).alias("is_constant"))
 
     counts = complete(per_value_type(df, report), ["name"], df.columns, zero=["n_filled", "n_distinct"])
     return counts.fillna(False, subset=["is_constant"])

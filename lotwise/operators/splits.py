@@ -48,15 +48,19 @@ def is_train() -> Column:
 
 
 def with_split(df: DataFrame, key: str, plan: SplitPlan) -> DataFrame:
-    """Add `split` from the MD5 of '<seed>:<key>', without a shuffle.
+    """Add `split` from the first 32 bits of the MD5 of '<seed>:<key>', read as a fraction, without a shuffle.
 
     Rows with one key stay together and keep their split as the table grows. The sizes are approximate.
     """
     digest = F.md5(F.concat_ws(":", F.lit(str(plan.seed)), F.col(key).cast("string")))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2.0**32
     train, validate, _ = plan.shares
-    split = F.when(F.col("_draw") < float(train), TRAIN).when(F.col("_draw") < float(train + validate), VALIDATE)
-    return df.withColumn("_draw", draw).withColumn(SPLIT, split.otherwise(TEST)).drop("_draw")
+
+    def is_below(share: Fraction) -> Column:
+        # Hex digits sort like the numbers they spell, so the digest is compared as text.
+        return digest < f"{math.ceil(share * 2**32):08x}" if share < 1 else F.lit(True)
+
+    split = first_match([(is_below(train), TRAIN), (is_below(train + validate), VALIDATE)])
+    return df.withColumn(SPLIT, split.otherwise(TEST))
 
 
 def with_exact_split(df: DataFrame, key: str, plan: SplitPlan) -> DataFrame:

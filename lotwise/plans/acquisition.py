@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.labels import recode
 from lotwise.operators.joins import key_coverage, last_per_key, latest_per_key, lookup_join
-from lotwise.operators.missing import nan_to_null
+from lotwise.operators.missing import all_filled, nan_to_null
 from lotwise.operators.reshape import complete, union_all
 from lotwise.plans.domain import COORDINATES, ERROR, PARCEL, SALE_DATE, SINGLE_FAMILY, STUDY_YEAR
 from lotwise.sources.formats import CSV
@@ -27,7 +27,7 @@ def acquired_table(spark: SparkSession, data_dir: str) -> DataFrame:
     even if it was also sold during it.
     """
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    return describe_sales(latest_sales(tables[SALES]), tables)
+    return acquired_rows(tables[SALES], tables)
 
 
 def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,15 @@ def cache_acquired_snapshot(
 
 def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale on its parcel's latest day of sale, over the whole history."""
-    return nan_to_null(latest_sales(read_table(spark, data_dir, SALES))).select(PARCEL, SALE_DATE, ERROR)
+    latest = latest_per_key(read_table(spark, data_dir, SALES), [PARCEL], SALE_DATE)
+    return nan_to_null(latest.select(PARCEL, SALE_DATE, ERROR))
 
 
 def last_2017_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row for each located parcel of any use that was sold in the study year, with its last sale then."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
     sales = last_per_key(tables[SALES].where(F.col(SALE_DATE).between(FIRST_DAY, LAST_DAY)), [PARCEL], SALE_DATE)
-    sold = _with_descriptions(tables[ROLL].dropna(subset=COORDINATES).join(sales, PARCEL), tables, LOOKUPS)
+    sold = _with_descriptions(_located(tables[ROLL]).join(sales, PARCEL), tables, LOOKUPS)
     return nan_to_null(sold.select(PARCEL, SALE_DATE, ERROR, "fips", *COORDINATES, *LOOKUP_DESCRIPTIONS.values()))
 
 
@@ -77,17 +78,16 @@ def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_sales(sales: DataFrame) -> DataFrame:
-    """The sales on each parcel's latest day of sale."""
-    return latest_per_key(sales, [PARCEL], SALE_DATE)
+def sold_homes(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The located single-family parcels with their latest `sales`, unless those lie after the study year."""
+    homes = single_family_homes(_located(tables[ROLL]), tables[LAND_USES])
+    return latest_per_key(sales, [PARCEL], SALE_DATE, join_to=homes).where(F.col(SALE_DATE) <= LAST_DAY)
 
 
-def describe_sales(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Acquired rows for those of `sales` that are of a located single-family parcel and not after the study year."""
-    homes = single_family_homes(tables[ROLL].dropna(subset=COORDINATES), tables[LAND_USES])
-    # Descriptions are added last, so the one shuffle of the wide roll carries as few rows and bytes as it can.
-    sold = homes.join(sales.where(F.col(SALE_DATE) <= LAST_DAY), PARCEL)
-    sold = sold.withColumn(LOOKUP_DESCRIPTIONS[LAND_USES], F.lit(SINGLE_FAMILY))
+def acquired_rows(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The acquired table as it follows from the given `sales`."""
+    # Descriptions are added last, so the one shuffle of the wide roll carries as few bytes as it can.
+    sold = sold_homes(sales, tables).withColumn(LOOKUP_DESCRIPTIONS[LAND_USES], F.lit(SINGLE_FAMILY))
     described = _with_descriptions(sold, tables, [table for table in LOOKUPS if table != LAND_USES])
     return nan_to_null(described.select(ACQUIRED_SCHEMA.names))
 
@@ -102,7 +102,7 @@ def single_family_homes(roll: DataFrame, land_uses: DataFrame) -> DataFrame:
 def sales_with_parcels(spark: SparkSession, data_dir: str, roll_columns: Sequence[str]) -> DataFrame:
     """Every sale of a parcel on the roll, of any date, with some of that parcel's columns."""
     tables = read_tables(spark, data_dir, [SALES, ROLL])
-    return lookup_join(tables[SALES].dropna(subset=[PARCEL]), tables[ROLL].select(PARCEL, *roll_columns), [PARCEL])
+    return lookup_join(tables[SALES].where(F.isnotnull(PARCEL)), tables[ROLL].select(PARCEL, *roll_columns), [PARCEL])
 
 
 def pack_lookups(acquired: DataFrame) -> DataFrame:
@@ -112,6 +112,11 @@ def pack_lookups(acquired: DataFrame) -> DataFrame:
     return packed.drop(*codes, *descriptions)
 
 
+def _located(roll: DataFrame) -> DataFrame:
+    """The parcels with both coordinates. The first filter reaches the scan; the second also catches NaN."""
+    return roll.where(all_filled(COORDINATES)).dropna(subset=COORDINATES)
+
+
 def _with_descriptions(parcels: DataFrame, tables: Mapping[str, DataFrame], lookups: Sequence[str]) -> DataFrame:
     for table in lookups:
         parcels = lookup_join(parcels, tables[table], [LOOKUP_CODES[table]], "left")

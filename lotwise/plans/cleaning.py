@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import quoted
 from lotwise.functions.labels import first_match, recode
 from lotwise.operators import missing
 from lotwise.operators.rules import broken_rules, funnel, merge_equal_rows, passes_all, survivors
@@ -21,7 +20,7 @@ from lotwise.sources.tables import read_table
 REQUIRED_SHARE = 0.75
 
 _COMPARED = [SHORT_NAMES.get(name, name) for name in ACQUIRED_SCHEMA.names if not is_identifier(name)]
-_NEEDED_AFTER_MERGE = {*domain.CLEANED_COLUMNS, "copies", "fips", "pool_10", "unit", "year_built"}
+_FEATURE_SOURCES = [name for name in _COMPARED if name in (*domain.CLEANED_COLUMNS, "fips", "pool_10", "year_built")]
 
 
 def clean(acquired: DataFrame) -> DataFrame:
@@ -29,8 +28,10 @@ def clean(acquired: DataFrame) -> DataFrame:
 
     A row is incomplete if it lacks a value in a column that at least three quarters of the merged rows fill.
     """
-    merged = _merged_rows(acquired)
-    kept = merged.where(_is_complete(merged) & passes_all(outlier_rules()))
+    # Outliers count towards the null shares, so they are only marked until those are known.
+    is_ordinary = passes_all(outlier_rules()).alias("is_ordinary")
+    merged = materialize(_merged_rows(acquired).select(PARCEL, *_FEATURE_SOURCES, "gaps", is_ordinary))
+    kept = merged.where(missing.is_complete(merged, "gaps", REQUIRED_SHARE) & F.col("is_ordinary"))
     return with_features(kept).select(*domain.CLEANED_COLUMNS)
 
 
@@ -77,10 +78,10 @@ def clean_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each stage of cleaning. A row counts against the first stage that removes it."""
-    merged = _merged_rows(acquired_table(spark, data_dir))
     rules = outlier_rules()
+    merged = materialize(_merged_rows(acquired_table(spark, data_dir)).select("copies", "gaps", *rules))
     filters = {
-        "complete": _is_complete(merged),
+        "complete": missing.is_complete(merged, "gaps", REQUIRED_SHARE),
         "zip": rules["zip"],
         "rooms": rules["bath"] & rules["beds"],
         **{name: rules[name] for name in ("sqft", "logerror", "unit")},
@@ -104,6 +105,13 @@ def column_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.select("name", "new_name", "null_share", decision.otherwise("kept").alias("decision"))
 
 
+def tidy_acquired_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every acquired row, ready to explore: no empty or identifier columns, short names, missing amenities as 0."""
+    acquired = acquired_table(spark, data_dir)
+    described = acquired.drop(*[name for name in acquired.columns if is_identifier(name) and name != PARCEL])
+    return missing.drop_empty_columns(materialize(with_short_names(described)))
+
+
 def drop_sparse_and_save(
     spark: SparkSession,
     data_dir: str,
@@ -115,16 +123,15 @@ def drop_sparse_and_save(
 
     The saved columns depend on the data, so the result describes each kept row: what it fills and what it lacks.
     """
-    acquired = materialize(acquired_table(spark, data_dir))
-    dense = missing.dense_columns(acquired, column_share)
-    kept = missing.drop_sparse_rows(acquired.select(dense), row_share)
+    dense = missing.drop_sparse_columns(materialize(acquired_table(spark, data_dir)), column_share)
+    kept, width = missing.drop_sparse_rows(dense, row_share), len(dense.columns)
     OutputFolder(spark, output_dir).save("acquired_reduced", kept, CSV)
     return kept.select(
         PARCEL,
         SALE_DATE,
-        F.lit(len(dense)).alias("width"),
-        (len(dense) - missing.null_count(dense)).alias("n_filled"),
-        missing.missing_columns(dense).alias("missing_columns"),
+        F.lit(width).alias("width"),
+        (width - missing.null_count(dense.columns)).alias("n_filled"),
+        missing.missing_columns(dense.columns).alias("missing_columns"),
     )
 
 
@@ -150,14 +157,6 @@ def outlier_rule_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _merged_rows(acquired: DataFrame) -> DataFrame:
-    """The merged rows, kept for two passes. A column that only matters for being null is kept as that one bit."""
+    """One row for each set of equal rows, with the number of its `copies` and the pattern of its `gaps`."""
     merged = merge_equal_rows(with_short_names(acquired), _COMPARED, PARCEL, count="copies")
-    kept = [
-        quoted(name) if name in _NEEDED_AFTER_MERGE else f"nvl2({quoted(name)}, true, NULL) AS {quoted(name)}"
-        for name in merged.columns
-    ]
-    return materialize(merged.selectExpr(kept))
-
-
-def _is_complete(merged: DataFrame) -> Column:
-    return missing.all_filled(missing.dense_columns(merged.select(_COMPARED), REQUIRED_SHARE))
+    return merged.withColumn("gaps", missing.null_pattern(_COMPARED))

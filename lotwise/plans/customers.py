@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.distributions import histogram
-from lotwise.operators.encoding import dense_flags, fit_levels, with_hot_levels
+from lotwise.operators.encoding import dense_flags, fit_levels, indicator_columns, with_hot_levels
 from lotwise.operators.missing import column_info
 from lotwise.operators.outliers import fence_outliers, trim, trim_bounds
 from lotwise.operators.profile import STATISTICS, describe
@@ -33,6 +33,12 @@ def iqr_age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fence_outliers(read_table(spark, data_dir, CUSTOMERS), "age").where(F.col("side") == "high").drop("side")
 
 
+def customer_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers with gender as named 0/1 columns, for tools that cannot take an array of flags."""
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    return indicator_columns(customers, _gender_levels(customers), ["gender"])
+
+
 def prepare_mall_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = CUSTOMER_SEED
 ) -> DataFrame:
@@ -42,7 +48,7 @@ def prepare_mall_customers(
     """
     customers = read_table(spark, data_dir, CUSTOMERS)
     outputs = OutputFolder(spark, output_dir)
-    levels = outputs.save("gender_levels", fit_levels(customers, ["gender"], {"gender": BASELINE_GENDER}))
+    levels = outputs.save("gender_levels", _gender_levels(customers))
     bounds = outputs.save("age_bounds", trim_bounds(customers, "age", 0.05, 0.95))
 
     kept = with_split(trim(customers, "age", bounds), "customer_id", SplitPlan(0.70, 0.15, seed))
@@ -52,3 +58,7 @@ def prepare_mall_customers(
         "customer_id", SPLIT, dense_flags().alias("gender_flags"), *SCALED_COLUMNS, "spending_score"
     )
     return outputs.save("prepared_customers", prepared, partition_by=[SPLIT])
+
+
+def _gender_levels(customers: DataFrame) -> DataFrame:
+    return fit_levels(customers, ["gender"], {"gender": BASELINE_GENDER})

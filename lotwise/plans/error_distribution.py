@@ -10,11 +10,11 @@ from lotwise.operators.bootstrap import bootstrap_means
 from lotwise.operators.distributions import histogram, kernel_density, with_bins
 from lotwise.operators.outliers import box_stats
 from lotwise.operators.significance import group_means
-from lotwise.plans.acquisition import acquired_table
+from lotwise.plans.acquisition import sold_homes
 from lotwise.plans.cleaning import cleaned_table
 from lotwise.plans.domain import AGE_EDGES, ERROR, SEED, county_name
-from lotwise.sources.schemas import SALES
-from lotwise.sources.tables import read_table
+from lotwise.sources.schemas import LAND_USES, ROLL, SALES
+from lotwise.sources.tables import read_table, read_tables
 
 # Densities below this are shown as 0.
 _NEGLIGIBLE_DENSITY = 1e-12
@@ -33,7 +33,8 @@ def logerror_histogram(spark: SparkSession, data_dir: str, bins: Sequence[int] =
 
 def error_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error per county, with its 95% interval, over each home's latest sale and before outliers are removed."""
-    sales = acquired_table(spark, data_dir).select(county_name(), ERROR).dropna(subset=["county_name"])
+    tables = read_tables(spark, data_dir, [SALES, ROLL, LAND_USES])
+    sales = sold_homes(tables[SALES], tables).select(county_name(), ERROR).dropna(subset=["county_name"])
     means = group_means(sales, ERROR, ["county_name"], extra=[F.avg(F.abs(ERROR)).alias("mean_abs_logerror")])
     return means.select(
         "county_name", "n", F.col("mean").alias("mean_logerror"), "std", "ci_low", "ci_high", "mean_abs_logerror"

@@ -10,7 +10,7 @@ from lotwise.functions.labels import parse_digits, recode
 from lotwise.functions.numeric import rounded_ratio, truncate
 from lotwise.operators.encoding import fit_levels, with_hot_levels
 from lotwise.operators.missing import non_finite_to_null
-from lotwise.operators.ranks import with_average_ranks
+from lotwise.operators.ranks import with_average_rank
 from lotwise.plans import domain
 from lotwise.plans.acquisition import sales_with_parcels
 from lotwise.plans.domain import ERROR, PARCEL, SALE_DATE
@@ -88,4 +88,4 @@ def one_hot_text_columns(spark: SparkSession, data_dir: str, output_dir: str | N
 def average_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel's exact rank by assessed value over the whole roll, ties sharing their mean rank."""
     values = read_table(spark, data_dir, ROLL).select(PARCEL, F.col("taxvaluedollarcnt").alias("value"))
-    return with_average_ranks(non_finite_to_null(values), {"value": "average_rank"})
+    return with_average_rank(non_finite_to_null(values), "value", "average_rank")

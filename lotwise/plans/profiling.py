@@ -22,7 +22,7 @@ PROFILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 def preview_first_parcels(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The parcels with the smallest numbers: a preview that is the same however the roll is stored."""
-    return nan_to_null(first_rows(read_table(spark, data_dir, ROLL), [PARCEL], rows))
+    return nan_to_null(first_rows(read_table(spark, data_dir, ROLL), PARCEL, rows))
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.labels import first_match
-from lotwise.plans.acquisition import LAST_DAY, SOURCE_TABLES, describe_sales, latest_sales
+from lotwise.operators.joins import lookup_join
+from lotwise.plans.acquisition import LAST_DAY, SOURCE_TABLES, acquired_rows
 from lotwise.plans.domain import PARCEL, SALE_DATE, STUDY_YEAR
 from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.schemas import ACQUIRED_SCHEMA, SALES
@@ -29,7 +30,7 @@ def refresh_acquired_table(
     is_earlier = F.col(SALE_DATE) < batch_start
     stored = KeyedTable(OutputFolder(spark, output_dir).table("acquired_current", ACQUIRED_SCHEMA), [PARCEL])
     if not stored.exists():
-        stored.merge(describe_sales(latest_sales(tables[SALES].where(is_earlier)), tables))
+        stored.merge(acquired_rows(tables[SALES].where(is_earlier), tables))
     before = stored.read()
     merge_newer_sales(stored, tables[SALES].where(~is_earlier), tables)
     return change_report(before, stored.read())
@@ -43,10 +44,9 @@ def merge_newer_sales(stored: KeyedTable, batch: DataFrame, tables: Mapping[str,
     """
     stored_dates = stored.read().groupBy(PARCEL).agg(F.max(SALE_DATE).alias("stored_date"))
     is_newer = F.isnull("stored_date") | (F.col(SALE_DATE) > F.col("stored_date"))
-    batch_dates = batch.dropna(subset=[PARCEL, SALE_DATE]).groupBy(PARCEL).agg(F.max(SALE_DATE).alias(SALE_DATE))
-    resold = materialize(batch_dates.join(stored_dates, PARCEL, "left").where(is_newer))
-    rows = describe_sales(batch.join(resold, [PARCEL, SALE_DATE], "left_semi"), tables)
-    stored.merge(rows, deleted_keys=resold.where(F.isnotnull("stored_date") & (F.col(SALE_DATE) > LAST_DAY)))
+    newer = materialize(lookup_join(batch, stored_dates, [PARCEL], "left").where(is_newer))
+    past_cutoff = newer.where(F.isnotnull("stored_date") & (F.col(SALE_DATE) > LAST_DAY))
+    stored.merge(acquired_rows(newer.drop("stored_date"), tables), deleted_keys=past_cutoff.select(PARCEL).distinct())
 
 
 def change_report(before: DataFrame, after: DataFrame) -> DataFrame:

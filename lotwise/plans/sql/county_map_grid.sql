@@ -5,7 +5,8 @@ WITH to_bin AS (
 )
 SELECT x_bin, y_bin, coalesce(county_name, 'unknown') AS county_name, count(*) AS n
 FROM (
-    SELECT parcelid, county_name, max(bin) FILTER (axis = 'longitude') AS x_bin, max(bin) FILTER (axis = 'latitude') AS y_bin
+    SELECT parcelid, county_name, max(bin) FILTER (axis = 'longitude') AS x_bin,
+           max(bin) FILTER (axis = 'latitude') AS y_bin
     FROM {{binned}}
     GROUP BY ALL
 )

@@ -7,7 +7,10 @@ WITH sales AS (
 ), curves AS (
     SELECT county_name, point, x, n, bandwidth,
            avg(exp(-(((x - logerror) / bandwidth) ** 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS height
-    FROM (SELECT *, low + point * (high - low) / 199 AS x FROM (SELECT *, CAST(unnest(range(200)) AS INT) AS point FROM sales))
+    FROM (
+        SELECT *, low + point * (high - low) / 199 AS x
+        FROM (SELECT *, CAST(unnest(range(200)) AS INT) AS point FROM sales)
+    )
     GROUP BY county_name, point, x, n, bandwidth
 )
 SELECT * EXCLUDE (height), if(height < 1e-12, 0, height) AS density FROM curves

@@ -1,7 +1,8 @@
 WITH features AS (
     SELECT feature, keep, coefficient, p_value FROM {{screen_error_drivers}}
     UNION ALL BY NAME
-    SELECT unnest(['beds', 'bed_bath_ratio', 'city_id', 'zip', 'county_land_code', 'county_number', 'logerror']) AS feature
+    SELECT unnest(['beds', 'bed_bath_ratio', 'city_id', 'zip', 'county_land_code', 'county_number', 'logerror'])
+        AS feature
 ), decided AS (
     SELECT *,
            CASE WHEN feature IN ('zip', 'city_id') THEN 'computationally_infeasible'

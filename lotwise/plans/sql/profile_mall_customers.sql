@@ -1,5 +1,7 @@
 WITH to_describe AS (FROM mall_customers),
-to_bin AS (SELECT 'spending_score' AS axis, 0 AS series, 10 AS bins, CAST(spending_score AS DOUBLE) AS x FROM mall_customers),
+to_bin AS (
+    SELECT 'spending_score' AS axis, 0 AS series, 10 AS bins, CAST(spending_score AS DOUBLE) AS x FROM mall_customers
+),
 counts AS (
     FROM (SELECT count(1) AS n_rows, count(COLUMNS(*)) FROM mall_customers)
     UNPIVOT (filled FOR name IN (COLUMNS(* EXCLUDE n_rows)))

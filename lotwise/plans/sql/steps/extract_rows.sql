@@ -62,4 +62,6 @@ SELECT line_id,
        f['propertylandusedesc'] AS propertylandusedesc,
        f['storydesc'] AS storydesc,
        f['typeconstructiondesc'] AS typeconstructiondesc
-FROM (SELECT line_id, map(list(name), list(field)) AS f FROM {{extract_fields}} GROUP BY ALL HAVING bool_and(is_readable))
+FROM (
+    SELECT line_id, map(list(name), list(field)) AS f FROM {{extract_fields}} GROUP BY ALL HAVING bool_and(is_readable)
+)

@@ -8,7 +8,7 @@ from lotwise.plans import value_evaluation, value_models
 from lotwise.sources.store import OutputFolder
 from lotwise.streaming.sales import stream_value_scoring
 from tests.support.brute_force import finite_rows, fit_measures, least_squares, predictions, split_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, records
 
 SIMPLE = ["bedrooms", "baths", "sq_feet"]
 EXTENDED = ["bedrooms", "bath_adv", "squared_sq_feet", "lot_size", "year_built"]
@@ -40,10 +40,6 @@ def rounded(measures):
     return [round(value, 3) for value in measures]
 
 
-def records(frame):
-    return frame.astype(object).where(frame.notna(), None).to_numpy().tolist()
-
-
 @pytest.fixture(scope="module")
 def models(awkward):
     homes = awkward.table("home_values")
@@ -136,8 +132,8 @@ def test_explained_share(awkward, comparison):
 
 def test_holdout_scores_both_the_train_fit_and_a_refit(awkward, models, comparison):
     expected = [(name, "train", "train", *comparison[name]) for name in list(comparison)[:4]]
-    for fit_split in ("train", "test"):
-        expected += [(name, fit_split, "test", *models[name].measures(6, "test", fit_split)) for name in EXTENDED_MODELS]
+    for name in EXTENDED_MODELS:
+        expected += [(name, fitted, "test", *models[name].measures(6, "test", fitted)) for fitted in ("train", "test")]
     assert_same_rows(awkward.run(value_evaluation.holdout_value_models), expected)
 
 

@@ -86,5 +86,5 @@ def t_two_sided(t, degrees):
 
 
 def within_rank_error(values, estimate, level, error=0.001):
-    n = len(values)
-    return (values < estimate).sum() <= (level + error) * n + 1 and (values <= estimate).sum() >= (level - error) * n - 1
+    n, below, up_to = len(values), (values < estimate).sum(), (values <= estimate).sum()
+    return below <= (level + error) * n + 1 and up_to >= (level - error) * n - 1

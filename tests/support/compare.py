@@ -12,6 +12,11 @@ def rows_of(table):
     return sorted(map(tuple, rows), key=lambda row: (_order(row, digits=8), _order(row, digits=17)))
 
 
+def records(frame):
+    """The rows of a pandas frame, with None for what it lacks."""
+    return frame.astype(object).where(frame.notna(), None).to_numpy().tolist()
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Equal rows, equally often. Doubles may differ by `tolerance`; null, NaN and empty text all differ."""
     actual, expected = rows_of(actual), rows_of(expected)

@@ -15,20 +15,22 @@ from lotwise.sources.schemas import CUSTOMERS, EXTRACT_LINES, HOME_VALUES, LAND_
 from lotwise.sql_definitions import sql_definition
 
 # Made up for the tests: values that are legal in the tables but easy to mishandle.
+AWKWARD_TEXTS = [
+    *(None, "", " ", "NULL", "null", "nan", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "#first"),
+    *("two\nlines", "dos\r\nlines", "old\rlines", "\n", "\r", " padded\t", "\xe9", "e\u0301", "\uffee", "\U0001f3e0"),
+    *("0042", "42\n", "+42", "\u0664\u0662", "9" * 25, "long, " * 7_000),
+]
 AWKWARD_VALUES = {
     pa.float64(): [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.5, -2.7, 7.0, 40_000.5],
     pa.int64(): [None, 0, -1, 2**40],
     pa.date32(): [None, date(2016, 12, 31), date(2017, 6, 30), date(2017, 7, 1), date(2017, 12, 31), date(2018, 1, 1)],
-    pa.string(): [
-        *(None, "", " ", "NULL", "null", "nan", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "#first"),
-        *("two\nlines", "dos\r\nlines", "old\rlines", "\n", "\r", " padded\t", "é", "é", "￮", "\U0001f3e0"),
-        *("0042", "42\n", "+42", "٤٢", "9" * 25, "long, " * 7_000),
-    ],
+    pa.string(): AWKWARD_TEXTS,
 }
 
 # Made up for the tests: deliberately damaged or unusual fields for extract lines.
 AWKWARD_FIELDS = [
-    *("", '""', '"7"', "7", "+7", "-7.0", "7.00", "7.", ".5", ".", "1e3", "1E+3", "1e", "1e999", "1d", "0x1p3", " 7", "7 "),
+    *("", '""', '"7"', "7", "+7", "-7.0", "7.00", "7.", ".5", ".", "1e3", "1E+3", "1e", "1e999"),
+    *("1d", "0x1p3", " 7", "7 "),
     *("NaN", "inf", "Infinity", "NULL", "٧", "1_000", '"1,000"', "9223372036854775807.0", "9223372036854775808"),
     *("2017-02-29", "2016-02-29", "2017-2-3", "0000-01-01", "2017-03-04T00", "7\n", 'a"b', '"a"b', '"a', ' "a"'),
     *('"a""b"', '""""', '"a\\"', "a\\", '"two\nlines"', "a,b", '"' + 'x""' * 5_000 + '"'),
