@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.aggregates import mean, varies
-from lotwise.functions.numeric import all_finite, clamp
+from lotwise.functions.numeric import all_finite, clamp, is_finite
 from lotwise.functions.probability import correlation_p_value
 from lotwise.operators.ranks import rank_table, with_average_rank
 from lotwise.operators.reshape import complete, stack_numbers, union_all
@@ -92,7 +92,8 @@ def _tests(moments: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _r() -> Column:
-    return clamp(F.try_divide("covariance", F.sqrt(F.col("var_x") * F.col("var_y"))), -1.0, 1.0)
+    scale = F.sqrt(F.col("var_x") * F.col("var_y"))
+    return F.when(is_finite(scale), clamp(F.try_divide("covariance", scale), -1.0, 1.0))
 
 
 def _slope() -> Column:

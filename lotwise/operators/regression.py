@@ -131,16 +131,20 @@ def _merge(first: _Factor, second: _Factor) -> _Factor:
 def _solve(factor: _Factor) -> tuple:
     """The row count, intercept, slopes, target mean, r2 and uniqueness of the fit of the last column on the others."""
     x, y = factor.triangle[:, :-1], factor.triangle[:, -1]
+    if not np.isfinite(np.linalg.norm(factor.triangle)):
+        # Values so large that their squares overflow leave this group without a fit, and the others unharmed.
+        return (factor.n,)
     lengths = np.linalg.norm(x, axis=0)
-    varying = lengths > 0
-    slopes = np.zeros(len(lengths))
+    # Constant features keep a slope of 0. The others go longest first, the order in which QR is most accurate.
+    varying = np.argsort(-lengths)[: np.count_nonzero(lengths)]
 
     # The rank is judged on unit-length columns, so that it does not depend on the features' units.
     left, singular, right = np.linalg.svd(x[:, varying] / lengths[varying])
     rank = int(np.sum(singular > _RANK_TOLERANCE))
-    fitted = right[:rank].T @ (left[:, :rank].T @ y / singular[:rank]) / lengths[varying]
-    free_directions = np.linalg.qr((right[rank:] / lengths[varying]).T).Q
-    slopes[varying] = fitted - free_directions @ (free_directions.T @ fitted)
+    # The shortest slopes are those within the span of the rows, in the features' own units.
+    span, upper = np.linalg.qr((right[:rank] * lengths[varying]).T)
+    slopes = np.zeros(len(lengths))
+    slopes[varying] = span @ np.linalg.solve(upper.T, left[:, :rank].T @ y / singular[:rank])
 
     r2 = 1 - np.sum((y - x @ slopes) ** 2) / (y @ y) if y.any() else None
     return factor.n, factor.means[-1] - factor.means[:-1] @ slopes, *slopes, factor.means[-1], r2, rank == len(slopes)

@@ -41,6 +41,7 @@ def test_of_equally_good_fits_the_shortest_slopes_are_taken(table):
         "constant target": [(1.0, 0.0, 0.3), (0.0, 1.0, 0.3), (2.0, 2.0, 0.3)],
         "two rows": [(0.0, 0.0, 1.0), (3.0, 4.0, 26.0)],
         "one row": [(1.0, 2.0, 3.0)],
+        "overflowing": [(1.7e308, 0.0, 1.0), (-1.7e308, 1.0, 2.0)],
     }
     rows = table("part string, a double, b double, y double", [(k, *row) for k in groups for row in groups[k]])
     models = regression.fit_least_squares(rows, "y", ["a", "b"], ["part"]).drop("n", "target_mean")
@@ -50,6 +51,7 @@ def test_of_equally_good_fits_the_shortest_slopes_are_taken(table):
         ("constant target", 0.3, 0, 0, None, True),
         ("two rows", 1, 3, 4, 1, False),
         ("one row", 3, 0, 0, None, False),
+        ("overflowing", None, None, None, None, None),
     ]
     assert_same_rows(models, expected)
 
