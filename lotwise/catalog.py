@@ -7,7 +7,7 @@ from lotwise.plans import (
     customers,
     error_distribution,
     error_models,
-    error_tests,
+    error_significance,
     extracts,
     features,
     landing,
@@ -31,6 +31,7 @@ _JOBS = (
     landing.land_acquired_table,
     landing.land_customers,
     extracts.load_snapshot_csv,
+    extracts.load_extract_files,
     extracts.snapshot_rejected_lines,
     cleaning.clean_properties,
     cleaning.clean_from_snapshot,
@@ -71,12 +72,12 @@ _JOBS = (
     error_distribution.error_density_by_county,
     error_distribution.error_box_by_bath,
     error_distribution.zip_error_grid,
-    error_tests.screen_error_drivers,
-    error_tests.feature_decisions,
-    error_tests.error_trend_lines,
-    error_tests.error_correlations_by_county,
-    error_tests.county_error_anova,
-    error_tests.zip_error_ttests,
+    error_significance.screen_error_drivers,
+    error_significance.feature_decisions,
+    error_significance.error_trend_lines,
+    error_significance.error_correlations_by_county,
+    error_significance.county_error_anova,
+    error_significance.zip_error_ttests,
     value_analysis.value_quantiles_by_city,
     value_analysis.city_value_outliers,
     value_analysis.county_map_grid,

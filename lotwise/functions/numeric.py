@@ -14,6 +14,11 @@ def is_finite(column: ColumnOrName) -> Column:
     return F.abs(as_column(column).cast("double")) < math.inf
 
 
+def finite_or_null(column: ColumnOrName) -> Column:
+    """The value if it is an ordinary number, and null for NaN and infinities."""
+    return F.when(is_finite(column), as_column(column))
+
+
 def all_finite(names: Iterable[str]) -> Column:
     """A filter that passes the rows in which every named column is finite."""
     return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
@@ -33,6 +38,12 @@ def whole_part(column: ColumnOrName) -> Column:
     return column - column % 1
 
 
+def floored(column: ColumnOrName) -> Column:
+    """The greatest whole number up to a double. Unlike `floor`, this keeps huge values, NaN and infinities."""
+    column = as_column(column)
+    return F.when(F.abs(column) < 2.0**53, F.floor(column)).otherwise(column)
+
+
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int = 2) -> Column:
     """A quotient rounded half to even. Scaling before dividing keeps the ties of whole numbers exact."""
     scale = 10.0**decimals

@@ -81,13 +81,11 @@ def kernel_density(
     values = df.where(is_finite(column)).select(*by, F.col(column).cast("double").alias("_value"))
     curves = _curves(values, by, grid_by)
 
-    cell = F.floor((value - F.col("_min")) / bandwidth * cells_per_bandwidth) if cells_per_bandwidth else value
-    pooled = (
-        attach(values, curves, by)
-        .where(F.isnotnull("n"))
-        .groupBy(*curves.columns, cell.alias("_cell"))
-        .agg(F.avg(value).alias("_value"), F.count("*").alias("_weight"))
-    )
+    cell = value
+    if cells_per_bandwidth:
+        values = attach(values, curves, by)
+        cell = F.floor((value - F.col("_min")) / bandwidth * cells_per_bandwidth)
+    pooled = values.groupBy(*by, cell.alias("_cell")).agg(F.avg(value).alias("_value"), F.count("*").alias("_weight"))
 
     def grid_position(offset: float) -> Column:
         return clamp((value + offset * bandwidth - start) / (end - start), 0.0, 1.0) * (points - 1)
@@ -96,7 +94,9 @@ def kernel_density(
     near = F.sequence(F.floor(grid_position(-_KERNEL_REACH)), F.ceil(grid_position(_KERNEL_REACH)))
     distance = (x - value) / bandwidth
     heights = (
-        pooled.withColumn("point", F.explode(near))
+        attach(pooled, curves, by)
+        .where(F.isnotnull("n"))
+        .withColumn("point", F.explode(near))
         .groupBy(*by, "point")
         .agg(F.sum(weight * F.exp(-distance * distance / 2)).alias("_height"))
     )

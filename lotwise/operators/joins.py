@@ -21,7 +21,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(size)) <= max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
-def equi_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+def equi_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, match_nulls: bool = False) -> DataFrame:
     """Join on equally named columns, keeping one copy of each. With `match_nulls`, null keys equal each other."""
     if not match_nulls:
         return df.join(other, list(on), how)
@@ -38,7 +38,7 @@ def lookup_join(
     match_nulls: bool = False,
     rows_column: str | None = None,
 ) -> DataFrame:
-    """Inner or left join to a `lookup` that has one row, or just a few, per key.
+    """Inner, left, semi or anti join to a `lookup` that has one row, or just a few, per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt over all shuffle partitions, and
     only those keys' lookup rows are copied to meet them. Finding hot keys takes one pass over the keys of `df`,

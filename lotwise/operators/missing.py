@@ -11,12 +11,18 @@ from lotwise.functions.columns import floating_columns, quoted, text_array, text
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN with null in every column."""
-    return _map_floating(df, "nanvl({0}, NULL)")
+    return _rewrite(df, floating_columns(df), "nanvl({0}, NULL)")
 
 
 def non_finite_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN and both infinities with null in every column."""
-    return _map_floating(df, "IF(abs({0}) < double('inf'), {0}, NULL)")
+    # Zero times any of the three is NaN. This test compiles to the least code, which counts on wide rows.
+    return _rewrite(df, floating_columns(df), "IF(isnan({0} * 0D), NULL, {0})")
+
+
+def null_to_zero(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Replace null with 0 in those of the numeric `columns` that `df` has."""
+    return _rewrite(df, columns, "coalesce({0}, 0)")
 
 
 def column_info(df: DataFrame) -> DataFrame:
@@ -98,10 +104,10 @@ def is_complete(df: DataFrame, pattern: str, required_share: float) -> Column:
     return F.expr(f"({quoted(pattern)} & ({required})) = 0")
 
 
-def _map_floating(df: DataFrame, template: str) -> DataFrame:
-    floating = set(map(quoted, floating_columns(df)))
+def _rewrite(df: DataFrame, columns: Collection[str], template: str) -> DataFrame:
+    chosen = set(map(quoted, columns))
     names = map(quoted, df.columns)
-    return df.selectExpr([f"{template.format(name)} AS {name}" if name in floating else name for name in names])
+    return df.selectExpr([f"{template.format(name)} AS {name}" if name in chosen else name for name in names])
 
 
 def _check_share(share: float) -> None:

@@ -3,7 +3,7 @@
 Spark's `percentile` gathers all distinct values of a group in one task. This operator finds the same values by
 selection instead. It counts the values in ordered cells, keeps the few cells that hold a wanted rank, and divides
 those further until each is a single value. Every pass is a scan with a pre-aggregated count, so only counts are
-shuffled. Two passes suffice for about 1e8 values in a group, and each further one for 4096 times as many.
+shuffled. There are two passes, and one more for each 4096-fold narrowing that a crowded cell needs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,8 @@ from lotwise.operators.joins import lookup_join
 from lotwise.sources.scratch import materialize
 
 # The first cells follow the logarithm of the value: they need no knowledge of the data, follow long tails, and
-# number under 100,000 per group over the whole range of doubles.
-_CELLS_PER_LOG_UNIT = 64
+# number under 400,000 per group over the whole range of doubles.
+_CELLS_PER_LOG_UNIT = 256
 _FAN_OUT = 4096
 MAX_SORTED_VALUES = 2_000_000
 

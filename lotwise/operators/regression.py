@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lotwise.functions.columns import quoted
-from lotwise.functions.numeric import all_finite
+from lotwise.functions.numeric import all_finite, finite_or_null
 from lotwise.operators.joins import attach
 
 # Among features scaled to unit length, a direction shorter than this is rounding noise.
@@ -85,8 +85,8 @@ def predict(
         *map(quoted, by), "intercept AS _intercept", *(f"{name} AS {slope}" for name, slope in slopes.items())
     )
     value = F.expr(" + ".join(["_intercept", *(f"{slope} * {name}" for name, slope in slopes.items())]))
-    scored = attach(df, coefficients, by).withColumn(output, F.when(all_finite(features), value))
-    return scored.drop("_intercept", *slopes.values())
+    scored = attach(df, coefficients, by).withColumn(output, value).drop("_intercept", *slopes.values())
+    return scored.withColumn(output, finite_or_null(output))
 
 
 def _factors_by_group(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[dict[tuple, _Factor]]:
@@ -138,7 +138,7 @@ def _solve(factor: _Factor) -> tuple:
     # Constant features keep a slope of 0. The others go longest first, the order in which QR is most accurate.
     varying = np.argsort(-lengths)[: np.count_nonzero(lengths)]
 
-    # The rank is judged on unit-length columns, so that it does not depend on the features' units.
+    # The rank is measured on unit-length columns, so that it does not depend on the features' units.
     left, singular, right = np.linalg.svd(x[:, varying] / lengths[varying])
     rank = int(np.sum(singular > _RANK_TOLERANCE))
     # The shortest slopes are those within the span of the rows, in the features' own units.

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from lotwise.functions.columns import columns_of_type, floating_columns, quoted
+from lotwise.functions.numeric import finite_or_null
 from lotwise.operators.missing import nan_to_null
 from lotwise.sources.tables import literal_table
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "name") -> DataFrame:
     """One row per input row and listed column: `keep`, the column's `name`, and its `value`, null unless finite."""
-    values = _stack(df, columns, "double", keep, name)
-    return values.withColumn("value", F.expr("CASE WHEN abs(value) < double('inf') THEN value END"))
+    return _stack(df, columns, "double", keep, name).withColumn("value", finite_or_null("value"))
 
 
 def per_value_type(df: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:

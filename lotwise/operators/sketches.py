@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.columns import floating_columns
 from lotwise.functions.numeric import is_finite
 from lotwise.operators.reshape import complete, per_value_type
 
@@ -61,7 +62,8 @@ def frequent_values(df: DataFrame, share: float = 0.01) -> DataFrame:
 
     def report(values: DataFrame) -> DataFrame:
         merged = _merge_in_two_steps(
-            values,
+            # The sketch would tell -0.0 from 0.0. Adding zero makes them one value.
+            values.withColumns({name: F.col(name) + 0.0 for name in floating_columns(values)}),
             ["name"],
             n_rows=("count(*)", "sum(n_rows)"),
             sketch=(f"approx_top_k_accumulate(value, {tracked})", f"approx_top_k_combine(sketch, {tracked})"),

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from lotwise.functions.columns import quoted
+from lotwise.functions.columns import columns_of_type, quoted
 from lotwise.session import shuffle_partitions
 
 SALT = "_salt"
@@ -15,6 +16,9 @@ SALT = "_salt"
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
+# Fewer salts than this would fall unevenly on the partitions.
+_MIN_SALTS = 64
+
 
 class HotKeys:
     """The hot keys among `counts`, a table with one row per key and that key's number of rows in `rows_column`.
@@ -44,8 +48,10 @@ class HotKeys:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Add a `SALT` that deals the rows of each hot key over all shuffle partitions."""
-        # The input partition makes a good salt: it separates even exact copies, and a retried task repeats it.
-        return df.withColumn(SALT, F.spark_partition_id() % self._salts())
+        # The hash separates different rows, and the input partition separates exact copies. Neither depends on the
+        # order of the rows, so a retried task sends each row where the lost one did.
+        content = F.hash(*map(quoted, columns_of_type(df, AtomicType))).cast("bigint")
+        return df.withColumn(SALT, F.pmod(content + F.spark_partition_id(), self._salts()))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for every `SALT`; other rows appear once."""
@@ -53,4 +59,5 @@ class HotKeys:
 
     def _salts(self) -> Column:
         hashes = ", ".join(f"{value}L" for value in self._rows["_hash"].to_pylist())
-        return F.when(F.expr(f"{self._hash} IN ({hashes})"), shuffle_partitions(self._spark)).otherwise(1)
+        is_hot = F.expr(f"{self._hash} IN ({hashes})")
+        return F.when(is_hot, max(shuffle_partitions(self._spark), _MIN_SALTS)).otherwise(1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.labels import recode
 from lotwise.operators.joins import key_coverage, last_per_key, latest_per_key, lookup_join
-from lotwise.operators.missing import all_filled, nan_to_null
+from lotwise.operators.missing import all_filled, nan_to_null, non_finite_to_null
 from lotwise.operators.reshape import complete, union_all
 from lotwise.plans.domain import COORDINATES, ERROR, PARCEL, SALE_DATE, SINGLE_FAMILY, STUDY_YEAR
 from lotwise.sources.formats import CSV
@@ -20,14 +20,14 @@ SOURCE_TABLES = (ROLL, SALES, *LOOKUPS)
 FIRST_DAY, LAST_DAY = date(STUDY_YEAR, 1, 1), date(STUDY_YEAR, 12, 31)
 
 
-def acquired_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquired_table(spark: SparkSession, data_dir: str, keep_infinities: bool = True) -> DataFrame:
     """Each located single-family parcel with its latest sale and its descriptions, as 62 flat columns.
 
     Sales that tie for the latest day all stay. A parcel whose latest sale lies after the study year is left out,
-    even if it was also sold during it.
+    even if it was also sold during it. NaN becomes null, and so do infinities unless `keep_infinities`.
     """
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    return acquired_rows(tables[SALES], tables)
+    return acquired_rows(tables[SALES], tables, keep_infinities)
 
 
 def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +78,20 @@ def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sold_homes(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def sold_homes(sales: DataFrame, tables: Mapping[str, DataFrame], keep_infinities: bool = True) -> DataFrame:
     """The located single-family parcels with their latest `sales`, unless those lie after the study year."""
+    to_null = nan_to_null if keep_infinities else non_finite_to_null
     homes = single_family_homes(_located(tables[ROLL]), tables[LAND_USES])
-    return latest_per_key(sales, [PARCEL], SALE_DATE, join_to=homes).where(F.col(SALE_DATE) <= LAST_DAY)
+    latest = latest_per_key(to_null(sales), [PARCEL], SALE_DATE, join_to=to_null(homes))
+    return latest.where(F.col(SALE_DATE) <= LAST_DAY)
 
 
-def acquired_rows(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def acquired_rows(sales: DataFrame, tables: Mapping[str, DataFrame], keep_infinities: bool = True) -> DataFrame:
     """The acquired table as it follows from the given `sales`."""
     # Descriptions are added last, so the one shuffle of the wide roll carries as few bytes as it can.
-    sold = sold_homes(sales, tables).withColumn(LOOKUP_DESCRIPTIONS[LAND_USES], F.lit(SINGLE_FAMILY))
+    sold = sold_homes(sales, tables, keep_infinities).withColumn(LOOKUP_DESCRIPTIONS[LAND_USES], F.lit(SINGLE_FAMILY))
     described = _with_descriptions(sold, tables, [table for table in LOOKUPS if table != LAND_USES])
-    return nan_to_null(described.select(ACQUIRED_SCHEMA.names))
+    return described.select(ACQUIRED_SCHEMA.names)
 
 
 def single_family_homes(roll: DataFrame, land_uses: DataFrame) -> DataFrame:

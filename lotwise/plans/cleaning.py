@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.labels import first_match, recode
+from lotwise.functions.numeric import whole_part
 from lotwise.operators import missing
 from lotwise.operators.rules import broken_rules, funnel, merge_equal_rows, passes_all, survivors
 from lotwise.plans import domain
@@ -28,11 +29,7 @@ def clean(acquired: DataFrame) -> DataFrame:
 
     A row is incomplete if it lacks a value in a column that at least three quarters of the merged rows fill.
     """
-    # Outliers count towards the null shares, so they are only marked until those are known.
-    is_ordinary = passes_all(outlier_rules()).alias("is_ordinary")
-    merged = materialize(_merged_rows(acquired).select(PARCEL, *_FEATURE_SOURCES, "gaps", is_ordinary))
-    kept = merged.where(missing.is_complete(merged, "gaps", REQUIRED_SHARE) & F.col("is_ordinary"))
-    return with_features(kept).select(*domain.CLEANED_COLUMNS)
+    return _clean_finite(missing.non_finite_to_null(acquired))
 
 
 def cleaned_table(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
@@ -42,7 +39,7 @@ def cleaned_table(spark: SparkSession, data_dir: str, stage_dir: str | None = No
     already complete is used instead of being computed again.
     """
     if stage_dir is None:
-        return clean(acquired_table(spark, data_dir))
+        return _clean_finite(acquired_table(spark, data_dir, keep_infinities=False))
     stages = OutputFolder(spark, stage_dir)
     acquired = stages.table("acquired", ACQUIRED_SCHEMA)
     return stages.table("cleaned").read_or_build(
@@ -79,7 +76,8 @@ def clean_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | No
 def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each stage of cleaning. A row counts against the first stage that removes it."""
     rules = outlier_rules()
-    merged = materialize(_merged_rows(acquired_table(spark, data_dir)).select("copies", "gaps", *rules))
+    acquired = acquired_table(spark, data_dir, keep_infinities=False)
+    merged = materialize(_merged_rows(acquired).select("copies", "gaps", *rules))
     filters = {
         "complete": missing.is_complete(merged, "gaps", REQUIRED_SHARE),
         "zip": rules["zip"],
@@ -107,7 +105,7 @@ def column_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidy_acquired_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every acquired row, ready to explore: no empty or identifier columns, short names, missing amenities as 0."""
-    acquired = acquired_table(spark, data_dir)
+    acquired = acquired_table(spark, data_dir, keep_infinities=False)
     described = acquired.drop(*[name for name in acquired.columns if is_identifier(name) and name != PARCEL])
     return missing.drop_empty_columns(materialize(with_short_names(described)))
 
@@ -146,14 +144,24 @@ def merge_identical_parcels(spark: SparkSession, data_dir: str, output_dir: str
 def outlier_rule_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every sale that breaks an outlier rule, with all the rules it breaks.
 
-    One pass saves all checked sales, in the folders `verdict=quarantined` and `verdict=passed`.
+    One pass saves all checked sales, in the folders `outcome=quarantined` and `outcome=passed`.
     """
     rules = outlier_rules()
     sales = sales_with_parcels(spark, data_dir, [name for name, short in SHORT_NAMES.items() if short in rules])
-    checked = with_short_names(sales).select(PARCEL, SALE_DATE, ERROR, broken_rules(rules).alias("broken_rules"))
-    judged = checked.withColumn("verdict", F.when(F.size("broken_rules") > 0, "quarantined").otherwise("passed"))
-    stored = OutputFolder(spark, output_dir).save("checked_sales", judged, partition_by=["verdict"])
-    return stored.where(F.col("verdict") == "quarantined").drop("verdict")
+    sales = with_short_names(missing.non_finite_to_null(sales))
+    checked = sales.select(PARCEL, SALE_DATE, ERROR, broken_rules(rules).alias("broken_rules"))
+    routed = checked.withColumn("outcome", F.when(F.size("broken_rules") > 0, "quarantined").otherwise("passed"))
+    stored = OutputFolder(spark, output_dir).save("checked_sales", routed, partition_by=["outcome"])
+    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
+
+
+def _clean_finite(acquired: DataFrame) -> DataFrame:
+    # Outliers count towards the null shares, so they are only marked until those are known.
+    is_ordinary = passes_all(outlier_rules()).alias("is_ordinary")
+    merged = materialize(_merged_rows(acquired).select(PARCEL, *_FEATURE_SOURCES, "gaps", is_ordinary))
+    kept = merged.where(missing.is_complete(merged, "gaps", REQUIRED_SHARE) & F.col("is_ordinary"))
+    whole_codes = kept.withColumns({name: whole_part(name) for name in ("fips", "city_id")})
+    return with_features(whole_codes).select(*domain.CLEANED_COLUMNS)
 
 
 def _merged_rows(acquired: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lotwise.functions.columns import columns_of_type
 from lotwise.functions.labels import parse_digits, recode
 from lotwise.functions.numeric import rounded_ratio, truncate
 from lotwise.operators.encoding import fit_levels, with_hot_levels
-from lotwise.operators.missing import non_finite_to_null
+from lotwise.operators.missing import non_finite_to_null, null_to_zero
 from lotwise.operators.ranks import with_average_rank
 from lotwise.plans import domain
 from lotwise.plans.acquisition import sales_with_parcels
@@ -24,9 +24,8 @@ _PLACES = (*domain.REGION_COLUMNS, *domain.COORDINATES)
 
 
 def with_short_names(parcels: DataFrame) -> DataFrame:
-    """Roll columns under their short names, with NaN and infinities as null and missing amenities as 0."""
-    renamed = non_finite_to_null(parcels).withColumnsRenamed(domain.SHORT_NAMES)
-    return renamed.fillna(0, subset=[name for name in renamed.columns if name in domain.NULL_MEANS_ZERO])
+    """Roll columns, whose numbers are finite or null, under their short names and with missing amenities as 0."""
+    return null_to_zero(parcels.withColumnsRenamed(domain.SHORT_NAMES), domain.NULL_MEANS_ZERO)
 
 
 def with_features(parcels: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def with_features(parcels: DataFrame) -> DataFrame:
 
 def derive_roll_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of every parcel on the roll, sold or not. What cannot be derived is null."""
-    return with_features(with_short_names(read_table(spark, data_dir, ROLL))).select(
+    roll = non_finite_to_null(read_table(spark, data_dir, ROLL))
+    return with_features(with_short_names(roll)).select(
         PARCEL,
         *domain.ROOM_COLUMNS,
         "age",

@@ -20,8 +20,7 @@ SELECT parcelid,
        TRY_CAST(CASE WHEN poolcnt = 0 AND pooltypeid10 = 1 THEN 1 ELSE trunc(poolcnt) END AS SMALLINT) AS pool,
        CASE propertycountylandusecode WHEN '010G' THEN 106 WHEN '010M' THEN 107
             ELSE TRY_CAST(regexp_extract(propertycountylandusecode, '^[0-9]+$') AS BIGINT) END AS county_land_code,
-       CAST(CASE WHEN fips = 6037 AND regionidcity = 12447 THEN 1
-                 WHEN fips = 6037 THEN 0 WHEN fips = 6111 THEN 2 WHEN fips = 6059 THEN 3 END AS SMALLINT)
+       CAST(CASE trunc(fips) WHEN 6037 THEN if(city_id = 12447, 1, 0) WHEN 6111 THEN 2 WHEN 6059 THEN 3 END AS SMALLINT)
            AS county_number,
        ['LA', 'LA_city', 'Ventura', 'Orange'][county_number + 1] AS county_name,
        logerror

@@ -67,8 +67,8 @@ def models_beat_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = split_homes(spark, data_dir)
     scored = union_all(_train_and_score(family, homes) for family in (SIMPLE, EXTENDED)).dropna(subset=["predicted"])
     metrics = regression_metrics(scored, VALUE, "predicted", recode("model", CHARGED_PREDICTORS), ["model", SPLIT])
-    verdicts = metrics.select("model", SPLIT, "n", "sse", "baseline_sse", "beats_baseline")
-    return complete(verdicts, ["model", SPLIT], product([*SIMPLE.models, *EXTENDED.models], SPLITS), zero=["n"])
+    outcomes = metrics.select("model", SPLIT, "n", "sse", "baseline_sse", "beats_baseline")
+    return complete(outcomes, ["model", SPLIT], product([*SIMPLE.models, *EXTENDED.models], SPLITS), zero=["n"])
 
 
 def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

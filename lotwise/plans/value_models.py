@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.labels import recode
-from lotwise.functions.numeric import all_finite, is_finite
+from lotwise.functions.numeric import all_finite, floored, is_finite
 from lotwise.operators.missing import non_finite_to_null
 from lotwise.operators.regression import fit_least_squares, predict
 from lotwise.operators.reshape import complete
@@ -123,10 +123,18 @@ def fit_city_value_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("regionidcity", "n", *fit)
 
 
-def score_roll_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate every single-family parcel's value from the saved extended models, and save the estimates."""
+def score_roll_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Estimate every single-family parcel's value from the saved extended models, and save the estimates.
+
+    The models are those saved in `model_dir`. Without one, they are fitted and saved first.
+    """
     outputs = OutputFolder(spark, output_dir)
-    models = EXTENDED.train_and_save(split_homes(spark, data_dir), outputs)
+    if model_dir is None:
+        models = EXTENDED.train_and_save(split_homes(spark, data_dir), outputs)
+    else:
+        models = OutputFolder(spark, model_dir).table(EXTENDED.table_name).read()
     tables = read_tables(spark, data_dir, [ROLL, LAND_USES])
     homes = single_family_homes(tables[ROLL], tables[LAND_USES])
     return outputs.save("scored_parcels", EXTENDED.estimate_parcels(homes, models))
@@ -140,7 +148,7 @@ def _as_homes(roll: DataFrame) -> DataFrame:
         "fips",
         F.col("taxvaluedollarcnt").alias(VALUE),
         F.col("bedroomcnt").alias("bedrooms"),
-        (bathrooms - F.pmod(bathrooms, 1)).alias("baths"),
+        floored(bathrooms).alias("baths"),
         area.alias("sq_feet"),
         bathrooms.alias("bath_adv"),
         (area * area).alias("squared_sq_feet"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from lotwise.operators.joins import equi_join, lookup_join
 from lotwise.sources.store import StoredTable
 
 _DELETED = "_deleted"
@@ -19,13 +20,16 @@ class KeyedTable:
 
     A merge writes only its own rows, and reading takes each key from the newest write that names it. Once
     `max_deltas` merges have piled up, the next one writes the table out in full, which keeps reading cheap.
+    `unique_keys` promises one row per key, which spares reads the search for hot keys.
     """
 
-    def __init__(self, table: StoredTable, key: Sequence[str], max_deltas: int = 8):
+    def __init__(self, table: StoredTable, key: Sequence[str], max_deltas: int = 8, unique_keys: bool = False):
+        schema = table.schema or table.read().drop(_DELETED).schema
         self.key = list(key)
-        self._columns = table.schema.names
+        self._columns = schema.names
         self._max_deltas = max_deltas
-        self._table = replace(table, schema=StructType([*table.schema, StructField(_DELETED, BooleanType())]))
+        self._join = equi_join if unique_keys else lookup_join
+        self._table = replace(table, schema=StructType([*schema, StructField(_DELETED, BooleanType())]))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -60,6 +64,6 @@ class KeyedTable:
             numbered = [delta.withColumn(_SEQUENCE, F.lit(number)) for number, delta in enumerate(deltas)]
             changes = reduce(DataFrame.unionByName, numbered)
             newest = changes.groupBy(*self.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
-            changed = changes.join(newest, [*self.key, _SEQUENCE], "left_semi").drop(_SEQUENCE)
-            rows = rows.join(newest, self.key, "left_anti").unionByName(changed)
+            changed = self._join(changes, newest, [*self.key, _SEQUENCE], "left_semi").drop(_SEQUENCE)
+            rows = self._join(rows, newest, self.key, "left_anti").unionByName(changed)
         return rows.where(F.isnull(_DELETED)).select(self._columns)

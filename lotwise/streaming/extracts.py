@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotwise.operators.missing import null_count
 from lotwise.plans.extracts import loaded_rows, parse_extract_lines, rejected_lines
 from lotwise.sources.csv_lines import LOADED, REJECTED, SKIPPED
-from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.schemas import ACQUIRED_SCHEMA, EXTRACT_LINES
 from lotwise.sources.scratch import cached
 from lotwise.sources.store import OutputFolder
-from lotwise.streaming.runner import FILES_PER_BATCH, add_totals, consume, read_stream
+from lotwise.streaming.runner import FILES_PER_BATCH, add_totals, consume, read_stream, summary_table
 
 _LOAD_REPORT = "file_name string, n_lines long, n_skipped long, n_rejected long, n_loaded long, n_null_values long"
 
@@ -21,7 +19,7 @@ def stream_snapshot_ingest(
 ) -> DataFrame:
     """Append good lines to a typed table and bad ones to a quarantine, and keep a load report per extract file."""
     outputs = OutputFolder(spark, output_dir)
-    report = KeyedTable(outputs.table("ingest_report", StructType.fromDDL(_LOAD_REPORT)), ["file_name"])
+    report = summary_table(outputs, "ingest_report", _LOAD_REPORT, ["file_name"])
 
     def ingest(lines: DataFrame, batch: int) -> None:
         with cached(parse_extract_lines(lines)) as parsed:

@@ -6,13 +6,15 @@ key from landing on one task. Spark replays an unfinished batch under its old nu
 that number skips it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise.sources.files import child_path
 from lotwise.sources.keyed_table import KeyedTable
+from lotwise.sources.scratch import cached
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
 
@@ -38,6 +40,11 @@ def consume(stream: DataFrame, outputs: OutputFolder, name: str, write_batch: Ca
         query.stop()
 
 
+def summary_table(outputs: OutputFolder, name: str, columns: str, key: Sequence[str]) -> KeyedTable:
+    """A stored table with the given column definitions and one row per `key`."""
+    return KeyedTable(outputs.table(name, StructType.fromDDL(columns)), key, unique_keys=True)
+
+
 def accumulate(table: KeyedTable, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
     """Fold a micro-batch's `summary` into `table`, writing only the keys it touches.
 
@@ -45,9 +52,12 @@ def accumulate(table: KeyedTable, summary: DataFrame, combine: Callable[[DataFra
     """
     if table.has_batch(batch):
         return
-    if table.exists():
-        summary = summary.unionByName(table.read().join(summary, table.key, "left_semi"))
-    table.merge(combine(summary), batch=batch)
+    if not table.exists():
+        table.merge(combine(summary), batch=batch)
+        return
+    with cached(summary):
+        stored = table.read().join(summary.select(table.key).distinct(), table.key, "left_semi")
+        table.merge(combine(summary.unionByName(stored)), batch=batch)
 
 
 def add_totals(table: KeyedTable, totals: DataFrame, batch: int) -> None:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwise.functions.numeric import is_finite
+from lotwise.functions.numeric import finite_or_null, is_finite
 from lotwise.operators.missing import all_filled
 from lotwise.plans.domain import ERROR, ERROR_LIMIT, PARCEL, SALE_DATE, county_name
 from lotwise.plans.value_models import SIMPLE, split_homes
-from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.schemas import ROLL, SALES
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
-from lotwise.streaming.runner import FILES_PER_BATCH, accumulate, add_totals, consume, read_stream
+from lotwise.streaming.runner import FILES_PER_BATCH, accumulate, add_totals, consume, read_stream, summary_table
 
 _LATEST_SALES = "parcelid long, transactiondate date, n_sales long, n_latest long, n_errors long, error_sum double"
 _MONTHLY_TOTALS = "county_name string, month date, n long, error_sum double, size_sum double, n_extreme long"
@@ -24,8 +23,8 @@ def stream_latest_sales(
 ) -> DataFrame:
     """Keep each parcel's latest day of sale, with its number of sales and the mean error on that day."""
     outputs = OutputFolder(spark, output_dir)
-    table = KeyedTable(outputs.table("latest_sales", StructType.fromDDL(_LATEST_SALES)), [PARCEL])
-    error = F.when(is_finite(ERROR), F.col(ERROR))
+    table = summary_table(outputs, "latest_sales", _LATEST_SALES, [PARCEL])
+    error = finite_or_null(ERROR)
 
     def upsert(sales: DataFrame, batch: int) -> None:
         days = sales.groupBy(PARCEL, SALE_DATE).agg(
@@ -46,7 +45,7 @@ def stream_monthly_county_error(
 ) -> DataFrame:
     """Monitor the error per county and month of sale: its mean, its mean size and the number of extreme ones."""
     outputs = OutputFolder(spark, output_dir)
-    table = KeyedTable(outputs.table("monthly_errors", StructType.fromDDL(_MONTHLY_TOTALS)), ["county_name", "month"])
+    table = summary_table(outputs, "monthly_errors", _MONTHLY_TOTALS, ["county_name", "month"])
     counties = read_table(spark, data_dir, ROLL).select(PARCEL, county_name()).where(F.isnotnull("county_name"))
     totals = {
         "n": F.count("*"),
@@ -82,7 +81,9 @@ def stream_value_scoring(
     def append_new(sales: DataFrame, batch: int) -> None:
         days = sales.distinct()
         if table.exists():
-            days = days.join(table.read(), days.columns, "left_anti")
+            # The date filter lets the scan skip the stored files that lie wholly before this batch.
+            earliest = sales.agg(F.min(SALE_DATE)).first()[0]
+            days = days.join(table.read().where(F.col(SALE_DATE) >= earliest), days.columns, "left_anti")
         table.append(days.join(estimates, PARCEL).select(table.schema.names), batch)
 
     sales = _dated_sales(spark, data_dir, files_per_batch).select(PARCEL, SALE_DATE)

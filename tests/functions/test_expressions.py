@@ -32,6 +32,7 @@ def test_truncate_goes_toward_zero_and_never_wraps(evaluate):
     assert evaluate(numeric.truncate("x"), values) == [2, -2, 32_767, 32_768, *[None] * 4]
     assert evaluate(numeric.truncate("x", "smallint"), values) == [2, -2, 32_767, *[None] * 5]
     assert evaluate(numeric.whole_part("x"), [2.5, -2.7, 1e300]) == [2, -2, 1e300]
+    assert evaluate(numeric.floored("x"), [2.5, -1e-20, 1e300, -INF]) == [2, -1, 1e300, -INF]
 
 
 def test_ratio_ties_go_to_the_even_digit(evaluate):

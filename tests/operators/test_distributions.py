@@ -64,6 +64,12 @@ def test_sketched_frequent_values(many):
     assert [(row.value_text, row.n_estimate) for row in found] == [("common", pytest.approx(400_000 / 97, abs=1_000))]
 
 
+def test_sketches_take_both_zeros_for_one_value(table):
+    zeros = table("x double", [0.0, -0.0, -0.0, math.nan, None])
+    assert rows_of(sketches.frequent_values(zeros)) == [("x", 0, 3)]
+    assert rows_of(sketches.approx_distinct(zeros)) == [("x", 3, 1, True)]
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 200])
 def test_bootstrap_is_accurate_and_ignores_the_layout(table, block_rows):
     random = np.random.default_rng(2)

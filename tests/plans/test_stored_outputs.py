@@ -7,6 +7,8 @@ import pytest
 
 from lotwise.cli import build_parser, main
 from lotwise.plans import acquisition, cleaning, customers, extracts, landing, profiling, refresh
+from lotwise.plans.clustering import label_roll_locations
+from lotwise.plans.value_models import score_roll_values
 from lotwise.sources.database import Database
 from lotwise.sources.formats import CSV
 from lotwise.sources.keyed_table import KeyedTable
@@ -71,10 +73,25 @@ def test_loading_extracts_quarantines_the_bad_lines(awkward, outputs):
     assert_same_table(outputs.table("extract_quarantine").read(), awkward.defined("snapshot_rejected_lines"))
 
 
+def test_extracts_load_the_same_from_files(spark, small, tmp_path):
+    for name, lines in small.table("snapshot_lines").groupby("file_name").line_text:
+        (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
+    loaded = extracts.load_extract_files(spark, f"{tmp_path}/*.csv")
+    assert_same_table(loaded.drop("line_id"), small.defined("load_snapshot_csv").drop_columns("line_id"))
+
+
+@pytest.mark.parametrize("job", [score_roll_values, label_roll_locations])
+def test_saved_models_are_applied_without_their_training_data(spark, small, tmp_path, job):
+    expected = small.run(job, output_dir=tmp_path / "models")
+    for name in ("properties_2017.parquet", "propertylandusetype.parquet"):
+        (tmp_path / name).symlink_to(f"{small.folder}/{name}")
+    assert_same_rows(job(spark, str(tmp_path), model_dir=tmp_path / "models"), expected)
+
+
 def test_every_checked_sale_is_either_passed_or_quarantined(small, outputs):
     rejects = small.run(cleaning.outlier_rule_rejects, output_dir=outputs.path).count()
-    verdicts = dict(outputs.table("checked_sales").read().groupBy("verdict").count().collect())
-    assert verdicts == {"quarantined": rejects, "passed": small.defined("bin_age_and_error").num_rows - rejects}
+    outcomes = dict(outputs.table("checked_sales").read().groupBy("outcome").count().collect())
+    assert outcomes == {"quarantined": rejects, "passed": small.defined("bin_age_and_error").num_rows - rejects}
 
 
 def test_the_required_shares_decide_what_is_saved(small, outputs):

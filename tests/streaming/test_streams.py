@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.store import OutputFolder
 from lotwise.streaming.extracts import stream_snapshot_ingest
 from lotwise.streaming.sales import stream_latest_sales, stream_monthly_county_error, stream_value_scoring
@@ -44,7 +45,8 @@ def run_with_stops(spark, awkward, tmp_path):
 
 
 def test_latest_sales(awkward, run_with_stops):
-    result, _ = run_with_stops(stream_latest_sales, "predictions_2017", "latest_sales")
+    result, outputs = run_with_stops(stream_latest_sales, "predictions_2017", "latest_sales")
+    assert KeyedTable(outputs.table("latest_sales"), ["parcelid"]).read().count() == result.count()
     assert_same_table(result, awkward.defined("stream_latest_sales"))
 
 

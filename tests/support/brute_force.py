@@ -18,7 +18,10 @@ def finite_rows(frame, columns):
 def least_squares(frame, target, features):
     """The intercept and the shortest slopes that fit best."""
     x, y = frame[list(features)].to_numpy(float), frame[target].to_numpy(float)
-    slopes = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-13)[0]
+    centred, slopes = x - x.mean(axis=0), np.zeros(len(features))
+    # The second solve corrects the digits that the first loses on features of very different size.
+    for _ in range(2):
+        slopes += np.linalg.lstsq(centred, y - y.mean() - centred @ slopes, rcond=1e-13)[0]
     return np.array([y.mean() - x.mean(axis=0) @ slopes, *slopes])
 
 

@@ -21,7 +21,7 @@ AWKWARD_TEXTS = [
     *("0042", "42\n", "+42", "\u0664\u0662", "9" * 25, "long, " * 7_000),
 ]
 AWKWARD_VALUES = {
-    pa.float64(): [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.5, -2.7, 7.0, 40_000.5],
+    pa.float64(): [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.5, -2.7, 7.0, 6_037.5, 12_447.5, 40_000.5],
     pa.int64(): [None, 0, -1, 2**40],
     pa.date32(): [None, date(2016, 12, 31), date(2017, 6, 30), date(2017, 7, 1), date(2017, 12, 31), date(2018, 1, 1)],
     pa.string(): AWKWARD_TEXTS,
