@@ -26,7 +26,9 @@ def equi_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, matc
     if not match_nulls:
         return df.join(other, list(on), how)
     aliases = {name: f"_key{number}" for number, name in enumerate(on)}
-    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
+    # Null-safe equality doubles the join key, so it is kept to the columns that can be null.
+    equals = {name: "<=>" if df.schema[name].nullable else "=" for name in on}
+    condition = F.expr(" AND ".join(f"{quoted(name)} {equals[name]} {alias}" for name, alias in aliases.items()))
     return df.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

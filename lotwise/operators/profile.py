@@ -5,28 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.aggregates import mean, sample_deviation
-from lotwise.functions.columns import numeric_columns
+from lotwise.functions.columns import numeric_columns, quoted, text_array
 from lotwise.operators.joins import lookup_join
 from lotwise.operators.quantiles import quantiles
-from lotwise.operators.reshape import complete, per_value_type, stack_numbers
+from lotwise.operators.reshape import complete, per_value_type
 from lotwise.sources.scratch import materialize
 
-STATISTICS = ("mean", "std", "min_value", "p25", "p50", "p75", "max_value")
+_FIVE_NUMBERS = {"min_value": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1.0}
+STATISTICS = ("mean", "std", *_FIVE_NUMBERS)
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: `name`, the number `n` of its finite values, and their `STATISTICS`."""
     columns = columns or numeric_columns(df)
-    values = stack_numbers(df, columns).dropna()
-    moments = values.groupBy("name").agg(
-        mean("value").alias("mean"),
-        sample_deviation("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = quantiles(values, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["name"])
-    return complete(moments.join(quartiles, "name"), ["name"], columns, zero=["n"]).select("name", "n", *STATISTICS)
+    # Columns go by number here: with integer keys alone, the passes over the values are about twice as fast.
+    numbers = ", ".join(f"double({quoted(name)})" for name in columns)
+    values = df.selectExpr(f"posexplode(array({numbers})) AS (place, value)")
+    statistics = quantiles(values, "value", _FIVE_NUMBERS, by=["place"], moments=True)
+    statistics = statistics.withColumn("name", text_array(columns)[F.col("place")])
+    return complete(statistics, ["name"], columns, zero=["n"]).select("name", "n", *STATISTICS)
 
 
 def value_counts(df: DataFrame) -> DataFrame:

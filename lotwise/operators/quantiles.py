@@ -23,43 +23,63 @@ MAX_SORTED_VALUES = 2_000_000
 
 
 def quantiles(
-    df: DataFrame, column: str, levels: Mapping[str, float], by: Sequence[str] = (), max_sorted: int = MAX_SORTED_VALUES
+    df: DataFrame,
+    column: str,
+    levels: Mapping[str, float],
+    by: Sequence[str] = (),
+    max_sorted: int = MAX_SORTED_VALUES,
+    moments: bool = False,
 ) -> DataFrame:
     """One row per group with finite values: `by`, their number `n`, and a column for each of `levels`.
 
-    Quantile q interpolates linearly at position q * (n - 1) of the sorted values, counted from 0.
-    No task sorts more than `max_sorted` values of one cell.
+    Quantile q interpolates linearly at position q * (n - 1) of the sorted values, counted from 0. No task sorts
+    more than `max_sorted` values of one cell. With `moments`, the first pass also yields the `mean` and the sample
+    deviation `std`.
     """
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1, not {list(levels.values())}")
     values = df.where(is_finite(column)).select(*by, F.col(column).cast("double").alias("_x"))
-    values = values.withColumn("_band", F.expr(f"int(signum(_x) * ln(1 + abs(_x)) * {_CELLS_PER_LOG_UNIT})"))
+    band = F.expr(f"coalesce(int(signum(_x) * ln(1 + abs(_x)) * {_CELLS_PER_LOG_UNIT}), 0)")
+    values = values.withColumn("_band", band)
     wanted = _holds_wanted_rank(levels)
 
-    cells = materialize(_first_cells(values, by).where(wanted))
+    cells = materialize(_first_cells(values, by, moments).where(wanted))
     while not cells.where((F.col("_low") < F.col("_high")) & (F.col("_rows") > max_sorted)).isEmpty():
-        cells = materialize(_divide(cells, values, by, max_sorted).where(wanted))
-    singles = _divide(cells, values, by, max_sorted).where(wanted)
-    return singles.groupBy(*by, "n").agg(*[_interpolate(level).alias(name) for name, level in levels.items()])
+        cells = materialize(_divide(cells, values, by, into_values=False).where(wanted))
+    singles = _divide(cells, values, by, into_values=True).where(wanted)
+    return singles.groupBy(*_group_columns(cells)).agg(*[_interpolate(q).alias(name) for name, q in levels.items()])
 
 
-def _first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_cells(values: DataFrame, by: Sequence[str], moments: bool) -> DataFrame:
     """A cell has the extremes `_low` and `_high` of its `_rows` values; `_below` values of its group come before."""
-    group = Window.partitionBy(*by)
-    cells = values.groupBy(*by, "_band").agg(*_cell_contents())
-    return cells.withColumns({"n": F.sum("_rows").over(group), "_below": _rows_before(group)})
-
-
-def _divide(cells: DataFrame, values: DataFrame, by: Sequence[str], max_sorted: int) -> DataFrame:
-    """Replace each cell by its distinct values, or by narrower cells if it has too many rows to sort."""
+    group, rows = Window.partitionBy(*by), F.col("_rows")
+    partial_moments = [F.sum("_x").alias("_sum"), F.var_pop("_x").alias("_var")]
+    cells = values.groupBy(*by, "_band").agg(*_cell_contents(), *partial_moments)
+    cells = cells.withColumns({"n": F.sum(rows).over(group), "_below": _rows_before(group)})
+    if moments:
+        varies = F.min("_low").over(group) < F.max("_high").over(group)
+        squares = F.sum(rows * (F.col("_var") + (F.col("_sum") / rows - F.col("mean")) ** 2)).over(group)
+        mean = F.when(varies, F.sum("_sum").over(group) / F.col("n")).otherwise(F.col("_low"))
+        variance = F.try_divide(F.when(varies, squares).otherwise(0.0), F.col("n") - 1)
+        cells = cells.withColumn("mean", mean).withColumn("std", F.sqrt(variance))
+    return cells.drop("_sum", "_var")
+
+
+def _group_columns(cells: DataFrame) -> list[str]:
+    """The columns that are the same in all cells of a group."""
+    return [name for name in cells.columns if name not in ("_band", "_low", "_high", "_rows", "_below")]
+
+
+def _divide(cells: DataFrame, values: DataFrame, by: Sequence[str], into_values: bool) -> DataFrame:
+    """Replace each cell by narrower ones, or by one for each of its distinct values."""
     x, start, end = F.col("_x"), F.col("_start"), F.col("_end")
     is_single = F.col("_low") == F.col("_high")
     parents = cells.where(~is_single).withColumnsRenamed({"_low": "_start", "_high": "_end"})
-    part = F.when(F.col("_rows") <= max_sorted, x).otherwise(F.floor((x - start) / (end - start) * _FAN_OUT))
+    part = x if into_values else F.floor((x - start) / (end - start) * _FAN_OUT)
     parts = (
         lookup_join(values, parents, [*by, "_band"], match_nulls=True)
         .where(x.between(start, end))
-        .groupBy(*by, "_band", "n", "_below", part.alias("_part"))
+        .groupBy(*_group_columns(cells), "_band", "_below", part.alias("_part"))
         .agg(*_cell_contents())
         .withColumn("_below", F.col("_below") + _rows_before(Window.partitionBy(*by, "_below")))
     )
