@@ -75,6 +75,8 @@ _JOBS = (
     error_significance.screen_error_drivers,
     error_significance.feature_decisions,
     error_significance.error_trend_lines,
+    error_significance.error_trend_bands,
+    error_significance.error_size_grid,
     error_significance.error_correlations_by_county,
     error_significance.county_error_anova,
     error_significance.zip_error_ttests,

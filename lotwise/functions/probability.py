@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numeric import clamp
 
+# A 95% interval reaches this many standard errors to either side.
+Z_95 = 1.96
+
 # Beyond this many degrees of freedom the tail moves by less than 1e-8, while the beta argument starts to lose digits.
 _LIMITING_DEGREES = 1e8
 

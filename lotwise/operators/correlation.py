@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.aggregates import mean, varies
+from lotwise.functions.bins import bin_edge
 from lotwise.functions.numeric import all_finite, clamp, is_finite
-from lotwise.functions.probability import correlation_p_value
+from lotwise.functions.probability import Z_95, correlation_p_value
 from lotwise.operators.ranks import rank_table, with_average_rank
 from lotwise.operators.reshape import complete, stack_numbers, union_all
 from lotwise.sources.scratch import materialize
@@ -58,6 +59,31 @@ def trend_lines(df: DataFrame, target: str, features: Sequence[str], by: Sequenc
     )
 
 
+def trend_bands(
+    df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = (), points: int = 100
+) -> DataFrame:
+    """Each trend line as `fitted` at evenly spaced `x` over its feature's range, with the line's 95% interval.
+
+    A feature that is constant or has fewer than three pairs gets no rows.
+    """
+    n, var_x = F.col("n"), F.col("var_x")
+    lines = _moments(_pairs(df, target, features, by), features, by).where((n >= 3) & (var_x > 0))
+    x = bin_edge(F.col("point"), F.col("min_x"), F.col("max_x"), points - 1)
+    gap = x - F.col("mean_x")
+    fitted = F.col("mean_y") + _slope() * gap
+    unexplained = F.greatest(F.col("var_y") - _slope() * F.col("covariance"), F.lit(0.0))
+    margin = Z_95 * F.sqrt(unexplained / (n - 2) * (1 + gap * gap / var_x))
+    return lines.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
+        *by,
+        "feature",
+        "point",
+        x.alias("x"),
+        fitted.alias("fitted"),
+        (fitted - margin).alias("ci_low"),
+        (fitted + margin).alias("ci_high"),
+    )
+
+
 def _pairs(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """A row of `_x` and `_y` per input row and feature. Both are null unless both are finite."""
     stacked = stack_numbers(df.withColumn("_y", F.col(target).cast("double")), features, [*by, "_y"], "feature")
@@ -73,6 +99,8 @@ def _moments(pairs: DataFrame, features: Sequence[str], by: Sequence[str]) -> Da
 
     moments = pairs.groupBy(*by, "feature").agg(
         F.count("_x").alias("n"),
+        F.min("_x").alias("min_x"),
+        F.max("_x").alias("max_x"),
         mean("_x").alias("mean_x"),
         mean("_y").alias("mean_y"),
         covariance("_x", "_x").alias("var_x"),

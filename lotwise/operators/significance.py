@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.aggregates import mean, sample_deviation
 from lotwise.functions.numeric import is_finite
-from lotwise.functions.probability import f_upper_tail, t_two_sided
+from lotwise.functions.probability import Z_95, f_upper_tail, t_two_sided
 from lotwise.operators.joins import attach
 from lotwise.sources.scratch import materialize
 
 ALPHA = 0.05
-Z_95 = 1.96
 
 
 def group_means(df: DataFrame, column: str, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.labels import recode
 from lotwise.functions.numeric import is_finite
-from lotwise.operators.correlation import pearson_tests, spearman_tests, trend_lines
+from lotwise.operators.correlation import pearson_tests, spearman_tests, trend_bands, trend_lines
+from lotwise.operators.distributions import with_bins
 from lotwise.operators.reshape import complete, rounded
 from lotwise.operators.significance import anova, t_tests
 from lotwise.operators.splits import is_train
@@ -17,6 +18,7 @@ from lotwise.plans.error_distribution import county_sales
 from lotwise.plans.model_inputs import split_table
 
 SCREENED_FEATURES = (*domain.SIZE_COLUMNS, *domain.PRICE_COLUMNS, "bath", *domain.COORDINATES, *domain.AMENITY_COLUMNS)
+TREND_FEATURES = ("sqft", "garage_sqft")
 REQUIRED_CONFIDENCE = 0.95
 
 # Features that stay out of the error models whatever the screening says, each with its reason.
@@ -61,7 +63,20 @@ def feature_decisions(spark: SparkSession, data_dir: str, stage_dir: str | None
 def error_trend_lines(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Straight lines of the error's size against living area and against garage area."""
     sales = _with_error_size(cleaned_table(spark, data_dir, stage_dir))
-    return trend_lines(sales, "error_size", ["sqft", "garage_sqft"])
+    return trend_lines(sales, "error_size", TREND_FEATURES)
+
+
+def error_trend_bands(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """The two trend lines at 100 points each, with the 95% interval that shows how sure they are."""
+    return trend_bands(_with_error_size(cleaned_table(spark, data_dir, stage_dir)), "error_size", TREND_FEATURES)
+
+
+def error_size_grid(spark: SparkSession, data_dir: str, stage_dir: str | None = None, bins: int = 50) -> DataFrame:
+    """The scatter behind the two trend lines: sales per cell of area against the error's size."""
+    sales = _with_error_size(cleaned_table(spark, data_dir, stage_dir))
+    cells = with_bins(sales, {name: name for name in TREND_FEATURES} | {"error_size": "error_bin"}, bins)
+    stacked = cells.unpivot(["error_bin"], list(TREND_FEATURES), "feature", "feature_bin")
+    return stacked.groupBy("feature", "feature_bin", "error_bin").agg(F.count("*").alias("n"))
 
 
 def error_correlations_by_county(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with nothing in it."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) == 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

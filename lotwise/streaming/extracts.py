@@ -27,7 +27,7 @@ def stream_snapshot_ingest(
             outputs.table("ingest_quarantine").append(rejected_lines(parsed), batch)
             add_totals(report, _file_totals(parsed), batch)
 
-    consume(read_stream(spark, data_dir, EXTRACT_LINES, files_per_batch), outputs, "ingest", ingest)
+    consume(read_stream(spark, data_dir, EXTRACT_LINES, files_per_batch), outputs, "ingest_report", ingest)
     return report.read()
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwise.sources.files import child_path
+from lotwise.sources.files import child_path, exists, is_empty_folder
 from lotwise.sources.keyed_table import KeyedTable
+from lotwise.sources.schemas import TABLE_SCHEMAS
 from lotwise.sources.scratch import cached
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
@@ -23,7 +24,10 @@ FILES_PER_BATCH = 10_000
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if not is_empty_folder(spark, child_path(data_dir, f"{name}.parquet")):
+        # A stream takes its schema on trust, so the files that are already there are checked as a table.
+        read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # By default Spark ignores a file dated more than a week before the newest one it has seen.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream needs a folder or a pattern. This pattern matches the table whether it is a folder or a single file.
@@ -31,9 +35,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def consume(stream: DataFrame, outputs: OutputFolder, name: str, write_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand everything that has arrived since the job's last run to `write_batch`, then stop."""
+    """Hand everything that has arrived since the last run to `write_batch`, which keeps the table `name`."""
+    checkpoint = child_path(outputs.path, f"_checkpoints/{name}")
+    if outputs.table(name).exists() and not exists(outputs.spark, checkpoint):
+        raise RuntimeError(f"Table {name} has lost its checkpoint {checkpoint}; going on would skip or repeat rows")
     writer = stream.writeStream.foreachBatch(write_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", child_path(outputs.path, f"_checkpoints/{name}")).start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -7,6 +7,7 @@ import pytest
 from lotwise.catalog import JOBS
 from lotwise.operators import joins, skew
 from tests.support.compare import assert_same_table, final_plan
+from tests.support.faults import losing_shuffle_output
 
 
 @pytest.fixture
@@ -48,3 +49,12 @@ def test_acquisition_shuffles_the_roll_and_the_sales_once_each(awkward, only_loo
 )
 def test_salted_joins_give_the_same_result(awkward, only_lookups_are_small, name):
     assert_same_table(awkward.run(JOBS[name]), awkward.defined(name))
+
+
+@pytest.mark.parametrize("name", ["latest_sale_per_parcel", "average_value_ranks"])
+def test_salts_and_slices_survive_lost_shuffle_output(spark, awkward, only_lookups_are_small, settings, name):
+    waves = {"spark.sql.shuffle.partitions": str(8 * spark.sparkContext.defaultParallelism)}
+    settings({**waves, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with losing_shuffle_output(spark) as stages_hit:
+        assert_same_table(awkward.run(JOBS[name]), awkward.defined(name))
+    assert stages_hit

@@ -66,3 +66,16 @@ def test_extract_ingest(awkward, run_with_stops):
     assert_same_table(result, awkward.defined("stream_snapshot_ingest"))
     assert_same_table(outputs.table("ingested_rows").read(), awkward.defined("extract_rows"))
     assert_same_table(outputs.table("ingest_quarantine").read(), awkward.defined("snapshot_rejected_lines"))
+
+
+def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_latest_sales(spark, str(tmp_path))
+    (tmp_path / "predictions_2017.parquet").mkdir()
+    assert stream_latest_sales(spark, str(tmp_path)).collect() == []
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, small, tmp_path):
+    OutputFolder(spark, tmp_path).table("latest_sales").append(spark.range(1), batch=0)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        small.run(stream_latest_sales, output_dir=tmp_path)

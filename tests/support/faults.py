@@ -1,7 +1,11 @@
-"""The traces that a run leaves when it is stopped."""
+"""Stopped runs and lost executors."""
 
+import threading
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+
 
 def unfinish_last_write(table_path):
     """Leave a table's newest write as if the run had stopped just before its end."""
@@ -14,3 +18,34 @@ def forget_last_batch(output_dir):
     newest = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(newest)).unlink()
     (commits / f".{newest}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Once in every stage that is under way, forget a part of each new shuffle, as when an executor is lost.
+
+    Yields the set of stages that were hit.
+    """
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles():
+        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    def sabotage():
+        while not finished.wait(0.01):
+            for stage in filter(None, map(status.getStageInfo, set(status.getActiveStageIds()) - hit)):
+                if stage.numCompletedTasks:
+                    hit.add(stage.stageId)
+                    for shuffle in shuffles() - earlier:
+                        with suppress(Py4JJavaError):
+                            tracker.unregisterMapOutput(shuffle, 0, executor)
+
+    earlier, hit, finished = shuffles(), set(), threading.Event()
+    saboteur = threading.Thread(target=sabotage)
+    saboteur.start()
+    try:
+        yield hit
+    finally:
+        finished.set()
+        saboteur.join()
