@@ -11,7 +11,13 @@ from tests.support.datasets import Dataset, write_awkward_tables, write_first_ro
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, most of the time goes into compiling generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = build_session("lotwise-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,19 +1,34 @@
 """Every job that has a SQL definition returns what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotwise.catalog import JOBS
+from lotwise.plans.cleaning import cleaned_table
 from lotwise.sql_definitions import defined_jobs
 from tests.support.compare import assert_same_table
 
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition_on_awkward_data(awkward, name):
-    expected = awkward.defined(name)
-    assert expected.num_rows > 0
-    assert_same_table(awkward.run(JOBS[name]), expected)
+@pytest.fixture(scope="module")
+def results(request, awkward, empty):
+    """The results for this module's selected tests. One small job leaves most cores idle, so several run at once."""
+    datasets = {"awkward": awkward, "empty": empty}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    for dataset in datasets.values():
+        dataset.run(cleaned_table)
+
+    def compute(data, name):
+        return datasets[data].run(JOBS[name]).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["data"], case["name"]): pool.submit(compute, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition_on_empty_tables(empty, name):
-    assert_same_table(empty.run(JOBS[name]), empty.defined(name))
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_job_matches_its_definition(request, results, data, name):
+    expected = request.getfixturevalue(data).defined(name)
+    assert data == "empty" or expected.num_rows > 0
+    assert_same_table(results[data, name].result(), expected)

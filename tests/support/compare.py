@@ -3,11 +3,12 @@
 import math
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def rows_of(table):
     """The rows of a Spark DataFrame, an Arrow table or a list, as sorted tuples."""
-    table = table.toArrow() if hasattr(table, "toArrow") else table
+    table = _fetched(table)
     rows = zip(*(column.to_pylist() for column in table.columns)) if isinstance(table, pa.Table) else table
     return sorted(map(tuple, rows), key=lambda row: (_order(row, digits=8), _order(row, digits=17)))
 
@@ -28,7 +29,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_same_table(actual, expected):
     """Equal column names, types and rows."""
-    actual = actual.toArrow()
+    actual = _fetched(actual)
     assert _layout(actual) == _layout(expected)
     assert_same_rows(actual, expected)
 
@@ -39,6 +40,10 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _fetched(table):
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _layout(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
