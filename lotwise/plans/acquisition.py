@@ -35,16 +35,22 @@ def acquire_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_lookups(acquired_table(spark, data_dir))
 
 
+def acquired_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str, refresh: bool = False) -> DataFrame:
+    """The acquired table from a CSV snapshot, which is built only if there is no complete one or on `refresh`.
+
+    Empty text comes back as null; nothing else changes.
+    """
+    snapshot = OutputFolder(spark, snapshot_dir).table("acquired_snapshot", ACQUIRED_SCHEMA, CSV)
+    return snapshot.read_or_build(lambda: acquired_table(spark, data_dir), refresh)
+
+
 def cache_acquired_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
-    """Serve the acquired table from a CSV snapshot, building it only if there is no complete one or on `refresh`.
-
-    The rows always come from the snapshot, so the first run gives what every later one does. Empty text comes back
-    as null; nothing else changes.
-    """
-    snapshot = OutputFolder(spark, output_dir).table("acquired_snapshot", ACQUIRED_SCHEMA, CSV)
-    return pack_lookups(snapshot.read_or_build(lambda: acquired_table(spark, data_dir), refresh))
+    """Make sure that there is a CSV snapshot of the acquired table, then serve it as any later reader gets it."""
+    snapshot_dir = OutputFolder(spark, output_dir).path
+    acquired_snapshot(spark, data_dir, snapshot_dir, refresh)
+    return pack_lookups(acquired_snapshot(spark, data_dir, snapshot_dir))
 
 
 def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
