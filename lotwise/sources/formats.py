@@ -33,6 +33,8 @@ PARQUET = FileFormat("parquet")
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left at its default, NUL, this would swallow that character in quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,8 +67,9 @@ def test_csv_keeps_numbers_and_dates_exactly(spark, tmp_path):
     assert_same_rows(CSV.read(spark, f"{tmp_path}/out", df.schema), rows, tolerance=0)
 
 
-def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
-    Path(tmp_path, "in.csv").write_text("id,area,note\n1,2.5,a\n2,,b\n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_types_are_inferred_without_a_schema(spark, tmp_path, line_end):
+    Path(tmp_path, "in.csv").write_text("id,area,note\n1,2.5,a\n2,,b\n", newline=line_end)
     assert CSV.read(spark, str(tmp_path)).dtypes == [("id", "int"), ("area", "double"), ("note", "string")]
 
 
@@ -75,3 +77,10 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
     Path(tmp_path, "in.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
         CSV.read(spark, str(tmp_path), literal_table(spark, [], "a int, b int").schema).collect()
+
+
+def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
+    texts = ["".join(letters) for length in range(1, 5) for letters in product('a",\\\r\n \0#', repeat=length)]
+    df = literal_table(spark, [(text, 1, text) for text in texts], "a string, n int, b string")
+    CSV.write(df, f"{tmp_path}/out")
+    assert_same_rows(CSV.read(spark, f"{tmp_path}/out", df.schema), df)
