@@ -11,7 +11,7 @@ from lotwise.session import shuffle_partitions
 
 SALT = "_salt"
 
-# A key is hot from this many rows on. Only the largest are salted: any other holds under a thousandth of the rows
+# A hot key has at least this many rows. Only the largest are salted: any other holds under a thousandth of the rows
 # and is shuffled as usual, so the limit never changes a result.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
@@ -30,9 +30,12 @@ class HotKeys:
     def __init__(self, counts: DataFrame, key: Sequence[str], rows_column: str):
         types = dict(counts.dtypes)
         self._hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in key))
-        hottest = counts.where(F.col(rows_column) >= HOT_KEY_ROWS).orderBy(F.desc(rows_column)).limit(MAX_HOT_KEYS)
-        self._rows = hottest.withColumn("_hash", F.expr(self._hash)).drop(rows_column).toArrow()
         self._spark = counts.sparkSession
+        self._salt_count = max(shuffle_partitions(self._spark), _MIN_SALTS)
+        # More salts mean more copies of a lookup row, so a key needs that many more rows to be worth them.
+        threshold = HOT_KEY_ROWS * self._salt_count // _MIN_SALTS
+        hottest = counts.where(F.col(rows_column) >= threshold).orderBy(F.desc(rows_column)).limit(MAX_HOT_KEYS)
+        self._rows = hottest.withColumn("_hash", F.expr(self._hash)).drop(rows_column).toArrow()
 
     @classmethod
     def of(cls, df: DataFrame, key: Sequence[str], extra: Sequence[Column] = ()) -> "HotKeys":
@@ -60,4 +63,4 @@ class HotKeys:
     def _salts(self) -> Column:
         hashes = ", ".join(f"{value}L" for value in self._rows["_hash"].to_pylist())
         is_hot = F.expr(f"{self._hash} IN ({hashes})")
-        return F.when(is_hot, max(shuffle_partitions(self._spark), _MIN_SALTS)).otherwise(1)
+        return F.when(is_hot, self._salt_count).otherwise(1)
