@@ -1,5 +1,7 @@
 """Paths on any file system that the cluster's Hadoop configuration knows."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,14 +31,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def create_transient_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that lasts until this Spark application ends. An existing path is refused."""
+def create_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that lasts until this Spark application ends, or until the returned function is called.
+
+    An existing path is refused, so nothing but a folder made here is ever removed.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.sources.files import child_path, create_transient_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,20 +30,43 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It goes away with the Spark application."""
-    path = child_path(shared_folder(spark), f"lotwise-{uuid.uuid4().hex}")
+    path = _new_path(spark)
     create_transient_folder(spark, path)
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute `df` once into a scratch table and continue from there.
 
     Like a checkpoint this cuts the lineage. As Parquet it also lets later passes read only the columns they need,
-    and gives joins the true size of the result.
+    and gives joins the true size of the result. A `bulky` table is compressed harder, and the shuffle files behind
+    it are dropped as soon as it is written. The table lasts until it is released or the application ends.
     """
-    path = child_path(scratch_folder(df.sparkSession), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = _new_path(spark)
+    remove, path = create_transient_folder(spark, folder), child_path(folder, "rows")
+    with _dropping_shuffle_files(spark) if bulky else nullcontext():
+        df.write.parquet(path, compression="zstd" if bulky else None)
+    table = spark.read.schema(df.schema).parquet(path)
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. A frame that `materialize` did not return is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+@contextmanager
+def materialized(df: DataFrame, bulky: bool = False) -> Iterator[DataFrame]:
+    """A scratch table for the actions inside the block."""
+    table = materialize(df, bulky)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 @contextmanager
@@ -50,3 +77,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _new_path(spark: SparkSession) -> str:
+    return child_path(shared_folder(spark), f"lotwise-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
