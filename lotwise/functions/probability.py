@@ -1,29 +1,42 @@
-"""Tail probabilities for significance tests.
+"""Tail probabilities and quantiles for significance tests and confidence bounds.
 
-Spark SQL has no t or F distribution, but it ships Apache Commons Math, whose incomplete beta function gives both.
-The call goes through reflection, so these are meant for aggregated rows.
+Spark SQL has no t, F, beta or binomial distribution, but it ships Apache Commons Math, whose incomplete beta function
+gives them all. The call goes through reflection, so these are meant for aggregated rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.functions.numeric import clamp
-
 # A 95% interval reaches this many standard errors to either side.
 Z_95 = 1.96
 
-# Beyond this many degrees of freedom the tail moves by less than 1e-8, while the beta argument starts to lose digits.
-_LIMITING_DEGREES = 1e8
+
+def beta_cdf(x: Column, a: Column, b: Column) -> Column:
+    """The chance that a beta variable with shapes `a` and `b` is at most `x`. Null if any argument is null."""
+    arguments = [argument.cast("double") for argument in (x, a, b)]
+    chance = F.try_reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), *arguments)
+    return F.when(F.isnotnull(x + a + b), chance.cast("double"))
+
+
+def beta_quantile(level: float, a: Column, b: Column, bits: int = 20) -> Column:
+    """The value that a beta variable stays below with chance `level`, to `bits` binary places."""
+    return _bisect(lambda x: beta_cdf(x, a, b) < level, bits)
+
+
+def binomial_cdf(k: Column, n: Column, chance: float) -> Column:
+    """The exact chance of at most `k` events in `n` trials."""
+    return F.when(k >= n, 1.0).otherwise(beta_cdf(F.lit(1 - chance), n - k, k + 1))
 
 
 def f_upper_tail(f: Column, between_degrees: Column, within_degrees: Column) -> Column:
     """The chance of an F statistic at least as large as `f`. Null if any argument is null."""
-    between = between_degrees.cast("double")
-    within = clamp(within_degrees.cast("double"), 0.0, _LIMITING_DEGREES)
-    x = F.try_divide(within, within + between * f)
-    beta = F.lit("org.apache.commons.math3.special.Beta")
-    tail = F.try_reflect(beta, F.lit("regularizedBeta"), x, within / 2, between / 2)
-    return F.when(x.isNotNull(), tail.cast("double"))
+    between, within = between_degrees.cast("double"), within_degrees.cast("double")
+    total = within + between * f
+    # With many degrees and a small statistic, within / total rounds to one, while its complement keeps every digit.
+    complement = 1 - beta_cdf(F.try_divide(between * f, total), between / 2, within / 2)
+    return F.when(f < 1, complement).otherwise(beta_cdf(F.try_divide(within, total), within / 2, between / 2))
 
 
 def t_two_sided(t: Column, degrees: Column) -> Column:
@@ -31,7 +44,19 @@ def t_two_sided(t: Column, degrees: Column) -> Column:
     return f_upper_tail(t * t, F.lit(1), degrees)
 
 
+def t_critical(degrees: Column, confidence: float = 0.95) -> Column:
+    """How many standard errors a Student's t interval reaches to either side. Null below one degree."""
+    share = _bisect(lambda x: t_two_sided(x / (1 - x), degrees) > 1 - confidence, bits=48)
+    return F.when(degrees >= 1, 1 / (1 - share) - 1)
+
+
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided significance of a correlation over `n` pairs: 0 if it is perfect, null below three pairs."""
     f = F.try_divide(r * r * (n - 2), 1 - r * r)
     return F.when(n >= 3, F.when(F.abs(r) >= 1, 0.0).otherwise(f_upper_tail(f, F.lit(1), n - 2)))
+
+
+def _bisect(is_too_small: Callable[[Column], Column], bits: int) -> Column:
+    """The point between zero and one at which `is_too_small` turns false."""
+    steps = F.transform(F.sequence(F.lit(2), F.lit(bits)), lambda place: F.pow(F.lit(0.5), place))
+    return F.aggregate(steps, F.lit(0.5), lambda x, step: x + step * (2 * is_too_small(x).cast("int") - 1))
