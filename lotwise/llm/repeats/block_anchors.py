@@ -77,8 +77,7 @@ class BlockAnchors:
         return Texts(data, np.searchsorted(ends, offsets + np.arange(len(offsets))), word_offsets)
 
     def anchors(self, texts: Texts) -> Anchors:
-        """A probe at every word, indexed at every `block`-th. It stands for the windows that could have it as their
-        first whole block."""
+        """A probe at every word, indexed at every `block`-th, for the windows that could have it as first block."""
         lengths = np.diff(texts.offsets)
         probes = np.where(lengths >= self.window, lengths - self.block + 1, 0)
         place = arrays.ranges(0, probes)

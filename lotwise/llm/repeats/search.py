@@ -9,7 +9,7 @@ Documents are dealt into blocks of a few megabytes, and anchors are dealt by has
 
 Hashes only decide where text is compared, so a collision costs time and never changes a result. Whatever is common
 leaves a block once. The surroundings of a very common anchor may still differ from place to place, so its windows are
-sent one by one, each to the shard of its own hash. Messages between a block and a shard travel as one row of arrays.
+sent one by one, each to the shard of its own hash.
 """
 
 from collections.abc import Callable
@@ -18,35 +18,36 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm import arrays
-from lotwise.llm.arrays import flattened, offsets_of, ranges, run_starts, sorted_with_order
+from lotwise.llm.arrays import offsets_of, ranges, run_starts, sorted_with_order
 from lotwise.llm.frames import part_of, parts_for
+from lotwise.llm.repeats.bundles import BUNDLES, Dealer, bundled, unbundled
 from lotwise.llm.repeats.matcher import Anchors, Matcher, Texts
 from lotwise.llm.text import utf8
-from lotwise.operators.joins import lookup_join
+from lotwise.operators.joins import equi_join, lookup_join
 from lotwise.operators.skew import HotKeys
 from lotwise.sources.scratch import materialize, materialized
 
 BLOCK_BYTES = 4 << 20
 COMMON_ANCHOR = 10_000
 
-_ADDRESS = "receiver int, sender int"
-_REPORTS = f"{_ADDRESS}, anchor array<int>, count array<int>, shared array<boolean>, indexed array<boolean>"
-_HITS = f"{_ADDRESS}, anchor array<int>, common array<boolean>"
-_EXCERPTS = "anchor array<int>, doc_id array<long>, lead array<byte>, size array<int>, first_number int, text binary"
-_LEDGER = (
-    "doc_id array<long>, text_hash array<long>, offset array<int>, known_start array<int>, known_end array<int>, "
-    "first array<int>, windows array<byte>, number array<int>"
+_INT, _LONG, _FLAG = pa.int32(), pa.int64(), pa.bool_()
+_ANCHOR = {"to": _INT, "sender": _INT, "anchor": pa.uint32()}
+_REPORTS = pa.schema({**_ANCHOR, "count": _INT, "shared": _FLAG, "indexed": _FLAG})
+_HITS = pa.schema({**_ANCHOR, "common": _FLAG})
+_EXCERPTS = pa.schema({**_ANCHOR, "number": _INT, "doc_id": _LONG, "lead": pa.int8(), "text": pa.binary()})
+_VERDICTS = pa.schema({"to": _INT, "number": _INT, "repeated": _LONG})
+_LEDGER = pa.schema(
+    {"row": _INT, "doc_id": _LONG, "text_hash": _LONG, "first": _INT, "windows": pa.int8(), "number": _INT}
 )
-_REQUESTS = f"{_ADDRESS}, {_EXCERPTS}, ledger struct<{_LEDGER}>"
-_VERDICTS = f"{_ADDRESS}, number array<int>, repeated array<long>"
 _SPAN_LIST = "array<struct<start: long, end: long>>"
 _SPANS = f"doc_id long, text_hash long, spans {_SPAN_LIST}"
-_ALL_WINDOWS = -1
+
+# The verdict on an excerpt that is repeated as a whole, and the number of one that a block can judge by itself.
+_ALL_WINDOWS = _NOT_SENT = -1
 
 
 def with_repeated_spans(rows: DataFrame, matcher: Matcher, block_bytes: int, common_anchor: int) -> DataFrame:
@@ -57,25 +58,25 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher, block_bytes: int, com
     """
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     texts = rows.where(F.isnotnull("doc_id")).select("doc_id", "text_hash", utf8("text").alias("text"))
-    if HotKeys.of(texts, ["doc_id"]):
-        texts = texts.distinct()
+    has_hot_ids = len(HotKeys.of(texts, ["doc_id"])) > 0
+    texts = texts.distinct() if has_hot_ids else texts
     parts = parts_for(texts.agg(F.sum(F.length("text"))).first()[0], block_bytes)
-    steps = _Steps(matcher, parts, common_anchor)
-    blocks = texts.withColumn("block", part_of(parts, "doc_id", "text_hash")).groupBy("block")
-
-    reports = blocks.applyInArrow(lambda block: steps.report_anchors(block), _REPORTS)
-    hits = reports.groupBy("receiver").applyInArrow(lambda shard: steps.find_hits(shard), _HITS)
-    answered = blocks.cogroup(hits.groupBy("receiver"))
-    requests = answered.applyInArrow(lambda block, answers: steps.cut_excerpts(block, answers), _REQUESTS)
-    with materialized(requests, bulky=True) as sent:
-        excerpts = sent.where(F.isnotnull("receiver")).drop("ledger")
-        verdicts = excerpts.groupBy("receiver").applyInArrow(lambda shard: steps.compare_excerpts(shard), _VERDICTS)
-        ledgers = sent.where(F.isnull("receiver")).select(F.col("sender").alias("block"), "ledger.*").groupBy("block")
-        answered = ledgers.cogroup(verdicts.groupBy("receiver"))
+    dealer = Dealer.among(parts)
+    steps = _Steps(matcher, dealer, parts, common_anchor)
+    blocks = texts.withColumn("part", part_of(parts, "doc_id", "text_hash")).groupBy("part")
+
+    reports = blocks.applyInArrow(lambda block: steps.report_anchors(block), BUNDLES)
+    hits = dealer.deliver(reports, _REPORTS).applyInArrow(lambda shard: steps.find_hits(shard), BUNDLES)
+    answered = blocks.cogroup(dealer.deliver(hits, _HITS))
+    cut = answered.applyInArrow(lambda block, answers: steps.cut_excerpts(block, answers), f"{BUNDLES}, stays boolean")
+    with materialized(cut, bulky=True) as cut:
+        excerpts = dealer.deliver(cut.where("NOT stays"), _EXCERPTS)
+        verdicts = excerpts.applyInArrow(lambda shard: steps.compare_excerpts(shard), BUNDLES)
+        answered = cut.where("stays").groupBy("part").cogroup(dealer.deliver(verdicts, _VERDICTS))
         spans = answered.applyInArrow(lambda ledger, answers: steps.join_spans(ledger, answers), _SPANS)
         spans = materialize(spans, bulky=True)
 
-    joined = lookup_join(rows, spans, ["doc_id", "text_hash"], "left")
+    joined = (lookup_join if has_hot_ids else equi_join)(rows, spans, ["doc_id", "text_hash"], "left")
     joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_LIST)))
     total = F.aggregate("spans", F.lit(0).cast("long"), lambda units, span: units + span["end"] - span["start"])
     return joined.withColumn("n_removed", total)
@@ -93,6 +94,7 @@ class _Steps:
     """The work of one block or one shard in each step. An anchor's key is its shard above 32 bits of its hash."""
 
     matcher: Matcher
+    dealer: Dealer
     shards: int
     common_anchor: int
 
@@ -104,76 +106,61 @@ class _Steps:
         starts = run_starts(keys)
         counts = np.diff(starts, append=len(keys))
         holder = texts.text_at(anchors.first)
-        return _messages(
-            keys[starts] >> 32,
-            block["block"][0],
-            anchor=keys[starts].astype(np.int32),
-            count=counts.astype(np.int32),
+        return self._send(
+            block,
+            _REPORTS,
+            to=keys[starts] >> 32,
+            anchor=keys[starts].astype(np.uint32),
+            count=counts,
             shared=holder[order[starts]] != holder[order[starts + counts - 1]],
             indexed=np.logical_or.reduceat(anchors.indexed[order], starts),
         )
 
-    def find_hits(self, reports: pa.Table) -> pa.Table:
+    def find_hits(self, shard: pa.Table) -> pa.Table:
         """Tell each block which of its anchors are indexed somewhere and occur in more than one document."""
-        anchors = flattened(reports["anchor"])
+        _, senders, anchors, counts, shared, indexed = _columns(unbundled(shard, _REPORTS))
         codes = arrays.codes_of(anchors)
-
-        def total(name: str) -> np.ndarray:
-            return np.bincount(codes, flattened(reports[name]))
-
-        is_hit = ((np.bincount(codes) + total("shared") > 1) & (total("indexed") > 0))[codes]
-        common = (total("count") > self.common_anchor)[codes[is_hit]]
-        senders = _per_element(reports, "sender")[is_hit]
-        return _messages(senders, reports["receiver"][0], anchor=anchors[is_hit], common=common)
-
-    def cut_excerpts(self, block: pa.Table, hits: pa.Table) -> pa.Table:
-        """Send the distinct excerpts around the hits to their shards, and keep a ledger of where they came from."""
+        is_hit = ((np.bincount(codes, 1 + shared) > 1) & (np.bincount(codes, indexed) > 0))[codes]
+        common = (np.bincount(codes, counts) > self.common_anchor)[codes[is_hit]]
+        return self._send(shard, _HITS, to=senders[is_hit], anchor=anchors[is_hit], common=common)
+
+    def cut_excerpts(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Send the distinct excerpts around the hits to their shards. A ledger of where they came from `stays`."""
+        if not len(answers):
+            return pa.table({})
         block = _distinct_rows(block)
         texts, doc_ids = self.matcher.texts(block["text"]), block["doc_id"].to_numpy()
-        anchors, is_common = self._hit_anchors(texts, hits)
+        anchors, is_common = self._hit_anchors(texts, unbundled(answers, _HITS))
         common, common_copies, _, _ = self._set_copies_aside(texts, doc_ids, anchors.where(is_common))
-        anchors = Anchors(*map(np.concatenate, zip(anchors.where(~is_common), self._single_windows(texts, common))))
+        anchors = _joined(anchors.where(~is_common), self._single_windows(texts, common))
         anchors, copies, excerpts, codes = self._set_copies_aside(texts, doc_ids, anchors)
 
-        _, distinct, codes = np.unique(codes, return_index=True, return_inverse=True)
-        keys, order = sorted_with_order(self._keys(anchors.hash[distinct]))
-        sent = anchors.where(distinct[order])
-        data, offsets = arrays.flat_bytes(excerpts.take(distinct[order]))
-        requests = _messages(
-            keys >> 32,
-            block["block"][0],
-            anchor=keys.astype(np.int32),
+        _, distinct, numbers = np.unique(codes, return_index=True, return_inverse=True)
+        sent, keys = anchors.where(distinct), self._keys(anchors.hash[distinct])
+        requests = self._send(
+            block,
+            _EXCERPTS,
+            to=keys >> 32,
+            anchor=keys.astype(np.uint32),
+            number=np.arange(len(distinct)),
             doc_id=doc_ids[texts.text_at(sent.first)],
-            lead=sent.lead.astype(np.int8),
-            size=np.diff(offsets).astype(np.int32),
-        )
-        starts, compressor = run_starts(keys >> 32), zstandard.ZstdCompressor(level=1)
-        bodies = arrays.binary_array(data, np.append(offsets[starts], len(data))).to_pylist()
-        requests = requests.append_column("first_number", pa.array(starts, pa.int32()))
-        requests = requests.append_column("text", pa.array(map(compressor.compress, bodies), pa.binary()))
-
-        known = Anchors(*map(np.concatenate, zip(common_copies, copies)))
-        known_start, known_end = arrays.merged_spans(known.first, known.first + known.windows)
-        ledger = _single_struct(
-            doc_id=doc_ids,
-            text_hash=block["text_hash"].to_numpy(),
-            offset=texts.offsets.astype(np.int32),
-            known_start=known_start.astype(np.int32),
-            known_end=known_end.astype(np.int32),
-            first=anchors.first.astype(np.int32),
-            windows=anchors.windows.astype(np.int8),
-            number=np.argsort(order)[codes].astype(np.int32),
+            lead=sent.lead,
+            text=excerpts.take(distinct),
         )
-        kept = pa.table({"sender": block["block"][:1], "ledger": ledger})
-        return pa.concat_tables([requests, kept], promote_options="default")
-
-    def compare_excerpts(self, requests: pa.Table) -> pa.Table:
+        places = _joined(anchors, copies, common_copies)
+        numbers = np.append(numbers, np.full(len(places.first) - len(numbers), _NOT_SENT))
+        rows = texts.text_at(places.first)
+        identity = [rows, doc_ids[rows], block["text_hash"].take(rows)]
+        ledger = pa.table([*identity, places.first - texts.offsets[rows], places.windows, numbers], schema=_LEDGER)
+        bundles = pa.concat_tables([bundled([block["part"][0].as_py()], [ledger]), requests])
+        return bundles.append_column("stays", pa.array(np.arange(len(bundles)) == 0))
+
+    def compare_excerpts(self, shard: pa.Table) -> pa.Table:
         """Tell each block, as a bit per window, which windows of its excerpts a smaller id holds too."""
-        anchors, doc_ids, leads = (flattened(requests[name]) for name in ("anchor", "doc_id", "lead"))
-        data = b"".join(map(zstandard.ZstdDecompressor().decompress, requests["text"].to_pylist()))
-        excerpts = arrays.binary_array(np.frombuffer(data, np.uint8), offsets_of(flattened(requests["size"])))
-        codes = _excerpt_codes(excerpts, leads)
-        codes = arrays.codes_of(codes << 32 | anchors.view(np.uint32))
+        requests = unbundled(shard, _EXCERPTS)
+        _, senders, anchors, numbers, doc_ids, leads = _columns(requests.drop_columns("text"))
+        excerpts = requests["text"].combine_chunks()
+        codes = arrays.codes_of(_excerpt_codes(excerpts, leads) << 32 | anchors)
         earliest = arrays.group_minima(codes, doc_ids)
 
         # Equal excerpts are compared once, and one that has its anchor to itself has nothing to be compared with.
@@ -189,33 +176,33 @@ class _Steps:
             masks[codes[rivals[rows]]] = self._masks(excerpts[rows], leads[rivals[rows]], earliest[rivals[rows]])
 
         repeated = np.where(earliest < doc_ids, _ALL_WINDOWS, masks[codes])
-        numbers = ranges(requests["first_number"].to_numpy(), pc.list_value_length(requests["anchor"]).to_numpy())
         told = repeated != 0
-        senders, shard = _per_element(requests, "sender")[told], requests["receiver"][0]
-        return _messages(senders, shard, number=numbers[told].astype(np.int32), repeated=repeated[told])
+        return self._send(shard, _VERDICTS, to=senders[told], number=numbers[told], repeated=repeated[told])
 
-    def join_spans(self, ledger: pa.Table, verdicts: pa.Table) -> pa.Table:
+    def join_spans(self, ledger: pa.Table, answers: pa.Table) -> pa.Table:
         """One row for each document of the block that has repeated windows, with the spans that they cover."""
-        entry = {name: flattened(ledger[name]).astype(np.int64) for name in ledger.column_names if name != "block"}
-        masks = np.zeros(len(entry["number"]), np.int64)
-        masks[flattened(verdicts["number"])] = flattened(verdicts["repeated"])
-        masks, windows, offsets = masks[entry["number"]], entry["windows"], entry["offset"]
-        whole, partial = masks == _ALL_WINDOWS, masks > 0
+        rows, doc_ids, text_hashes, first, windows, numbers = _columns(unbundled(ledger, _LEDGER))
+        _, answered, repeated = _columns(unbundled(answers, _VERDICTS))
+        masks = np.zeros(len(numbers), np.int64)
+        masks[answered] = repeated
+        masks = np.where(numbers == _NOT_SENT, _ALL_WINDOWS, masks[numbers])
+
+        # With the row in the upper half of each position, the spans of all documents are merged at once.
+        first, whole, partial = rows.astype(np.int64) << 32 | first, masks == _ALL_WINDOWS, masks > 0
         bits = np.repeat(masks[partial], windows[partial]) >> ranges(0, windows[partial]) & 1
-        singles = ranges(entry["first"][partial], windows[partial])[bits == 1]
-        firsts = np.concatenate([entry["known_start"], entry["first"][whole], singles])
-        ends = np.concatenate([entry["known_end"], (entry["first"] + windows)[whole], singles + 1])
-
-        # Shifting each document one unit further than the last keeps the spans of neighbours from touching.
-        firsts, ends = arrays.merged_spans(firsts, ends)
-        shift = np.searchsorted(offsets, firsts, side="right") - 1
-        starts, ends = arrays.merged_spans(firsts + shift, ends + shift + self.matcher.window - 1)
-        offsets = offsets + np.arange(len(offsets))
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        heads = run_starts(rows)
-        spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
-        identity = {name: entry[name][rows[heads]] for name in ("doc_id", "text_hash")}
-        return pa.table({**identity, "spans": _lists(np.append(heads, len(rows)), spans)})
+        singles = ranges(first[partial], windows[partial])[bits == 1]
+        lasts = np.append(first[whole] + windows[whole] - 1, singles)
+        starts, ends = arrays.merged_spans(np.append(first[whole], singles), lasts + self.matcher.window)
+        heads = run_starts(starts >> 32)
+        spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+        spans = pa.ListArray.from_arrays(np.append(heads, len(starts)).astype(np.int32), spans)
+        entries = pc.index_in(starts[heads] >> 32, pa.array(rows, pa.int64())).to_numpy()
+        return pa.table({"doc_id": doc_ids[entries], "text_hash": text_hashes[entries], "spans": spans})
+
+    def _send(self, group: pa.Table, schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.Table:
+        here = group["part"][0].as_py()
+        columns["sender"] = np.full(len(columns["to"]), here, np.int32)
+        return self.dealer.pack(pa.table(columns, schema=schema), here)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         high = np.uint64(32)
@@ -225,15 +212,18 @@ class _Steps:
     def _hit_anchors(self, texts: Texts, hits: pa.Table) -> tuple[Anchors, np.ndarray]:
         """The anchors that the shards named, and which of them are common."""
         anchors = self.matcher.anchors(texts)
-        keys = _per_element(hits, "sender").astype(np.int64) << 32 | flattened(hits["anchor"]).view(np.uint32)
-        places = pc.index_in(self._keys(anchors.hash), pa.array(keys)).fill_null(-1).to_numpy()
-        return anchors.where(places >= 0), flattened(hits["common"])[places[places >= 0]]
+        _, shards, named, is_common = _columns(hits)
+        keys = pa.array(shards.astype(np.int64) << 32 | named)
+        places = pc.index_in(self._keys(anchors.hash), keys).fill_null(-1).to_numpy()
+        return anchors.where(places >= 0), is_common[places[places >= 0]]
 
     def _set_copies_aside(
         self, texts: Texts, doc_ids: np.ndarray, anchors: Anchors
     ) -> tuple[Anchors, Anchors, pa.Array, np.ndarray]:
-        """The anchors still in doubt, those whose excerpt the block holds under a smaller id, and the former's excerpts
-        and excerpt codes."""
+        """Part the anchors still in doubt from those whose excerpt the block also holds under a smaller id.
+
+        The excerpts of the former, and their codes, come third and fourth.
+        """
         ends = anchors.first + anchors.windows + (self.matcher.window - 1)
         excerpts = arrays.slices(texts.data, texts.byte_at(anchors.first), texts.byte_at(ends))
         codes, owners = _excerpt_codes(excerpts, anchors.lead), doc_ids[texts.text_at(anchors.first)]
@@ -265,23 +255,9 @@ def _excerpt_codes(excerpts: pa.Array, leads: np.ndarray) -> np.ndarray:
     return arrays.codes_of(arrays.codes_of(excerpts) << 8 | leads)
 
 
-def _messages(receivers: np.ndarray, sender: pa.Scalar, **columns: np.ndarray) -> pa.Table:
-    """One row for each run of equal receivers, with that run of each column as an array."""
-    starts = run_starts(receivers)
-    address = {"receiver": receivers[starts].astype(np.int32), "sender": pa.repeat(sender, len(starts))}
-    offsets = np.append(starts, len(receivers))
-    return pa.table({**address, **{name: _lists(offsets, values) for name, values in columns.items()}})
-
-
-def _per_element(messages: pa.Table, name: str) -> np.ndarray:
-    """A message's value in a plain column, once for each anchor in that message."""
-    return np.repeat(messages[name].to_numpy(), pc.list_value_length(messages["anchor"]).to_numpy())
-
-
-def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def _joined(*anchors: Anchors) -> Anchors:
+    return Anchors(*map(np.concatenate, zip(*anchors)))
 
 
-def _single_struct(**fields: np.ndarray) -> pa.Array:
-    lists = [_lists(np.array([0, len(values)]), values) for values in fields.values()]
-    return pa.StructArray.from_arrays(lists, list(fields))
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in table.columns]

@@ -8,6 +8,7 @@ import pytest
 from lotwise.llm.neighbours import build_index, nearest_neighbours, recall, tune_relaxation
 from lotwise.llm.vantage_tree import Search, VantageTree, arrange
 from lotwise.sources.tables import literal_table
+from tests.llm.brute_force import exact_neighbours
 from tests.llm.samples import with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -16,13 +17,6 @@ def embeddings(spark, rows):
     return literal_table(spark, rows, "vec_id long, embedding array<double>")
 
 
-def exact_neighbours(points, queries, k=10):
-    for query in queries:
-        distances = np.linalg.norm(points - points[query], axis=1)
-        nearest = [int(other) for other in np.argsort(distances, kind="stable") if other != query][:k]
-        yield from ((query, rank, other, float(distances[other])) for rank, other in enumerate(nearest, 1))
-
-
 def search(points, queries, relaxation):
     order, inner, outer = arrange(points)
     return Search(VantageTree(order, points[order], inner, outer), queries, points[queries], 10, relaxation)

@@ -2,8 +2,6 @@
 
 import math
 import random
-import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,22 +9,12 @@ from pyspark.sql import functions as F
 from lotwise.llm.quality import LEVELS, SIGNALS, calibrate, judge_quality, with_signals
 from lotwise.sources.tables import literal_table
 from tests.llm import samples
+from tests.llm.brute_force import signals_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, quality int"
 
 
-def signals_of(text):
-    text = text or ""
-    words = re.findall(r"[^\x20\x09-\x0D]+", text)
-    lines = [line for line in text.split("\n") if line.encode().split()]
-    phrases = list(zip(words, words[1:], words[2:]))
-    uses = Counter(phrases)
-    repeated = {start + step for start, phrase in enumerate(phrases) if uses[phrase] > 1 for step in range(3)}
-    symbols = sum(character in "#*$%&|<>" for character in text)
-    return len(words), len("".join(words)), symbols, len(lines), len(lines) - len(set(lines)), len(repeated)
-
-
 def binomial_cdf(k, n, chance):
     return sum(math.comb(n, events) * chance**events * (1 - chance) ** (n - events) for events in range(k + 1))
 

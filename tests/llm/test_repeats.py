@@ -1,7 +1,6 @@
 """Both ways of removing repeats, against a dictionary of every window."""
 
 import random
-from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -9,44 +8,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lotwise.llm.repeats import remove_repeated_bytes, remove_repeated_words
+from lotwise.llm.repeats import bundles, remove_repeated_bytes, remove_repeated_words
 from lotwise.llm.repeats.burrows_wheeler import burrows_wheeler, common_prefixes
+from tests.llm.brute_force import bytes_of, removed_units, runs, words_of
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support.faults import losing_shuffle_output
 
 SPLITS = {"one block": {}, "many blocks": {"block_bytes": 9_000}, "common": {"block_bytes": 9_000, "common_anchor": 3}}
 
 
-def removed_units(rows, units_of, window):
-    """For each row, whether each of its units is removed."""
-    earliest = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        units = units_of(text)
-        for start in range(len(units) - window + 1):
-            earliest.setdefault(units[start : start + window], doc_id)
-    flags = {}
-    for doc_id, text in rows:
-        units = units_of(text)
-        removed = flags[doc_id, text] = [False] * len(units)
-        for start in range(0 if doc_id is None else len(units) - window + 1):
-            if earliest[units[start : start + window]] < doc_id:
-                removed[start : start + window] = [True] * window
-    return flags
-
-
-def runs(flags, value):
-    places = [list(group) for key, group in groupby(range(len(flags)), flags.__getitem__) if key == value]
-    return [(group[0], group[-1] + 1) for group in places]
-
-
-def bytes_of(text):
-    return (text or "").encode()
-
-
-def words_of(text):
-    return tuple(bytes_of(text).split())
-
-
 @pytest.fixture(scope="module")
 def corpus():
     chance, passage, long_text = random.Random(3), prose("passage", 120), prose("long", 12_000)
@@ -90,6 +60,14 @@ def test_repeated_words_are_removed_exactly(spark, corpus, window, split):
         assert row.n_removed == sum(flags) and (row.n_removed or row.kept_text == row.text)
 
 
+def test_dealing_in_several_passes_changes_nothing(spark, corpus, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_FAN_OUT", 4)
+    assert bundles.Dealer.among(20).strides == (9, 3, 1)
+    expected = removed_units(corpus, words_of, 50)
+    found = remove_repeated_words(documents(spark, corpus), block_bytes=9_000).collect()
+    assert all(list(map(tuple, row.removed_spans)) == runs(expected[row.doc_id, row.text], True) for row in found)
+
+
 def test_kept_words_keep_their_spacing(spark):
     rows = [(1, "a b c"), (2, "first\nline  a\tb c\n\nlast line\n")]
     found = remove_repeated_words(documents(spark, rows), window=3).orderBy("doc_id").collect()

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,24 +12,10 @@ from lotwise.llm.components import connected_components
 from lotwise.llm.pigeonring import Ring
 from lotwise.llm.simhash import drop_near_duplicates, simhash, with_components
 from lotwise.sources.tables import literal_table
+from tests.llm.brute_force import fingerprint_of, smallest_reachable
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 
 
-def fingerprint_of(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, min(len(words), 1)))]
-    hashes = [xxhash.xxh64(b" ".join(shingle), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def smallest_reachable(labels, are_linked):
-    labels, pairs = list(labels), [(a, b) for a in range(len(labels)) for b in range(a) if are_linked(a, b)]
-    while apart := [(a, b) for a, b in pairs if labels[a] != labels[b]]:
-        for a, b in apart:
-            labels[a] = labels[b] = min(labels[a], labels[b])
-    return labels
-
-
 def signed(value):
     return int(np.uint64(value).view(np.int64))
 
