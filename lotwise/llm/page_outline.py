@@ -40,6 +40,9 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
+# Classes and ids that stand in for the elements `article` and `header`.
+_ARTICLE_NAME = re.compile(r"(?:id=(?:content|main)|=(?:article|entry|main|post|story)-(?:body|content|text))(?!\S)")
+_HEADER_NAME = re.compile(r"=(?:page-|site-)?header(?!\S)")
 
 
 @dataclass(slots=True)
@@ -188,9 +191,9 @@ def _describe(attributes: str) -> tuple[str, bool]:
 def _role(tag: str, names: str, is_furniture: bool, parent_role: int) -> int:
     if tag == "main" or "role=main" in names:
         return MAIN
-    is_site_header = parent_role != MAIN and (tag == "header" or "=header" in names or "site-header" in names)
+    is_site_header = parent_role != MAIN and (tag == "header" or _HEADER_NAME.search(names))
     if is_furniture or is_site_header or parent_role == FURNITURE:
         return FURNITURE
-    if tag == "article":
+    if tag == "article" or _ARTICLE_NAME.search(names):
         return MAIN
     return HEADLINE if tag == "h1" and parent_role == UNMARKED else parent_role

@@ -12,7 +12,7 @@ article on a page that marks one.
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -47,17 +47,16 @@ def extract_main_text(
     """
     work = carry(pages, host=url_host(url_column), html=utf8(html_column))
     structures = work.select(_from_outline(_structure, _STRUCTURE).alias("page")).select("page.*")
-    copy = F.row_number().over(Window.partitionBy("layout", "wording").orderBy(F.xxhash64("nodes")))
-    distinct = structures.withColumn("copy", copy).where(F.col("copy") == 1).select("layout", "nodes")
-    with materialized(distinct, bulky=True) as distinct:
-        nodes = distinct.select("layout", F.posexplode("nodes").alias("number", "node"))
-        nodes = nodes.select("layout", "number", "node.*")
+    distinct = structures.groupBy("layout", "wording").agg(F.count("*").alias("rows"), F.min("nodes").alias("nodes"))
+    with materialized(distinct.drop("wording"), bulky=True) as distinct:
+        nodes = distinct.select("layout", "rows", F.posexplode("nodes").alias("number", "node"))
+        nodes = nodes.select("layout", "rows", "number", "node.*")
         with materialized(style_tree(nodes, min_pages), bulky=True) as tree:
             noise = materialize(_noise_by_layout(nodes, tree, threshold))
 
     parsed = work.withColumn("page", _from_outline(_text, _TEXT)).drop("html").select("*", "page.*").drop("page")
     kept = F.filter("blocks", lambda block: ~F.col("is_noise")[block["node"]])
-    judged = lookup_join(parsed, noise, ["layout"], "left")
+    judged = lookup_join(parsed, noise, ["layout"], "left", rows_column="rows")
     return restore(judged, pages, text=F.array_join(kept["text"], " "))
 
 
@@ -88,7 +87,7 @@ def style_tree(nodes: DataFrame, min_pages: int = 3) -> DataFrame:
 
 def _noise_by_layout(nodes: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """For each layout, a flag per node that says whether its text goes. A layout has as many nodes as one page."""
-    sizes = [F.sum(name).alias(name) for name in ("chars", "link_chars")]
+    sizes = [F.sum(name).alias(name) for name in ("rows", "chars", "link_chars")]
     layouts = lookup_join(nodes.groupBy("layout", "number", "key", "parent", "role").agg(*sizes), tree, ["key"])
     node = F.struct("number", "parent", "role", "chars", "link_chars", "presentation", "content")
 
@@ -96,8 +95,9 @@ def _noise_by_layout(nodes: DataFrame, tree: DataFrame, threshold: float) -> Dat
     def find_noise(trees: pa.Array) -> pa.Array:
         return pa.array([_noise(tree.as_py(), threshold) for tree in trees], pa.list_(pa.bool_()))
 
-    gathered = layouts.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    return gathered.select("layout", find_noise("nodes").alias("is_noise"))
+    in_order = F.sort_array(F.collect_list(node)).alias("nodes")
+    gathered = layouts.groupBy("layout").agg(F.max("rows").alias("rows"), in_order)
+    return gathered.select("layout", "rows", find_noise("nodes").alias("is_noise"))
 
 
 def _noise(nodes: Sequence[dict], threshold: float) -> list[bool]:

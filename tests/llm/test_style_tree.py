@@ -57,8 +57,9 @@ def test_markup_decides_on_a_site_of_one_page(spark):
         "<section id=comments><article><p>First!</article></section></main><aside>More</aside><footer>&copy;</footer>"
     )
     links = f"<div><a href=1>Home</a> | <a href=2>Contact us</a></div><div>{prose(1, 30)}</div>"
-    article = "Fish & chips One two three four five"
-    assert_extracts(spark, [("http://d.test/", html, article), ("http://e.test/", links, prose(1, 30))])
+    named = "<div id=header><h1>Blog</h1></div><h1>Title</h1><div class='x entry-content'>Body</div><div>Teaser</div>"
+    rows = [("http://d.test/", html, "Fish & chips One two three four five"), ("http://e.test/", links, prose(1, 30))]
+    assert_extracts(spark, [*rows, ("http://f.test/", named, "Title Body")])
 
 
 def test_odd_pages(spark):
