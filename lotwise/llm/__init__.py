@@ -2,7 +2,8 @@
 
 Operators that add columns to a table share these rules. Every input row gives one output row, repeated rows included.
 An added column replaces an input column of the same name, and all other input columns pass through, whatever they are
-called. An empty table gives an empty table. Results do not depend on the order or the partitioning of the input.
+called. An empty table gives an empty table. Results do not depend on the order or the partitioning of the input,
+except for where packing and sharding place a flood of identical rows.
 
 Nothing else in the library imports this package.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
 from lotwise.operators.joins import lookup_join
+from lotwise.operators.skew import SALT, HotKeys
 from lotwise.sources.scratch import materialize
 
 ROWS_PER_SLICE = 50_000
@@ -38,6 +39,12 @@ def content_hash(df: DataFrame) -> Column:
     return F.xxhash64(F.to_json(F.struct(*carried_names(df))))
 
 
+def spread_ties(df: DataFrame, tie: str) -> DataFrame:
+    """Vary the hash `tie` among the rows of any flood of identical rows, so that they do not all meet in one task."""
+    hot = HotKeys.of(df, [tie])
+    return hot.spread(df).withColumn(tie, F.col(tie).bitwiseXOR(F.col(SALT))).drop(SALT) if hot else df
+
+
 def parts_for(amount: int | None, per_part: int) -> int:
     """How many parts `amount` needs so that they average at most `per_part`; at least one."""
     return max(1, -(-(amount or 0) // per_part))

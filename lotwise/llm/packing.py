@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lotwise.llm.frames import carry, content_hash, part_of, parts_for, restore
+from lotwise.llm.frames import carry, content_hash, part_of, parts_for, restore, spread_ties
 from lotwise.sources.scratch import materialize
 
 # Sequence ids hold their lane's number above this many bits.
@@ -35,7 +35,7 @@ def pack_pieces(
     rows = carry(pieces, size=F.when(length.between(1, capacity), length))
     rows = materialize(rows.withColumn("tie", content_hash(pieces)), bulky=True)
     lanes = parts_for(rows.count(), pieces_per_lane)
-    dealt = rows.withColumn("lane", part_of(lanes, "tie")).repartitionById(lanes, "lane")
+    dealt = spread_ties(rows, "tie").withColumn("lane", part_of(lanes, "tie")).repartitionById(lanes, "lane")
 
     def place(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packers = defaultdict(lambda: SumOfSquaresPacker(capacity))

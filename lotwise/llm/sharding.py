@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
 from lotwise.llm.balanced_tree import BalancedTree
-from lotwise.llm.frames import ROWS_PER_SLICE, carry, content_hash, restore, with_position
+from lotwise.llm.frames import ROWS_PER_SLICE, carry, content_hash, restore, spread_ties, with_position
 from lotwise.operators.joins import lookup_join
 from lotwise.sources.scratch import materialize, materialized
 from lotwise.sources.tables import literal_table
@@ -58,7 +58,8 @@ def assign_shards(
             histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
             plan = best_fit_decreasing(histogram, capacity) if capacity else tightest_packing(histogram, shards)
             with materialized(_hand_out(groups, plan)) as homes:
-                placed = materialize(lookup_join(work, homes, ["group"], rows_column="rows").drop("group"), bulky=True)
+                housed = lookup_join(spread_ties(work, "tie"), homes, ["group"], rows_column="rows")
+                placed = materialize(housed.drop("group"), bulky=True)
     return restore(with_position(placed, "slot", "shard", ["tie"], placed.count()), rows, "shard", "slot")
 
 

@@ -69,6 +69,12 @@ def test_lanes_waste_little_and_ignore_the_input_order(spark):
     assert sorted(packed) == sorted(pack_pieces(pieces.repartition(5), pieces_per_lane=2_000).collect())
 
 
+def test_a_flood_of_identical_pieces_uses_every_lane(spark):
+    packed = pack_pieces(spark.range(30_000, numPartitions=24).selectExpr("512L AS length"), pieces_per_lane=10_000)
+    assert packed.selectExpr("sequence_id >> 32").distinct().count() == 3
+    assert 7_500 <= packed.select("sequence_id").distinct().count() < 7_503
+
+
 def test_odd_pieces(spark):
     rows = [(None,), (0,), (-3,), (11,), (10,), (5,), (5,)]
     packed = pack_pieces(with_clashing_columns(literal_table(spark, rows, "length long")), capacity=10).collect()
