@@ -77,7 +77,8 @@ class _Encoder:
         slabs = list(batches(flat_bytes(texts)[1], _SLAB_BYTES))
         words, first_words = zip(*(_split(texts[rows]) for rows in slabs))
         word_offsets = offsets_of(np.array([len(slab) for slab in words]))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        # Arrow cannot encode a batch without any word, so one is added.
+        coded = pa.chunked_array([*words, [b"word"]], pa.large_binary()).dictionary_encode().combine_chunks()
         del words
         vocabulary = self._encode_words(coded.dictionary)
         for rows, firsts, offset in zip(slabs, first_words, word_offsets):
