@@ -76,7 +76,8 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher, block_bytes: int, com
         spans = answered.applyInArrow(lambda ledger, answers: steps.join_spans(ledger, answers), _SPANS)
         spans = materialize(spans, bulky=True)
 
-    joined = (lookup_join if has_hot_ids else equi_join)(rows, spans, ["doc_id", "text_hash"], "left")
+    # The spans grow with the corpus and take many times their stored size, so they are not left to be broadcast.
+    joined = (lookup_join if has_hot_ids else equi_join)(rows, spans.hint("merge"), ["doc_id", "text_hash"], "left")
     joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_LIST)))
     total = F.aggregate("spans", F.lit(0).cast("long"), lambda units, span: units + span["end"] - span["start"])
     return joined.withColumn("n_removed", total)
