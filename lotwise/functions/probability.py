@@ -15,9 +15,7 @@ Z_95 = 1.96
 
 def beta_cdf(x: Column, a: Column, b: Column) -> Column:
     """The chance that a beta variable with shapes `a` and `b` is at most `x`. Null if any argument is null."""
-    arguments = [argument.cast("double") for argument in (x, a, b)]
-    chance = F.try_reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), *arguments)
-    return F.when(F.isnotnull(x + a + b), chance.cast("double"))
+    return _special("Beta", "regularizedBeta", x, a, b)
 
 
 def beta_quantile(level: float, a: Column, b: Column, bits: int = 20) -> Column:
@@ -33,10 +31,13 @@ def binomial_cdf(k: Column, n: Column, chance: float) -> Column:
 def f_upper_tail(f: Column, between_degrees: Column, within_degrees: Column) -> Column:
     """The chance of an F statistic at least as large as `f`. Null if any argument is null."""
     between, within = between_degrees.cast("double"), within_degrees.cast("double")
-    total = within + between * f
-    # With many degrees and a small statistic, within / total rounds to one, while its complement keeps every digit.
-    complement = 1 - beta_cdf(F.try_divide(between * f, total), between / 2, within / 2)
-    return F.when(f < 1, complement).otherwise(beta_cdf(F.try_divide(within, total), within / 2, between / 2))
+    odds = F.try_divide(between * f, within)
+    direct = beta_cdf(F.try_divide(F.lit(1.0), 1 + odds), within / 2, between / 2)
+    # With very many degrees the direct argument rounds to one. Two equal forms keep every digit: the complement near
+    # the centre, and in the tail a gamma function, whose error is of the order of the odds squared.
+    complement = 1 - beta_cdf(F.try_divide(odds, 1 + odds), between / 2, within / 2)
+    tail = _special("Gamma", "regularizedGammaQ", between / 2, (within + between / 2 - 1) / 2 * F.log1p(odds))
+    return F.when(between * (f - 1) < 2, complement).when(odds < 1e-5, tail).otherwise(direct)
 
 
 def t_two_sided(t: Column, degrees: Column) -> Column:
@@ -56,6 +57,12 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     return F.when(n >= 3, F.when(F.abs(r) >= 1, 0.0).otherwise(f_upper_tail(f, F.lit(1), n - 2)))
 
 
+def _special(family: str, function: str, *arguments: Column) -> Column:
+    doubles = [argument.cast("double") for argument in arguments]
+    value = F.try_reflect(F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(function), *doubles)
+    return F.when(F.isnotnull(sum(doubles)), value.cast("double"))
+
+
 def _bisect(is_too_small: Callable[[Column], Column], bits: int) -> Column:
     """The point between zero and one at which `is_too_small` turns false."""
     steps = F.transform(F.sequence(F.lit(2), F.lit(bits)), lambda place: F.pow(F.lit(0.5), place))

@@ -88,6 +88,28 @@ def test_t_tail_at_its_limits(evaluate):
     assert found == [pytest.approx(math.erfc(1.5 / math.sqrt(2)), abs=1e-7), 0.0, None, None]
 
 
+@pytest.mark.parametrize("degrees", [10**6, 10**8, 10**10, 10**13])
+def test_t_tail_follows_the_true_degrees(evaluate, degrees):
+    def two_terms(t):
+        return math.erfc(t / math.sqrt(2)) + math.exp(-t * t / 2) * (t**3 + t) / (2 * degrees * math.sqrt(math.tau))
+
+    statistics = [0.01, 1.0, 1.96, 3.0, 5.0]
+    found = evaluate(probability.t_two_sided(F.col("x"), F.lit(degrees)), statistics)
+    assert found == pytest.approx([two_terms(t) for t in statistics], rel=0, abs=1e-11 if degrees < 10**8 else 1e-12)
+
+
+def test_critical_values_of_t(evaluate):
+    found = evaluate(probability.t_critical(F.col("x")), [1.0, 3.0, 30.0, 1e12, 0.0, None])
+    assert found[:4] == pytest.approx([12.706205, 3.182446, 2.042272, 1.959964]) and found[4:] == [None, None]
+
+
+def test_binomial_and_beta_distributions(evaluate):
+    found = evaluate(probability.binomial_cdf(F.col("x"), F.lit(3), 0.1), [0.0, 1.0, 3.0])
+    assert found == pytest.approx([0.729, 0.972, 1])
+    found = evaluate(probability.beta_quantile(0.25, F.col("x"), F.lit(1)), [1.0, 2.0])
+    assert found == pytest.approx([0.25, 0.5], abs=1e-6)
+
+
 def test_f_tail_and_correlation_significance(evaluate):
     assert evaluate(probability.f_upper_tail(F.col("x"), F.lit(2), F.lit(6)), [21.0]) == pytest.approx([1 / 512])
     cases = [(math.sqrt(0.6), 5), (-1.0, 3), (0.0, 9), (1.0, 2), (None, 9)]
