@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numeric import is_finite
 from lotwise.operators.joins import lookup_join
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, release
 
 # The first cells follow the logarithm of the value: they need no knowledge of the data, follow long tails, and
 # number under 400,000 per group over the whole range of doubles.
@@ -45,7 +45,8 @@ def quantiles(
 
     cells = materialize(_first_cells(values, by, moments).where(wanted))
     while not cells.where((F.col("_low") < F.col("_high")) & (F.col("_rows") > max_sorted)).isEmpty():
-        cells = materialize(_divide(cells, values, by, into_values=False).where(wanted))
+        wider, cells = cells, materialize(_divide(cells, values, by, into_values=False).where(wanted))
+        release(wider)
     singles = _divide(cells, values, by, into_values=True).where(wanted)
     return singles.groupBy(*_group_columns(cells)).agg(*[_interpolate(q).alias(name) for name, q in levels.items()])
 

@@ -3,16 +3,16 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.labels import first_match
-from lotwise.operators.joins import lookup_join
+from lotwise.operators.missing import all_filled
 from lotwise.plans.acquisition import LAST_DAY, SOURCE_TABLES, acquired_rows
-from lotwise.plans.domain import PARCEL, SALE_DATE, STUDY_YEAR
+from lotwise.plans.domain import ERROR, PARCEL, SALE_DATE, STUDY_YEAR
 from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.schemas import ACQUIRED_SCHEMA, SALES
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, releasing_scratch
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_tables
 
@@ -24,7 +24,9 @@ def refresh_acquired_table(
 ) -> DataFrame:
     """Merge the sales from `batch_start` on into the stored acquired table, and report each parcel's change.
 
-    If there is no stored table yet, it is first built from the earlier sales.
+    If there is no stored table yet, it is first built from the earlier sales. The batch holds all sales of its days, so
+    it takes the place of what is stored for them, and runs may overlap or repeat. For sales that are delivered only
+    once, see `merge_sales`.
     """
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
     is_earlier = F.col(SALE_DATE) < batch_start
@@ -32,21 +34,38 @@ def refresh_acquired_table(
     if not stored.exists():
         stored.merge(acquired_rows(tables[SALES].where(is_earlier), tables))
     before = stored.read()
-    merge_newer_sales(stored, tables[SALES].where(~is_earlier), tables)
+    _merge(stored, tables[SALES].where(~is_earlier), tables, still_counts=is_earlier)
     return change_report(before, stored.read())
 
 
-def merge_newer_sales(stored: KeyedTable, batch: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-    """Apply a batch whose sales are later than those of all earlier batches. Applying it again changes nothing.
+def merge_sales(stored: KeyedTable, sales: DataFrame, tables: Mapping[str, DataFrame], batch: int) -> None:
+    """Add a batch of sales of any dates, so that the table is the acquired table over all batches so far.
 
-    A parcel in the batch gets the rows of its latest sale there, or loses its rows if that lies past the cutoff.
-    Only these parcels are written.
+    Batches are numbered in the order they arrive, and a number that is already in the table is ignored. A sale on a
+    parcel's latest day joins the stored ones. A parcel that was sold past the cutoff stays deleted, whatever older
+    sales come later. Only the batch's parcels are written.
     """
-    stored_dates = stored.read().groupBy(PARCEL).agg(F.max(SALE_DATE).alias("stored_date"))
-    is_newer = F.isnull("stored_date") | (F.col(SALE_DATE) > F.col("stored_date"))
-    newer = materialize(lookup_join(batch, stored_dates, [PARCEL], "left").where(is_newer))
-    past_cutoff = newer.where(F.isnotnull("stored_date") & (F.col(SALE_DATE) > LAST_DAY))
-    stored.merge(acquired_rows(newer.drop("stored_date"), tables), deleted_keys=past_cutoff.select(PARCEL).distinct())
+    if not stored.has_batch(batch):
+        _merge(stored, sales, tables, still_counts=F.lit(True), batch=batch)
+
+
+@releasing_scratch()
+def _merge(
+    stored: KeyedTable,
+    sales: DataFrame,
+    tables: Mapping[str, DataFrame],
+    still_counts: Column,
+    batch: int | None = None,
+) -> None:
+    """Acquire the parcels in `sales` anew, from those sales and their stored ones that `still_counts` selects.
+
+    A deleted parcel is stored with the date that deleted it, which outranks older sales as that sale itself would.
+    """
+    sales = sales.where(all_filled([PARCEL, SALE_DATE])).select(PARCEL, ERROR, SALE_DATE)
+    known = stored.last_merged(materialize(sales.select(PARCEL).distinct())).where(still_counts)
+    history = materialize(sales.unionByName(known.select(sales.columns)))
+    past_cutoff = history.where(F.col(SALE_DATE) > LAST_DAY).groupBy(PARCEL).agg(F.max(SALE_DATE).alias(SALE_DATE))
+    stored.merge(acquired_rows(history, tables), past_cutoff, batch)
 
 
 def change_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from lotwise.operators.joins import equi_join, lookup_join
-from lotwise.sources.store import StoredTable
+from lotwise.operators.joins import lookup_join
+from lotwise.sources.store import MAX_LIVE_WRITES, StoredTable, Write
 
 _DELETED = "_deleted"
 _SEQUENCE = "_sequence"
@@ -18,17 +18,15 @@ _SEQUENCE = "_sequence"
 class KeyedTable:
     """A Parquet table in which a merge replaces all rows of the keys that it names. Keys are never null.
 
-    A merge writes only its own rows, and reading takes each key from the newest write that names it. Once
-    `max_deltas` merges have piled up, the next one writes the table out in full, which keeps reading cheap.
-    `unique_keys` promises one row per key, which spares reads the search for hot keys.
+    A merge writes only its own rows, and reading takes each key from the newest write that names it. Once over
+    `max_writes` writes have piled up, the small ones are combined, which keeps reading cheap.
     """
 
-    def __init__(self, table: StoredTable, key: Sequence[str], max_deltas: int = 8, unique_keys: bool = False):
+    def __init__(self, table: StoredTable, key: Sequence[str], max_writes: int = MAX_LIVE_WRITES):
         schema = table.schema or table.read().drop(_DELETED).schema
         self.key = list(key)
         self._columns = schema.names
-        self._max_deltas = max_deltas
-        self._join = equi_join if unique_keys else lookup_join
+        self._max_writes = max_writes
         self._table = replace(table, schema=StructType([*schema, StructField(_DELETED, BooleanType())]))
 
     def exists(self) -> bool:
@@ -36,34 +34,40 @@ class KeyedTable:
         return self._table.exists()
 
     def has_batch(self, batch: int) -> bool:
-        """Whether a stream's micro-batch has already been merged."""
+        """Whether a batch has already been merged. Batches are numbered in the order they come."""
         return self._table.has_batch(batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay(self._layers() or [self._table.read()])
+        return self._overlay(self._table.current_writes()).where(F.isnull(_DELETED)).select(self._columns)
 
-    def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None, batch: int | None = None) -> None:
-        """Give each key in `rows` exactly those rows, and remove the other `deleted_keys`, in a single step."""
+    def last_merged(self, keys: DataFrame) -> DataFrame:
+        """For some distinct `keys`, their current rows, or else the row with which they were deleted."""
+        return self._overlay(self._table.current_writes(), keys).select(self._columns)
+
+    def merge(self, rows: DataFrame, deleted: DataFrame | None = None, batch: int | None = None) -> None:
+        """Give each key in `rows` exactly those rows, and remove the other keys in `deleted`, in a single step.
+
+        `deleted` may fill more of the table's columns than the key. Their values are kept for `last_merged`.
+        """
         change = rows.select(*self._columns, F.lit(None).cast("boolean").alias(_DELETED))
-        if deleted_keys is not None:
-            removals = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        layers = self._layers()
-        if 0 < len(layers) <= self._max_deltas:
+        if deleted is not None:
+            change = change.unionByName(deleted.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+        if self.exists():
             self._table.append(change, batch)
+            self._table.compact(self._overlay, self._max_writes)
         else:
-            self._table.replace(self._overlay([*layers, change]), batch=batch)
+            self._table.replace(change, batch=batch)
 
-    def _layers(self) -> list[DataFrame]:
-        return [self._table.read([write]) for write in self._table.current_writes()]
+    def _overlay(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
+        def narrowed(layer: DataFrame) -> DataFrame:
+            return layer if keys is None else lookup_join(layer, keys, self.key, "left_semi")
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        rows, *deltas = layers
-        if deltas:
-            numbered = [delta.withColumn(_SEQUENCE, F.lit(number)) for number, delta in enumerate(deltas)]
-            changes = reduce(DataFrame.unionByName, numbered)
+        rows = narrowed(self._table.read(writes[:1]))
+        if len(writes) > 1:
+            numbered = [self._table.read([write]).withColumn(_SEQUENCE, F.lit(write.number)) for write in writes[1:]]
+            changes = narrowed(reduce(DataFrame.unionByName, numbered))
             newest = changes.groupBy(*self.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
-            changed = self._join(changes, newest, [*self.key, _SEQUENCE], "left_semi").drop(_SEQUENCE)
-            rows = self._join(rows, newest, self.key, "left_anti").unionByName(changed)
-        return rows.where(F.isnull(_DELETED)).select(self._columns)
+            changed = lookup_join(changes, newest, [*self.key, _SEQUENCE], "left_semi").drop(_SEQUENCE)
+            rows = lookup_join(rows, newest, self.key, "left_anti").unionByName(changed)
+        return rows.select(*self._columns, _DELETED)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +51,30 @@ def materialize(df: DataFrame, bulky: bool = False) -> DataFrame:
         df.write.parquet(path, compression="zstd" if bulky else None)
     table = spark.read.schema(df.schema).parquet(path)
     _removers[table] = remove
-    return table
+    return _in_scope(table)
+
+
+def materialize_from(build: Callable[[], DataFrame], bulky: bool = False) -> DataFrame:
+    """`materialize(build())`, after which the scratch tables that `build` made on the way are released."""
+    with releasing_scratch() as made:
+        materialize(build(), bulky)
+        table = made.pop()
+    return _in_scope(table)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[list[DataFrame]]:
+    """Release the scratch tables that this thread makes inside the block, or inside the decorated function.
+
+    Whatever leaves the block must no longer read them, as with a job that returns its saved output.
+    """
+    made = []
+    token = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(token)
+        release(*made)
 
 
 def release(*tables: DataFrame) -> None:
@@ -69,14 +94,10 @@ def materialized(df: DataFrame, bulky: bool = False) -> Iterator[DataFrame]:
         release(table)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the actions inside the block. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def _in_scope(table: DataFrame) -> DataFrame:
+    if (made := _scope.get()) is not None:
+        made.append(table)
+    return table
 
 
 def _new_path(spark: SparkSession) -> str:

@@ -6,8 +6,9 @@ A stored table is a folder of numbered writes, each an ordinary Spark output fol
     clean_properties/000002-full/
 
 Readers only see the writes that ended with a success marker, from the newest full one on. So a rerun replaces the
-table in one step, and a stopped run leaves the earlier content readable. Nothing is overwritten or deleted here;
-`StoredTable.obsolete_paths` lists what a retention policy may clear.
+table in one step, and a stopped run leaves the earlier content readable. A write named `since<number>` likewise
+replaces the writes from that number on. Nothing is overwritten or deleted here; `StoredTable.obsolete_paths` lists
+what a retention policy may clear.
 """
 
 import re
@@ -17,23 +18,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotwise.sources.files import child_path, exists, list_names
+from lotwise.sources.files import child_path, exists, folder_bytes, list_names
 from lotwise.sources.formats import PARQUET, SUCCESS_MARKER, FileFormat
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.tables import literal_table
 
-_WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|delta)(?:-batch(?P<batch>\d+))?")
+MAX_LIVE_WRITES = 8
+
+_WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|delta|since(?P<since>\d+))(?:-batch(?P<batch>\d+))?")
 
 
 @dataclass(frozen=True)
 class Write:
-    """One output folder of a table. A full write supersedes all before it, and a delta builds on them."""
+    """One output folder of a table. It supersedes the earlier writes from `since` on, and builds on the rest."""
 
     path: str
     number: int
-    is_full: bool
+    since: int
     batch: int | None
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it supersedes all earlier writes."""
+        return self.since == 0
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -50,16 +58,15 @@ class StoredTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether a stream's micro-batch is already in the table. Batches are numbered in the order they come."""
-        newest = next((write.batch for write in self._finished_writes() if write.batch is not None), -1)
-        return batch <= newest
+        newest = self._newest_batch()
+        return newest is not None and batch <= newest
 
     def current_writes(self) -> list[Write]:
         """The finished writes that make up the table now, oldest first."""
         writes = []
-        for write in self._finished_writes():
-            writes.append(write)
-            if write.is_full:
-                break
+        for write in self._writes():
+            if (not writes or write.number < writes[-1].since) and self._is_finished(write):
+                writes.append(write)
         return writes[::-1]
 
     def obsolete_paths(self) -> list[str]:
@@ -88,6 +95,20 @@ class StoredTable:
         if batch is None or not self.has_batch(batch):
             self.file_format.write(df, self._next_path("delta", batch))
 
+    def compact(self, combine: Callable[[Sequence[Write]], DataFrame], max_writes: int = MAX_LIVE_WRITES) -> None:
+        """If over `max_writes` writes are live, replace the newest ones with the rows that `combine` makes of them.
+
+        An older write joins in only if it is at most twice as large as the newer ones together. So a large table is
+        not rewritten for small additions, and a row is rewritten about once each time the table doubles.
+        """
+        writes = self.current_writes()
+        if len(writes) > max_writes:
+            sizes, start = [folder_bytes(self.spark, write.path) for write in writes], len(writes) - 2
+            while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            kind = f"since{writes[start].since:06d}" if start else "full"
+            self.file_format.write(combine(writes[start:]), self._next_path(kind, self._newest_batch()))
+
     def read_or_build(self, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
         """Serve the stored rows, calling `build` only if there are none yet or `refresh` is set."""
         if refresh or not self.exists():
@@ -101,7 +122,7 @@ class StoredTable:
             Write(
                 path=child_path(self.path, match.string),
                 number=int(match["number"]),
-                is_full=match["kind"] == "full",
+                since=0 if match["kind"] == "full" else int(match["since"] or match["number"]),
                 batch=int(match["batch"]) if match["batch"] else None,
             )
             for match in matches
@@ -109,7 +130,13 @@ class StoredTable:
         return sorted(writes, key=lambda write: write.number, reverse=True)
 
     def _finished_writes(self) -> Iterator[Write]:
-        return (write for write in self._writes() if exists(self.spark, child_path(write.path, SUCCESS_MARKER)))
+        return filter(self._is_finished, self._writes())
+
+    def _newest_batch(self) -> int | None:
+        return next((write.batch for write in self._finished_writes() if write.batch is not None), None)
+
+    def _is_finished(self, write: Write) -> bool:
+        return exists(self.spark, child_path(write.path, SUCCESS_MARKER))
 
     def _next_path(self, kind: str, batch: int | None) -> str:
         number = 1 + max((write.number for write in self._writes()), default=0)

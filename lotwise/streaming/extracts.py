@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise.operators.missing import null_count
 from lotwise.plans.extracts import loaded_rows, parse_extract_lines, rejected_lines
 from lotwise.sources.csv_lines import LOADED, REJECTED, SKIPPED
 from lotwise.sources.schemas import ACQUIRED_SCHEMA, EXTRACT_LINES
-from lotwise.sources.scratch import cached
+from lotwise.sources.scratch import materialized
 from lotwise.sources.store import OutputFolder
-from lotwise.streaming.runner import FILES_PER_BATCH, add_totals, consume, read_stream, summary_table
+from lotwise.streaming.runner import FILES_PER_BATCH, Summary, consume, read_stream
 
 _LOAD_REPORT = "file_name string, n_lines long, n_skipped long, n_rejected long, n_loaded long, n_null_values long"
 
@@ -19,13 +20,13 @@ def stream_snapshot_ingest(
 ) -> DataFrame:
     """Append good lines to a typed table and bad ones to a quarantine, and keep a load report per extract file."""
     outputs = OutputFolder(spark, output_dir)
-    report = summary_table(outputs, "ingest_report", _LOAD_REPORT, ["file_name"])
+    report = Summary.of_totals(outputs.table("ingest_report", StructType.fromDDL(_LOAD_REPORT)), ["file_name"])
 
     def ingest(lines: DataFrame, batch: int) -> None:
-        with cached(parse_extract_lines(lines)) as parsed:
+        with materialized(parse_extract_lines(lines)) as parsed:
             outputs.table("ingested_rows").append(loaded_rows(parsed), batch)
             outputs.table("ingest_quarantine").append(rejected_lines(parsed), batch)
-            add_totals(report, _file_totals(parsed), batch)
+            report.add(_file_totals(parsed), batch)
 
     consume(read_stream(spark, data_dir, EXTRACT_LINES, files_per_batch), outputs, "ingest_report", ingest)
     return report.read()

@@ -7,16 +7,14 @@ that number skips it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotwise.sources.files import child_path, exists, is_empty_folder
-from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.schemas import TABLE_SCHEMAS
-from lotwise.sources.scratch import cached
-from lotwise.sources.store import OutputFolder
+from lotwise.sources.store import OutputFolder, StoredTable
 from lotwise.sources.tables import read_table
 
 FILES_PER_BATCH = 10_000
@@ -47,27 +45,29 @@ def consume(stream: DataFrame, outputs: OutputFolder, name: str, write_batch: Ca
         query.stop()
 
 
-def summary_table(outputs: OutputFolder, name: str, columns: str, key: Sequence[str]) -> KeyedTable:
-    """A stored table with the given column definitions and one row per `key`."""
-    return KeyedTable(outputs.table(name, StructType.fromDDL(columns)), key, unique_keys=True)
+@dataclass(frozen=True)
+class Summary:
+    """A stored table of mergeable rows, which `combine` reduces to one per key.
 
+    A batch upserts its keys by adding their rows, without reading the stored ones, so its cost follows its own size.
+    The rows of a key are combined when the table is read or compacted.
+    """
 
-def accumulate(table: KeyedTable, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
-    """Fold a micro-batch's `summary` into `table`, writing only the keys it touches.
+    table: StoredTable
+    combine: Callable[[DataFrame], DataFrame]
 
-    `combine` reduces any number of rows per key, stored or new, to one.
-    """
-    if table.has_batch(batch):
-        return
-    if not table.exists():
-        table.merge(combine(summary), batch=batch)
-        return
-    with cached(summary):
-        stored = table.read().join(summary.select(table.key).distinct(), table.key, "left_semi")
-        table.merge(combine(summary.unionByName(stored)), batch=batch)
-
-
-def add_totals(table: KeyedTable, totals: DataFrame, batch: int) -> None:
-    """`accumulate` for a table in which every column but the key is a sum."""
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in table.key]
-    accumulate(table, totals, lambda rows: rows.groupBy(*table.key).agg(*sums), batch)
+    @classmethod
+    def of_totals(cls, table: StoredTable, key: Sequence[str]) -> "Summary":
+        """A summary in which every column but the key is a sum."""
+        sums = [F.sum(name).alias(name) for name in table.schema.names if name not in key]
+        return cls(table, lambda rows: rows.groupBy(*key).agg(*sums))
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Fold in a micro-batch's rows, unless the table already has that batch."""
+        self.table.append(self.combine(rows), batch)
+        self.table.compact(lambda writes: self.combine(self.table.read(writes)))
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        writes = self.table.current_writes()
+        return self.combine(self.table.read(writes)) if len(writes) > 1 else self.table.read(writes)

@@ -11,7 +11,7 @@ from lotwise.plans.value_models import SIMPLE, split_homes
 from lotwise.sources.schemas import ROLL, SALES
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
-from lotwise.streaming.runner import FILES_PER_BATCH, accumulate, add_totals, consume, read_stream, summary_table
+from lotwise.streaming.runner import FILES_PER_BATCH, Summary, consume, read_stream
 
 _LATEST_SALES = "parcelid long, transactiondate date, n_sales long, n_latest long, n_errors long, error_sum double"
 _MONTHLY_TOTALS = "county_name string, month date, n long, error_sum double, size_sum double, n_extreme long"
@@ -23,7 +23,7 @@ def stream_latest_sales(
 ) -> DataFrame:
     """Keep each parcel's latest day of sale, with its number of sales and the mean error on that day."""
     outputs = OutputFolder(spark, output_dir)
-    table = summary_table(outputs, "latest_sales", _LATEST_SALES, [PARCEL])
+    table = Summary(outputs.table("latest_sales", StructType.fromDDL(_LATEST_SALES)), _keep_latest_day)
     error = finite_or_null(ERROR)
 
     def upsert(sales: DataFrame, batch: int) -> None:
@@ -33,7 +33,7 @@ def stream_latest_sales(
             F.count(error).alias("n_errors"),
             F.sum(error).alias("error_sum"),
         )
-        accumulate(table, days, _keep_latest_day, batch)
+        table.add(days, batch)
 
     consume(_dated_sales(spark, data_dir, files_per_batch), outputs, "latest_sales", upsert)
     mean_error = F.try_divide("error_sum", "n_errors").alias("mean_logerror")
@@ -44,8 +44,8 @@ def stream_monthly_county_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Monitor the error per county and month of sale: its mean, its mean size and the number of extreme ones."""
-    outputs = OutputFolder(spark, output_dir)
-    table = summary_table(outputs, "monthly_errors", _MONTHLY_TOTALS, ["county_name", "month"])
+    outputs, key = OutputFolder(spark, output_dir), ["county_name", "month"]
+    table = Summary.of_totals(outputs.table("monthly_errors", StructType.fromDDL(_MONTHLY_TOTALS)), key)
     counties = read_table(spark, data_dir, ROLL).select(PARCEL, county_name()).where(F.isnotnull("county_name"))
     totals = {
         "n": F.count("*"),
@@ -57,11 +57,11 @@ def stream_monthly_county_error(
     def add(sales: DataFrame, batch: int) -> None:
         by_parcel = sales.groupBy(PARCEL, F.trunc(SALE_DATE, "month").alias("month"))
         parcels = by_parcel.agg(*[total.alias(name) for name, total in totals.items()]).join(counties, PARCEL)
-        add_totals(table, parcels.groupBy(*table.key).agg(*[F.sum(name).alias(name) for name in totals]), batch)
+        table.add(parcels, batch)
 
     consume(_dated_sales(spark, data_dir, files_per_batch).where(is_finite(ERROR)), outputs, "monthly_errors", add)
     return table.read().selectExpr(
-        *table.key, "n", "error_sum / n AS mean_logerror", "size_sum / n AS mean_abs_logerror", "n_extreme"
+        *key, "n", "error_sum / n AS mean_logerror", "size_sum / n AS mean_abs_logerror", "n_extreme"
     )
 
 
@@ -81,10 +81,11 @@ def stream_value_scoring(
     def append_new(sales: DataFrame, batch: int) -> None:
         days = sales.distinct()
         if table.exists():
-            # The date filter lets the scan skip the stored files that lie wholly before this batch.
-            earliest = sales.agg(F.min(SALE_DATE)).first()[0]
-            days = days.join(table.read().where(F.col(SALE_DATE) >= earliest), days.columns, "left_anti")
-        table.append(days.join(estimates, PARCEL).select(table.schema.names), batch)
+            # Stored rows are sorted by date, so the scan skips the pages of other days. The calendar bounds the list.
+            dates = [row[SALE_DATE] for row in sales.select(SALE_DATE).distinct().collect()]
+            days = days.join(table.read().where(F.col(SALE_DATE).isin(dates)), days.columns, "left_anti")
+        table.append(days.join(estimates, PARCEL).select(table.schema.names).sortWithinPartitions(SALE_DATE), batch)
+        table.compact(lambda writes: table.read(writes).orderBy(SALE_DATE, PARCEL))
 
     sales = _dated_sales(spark, data_dir, files_per_batch).select(PARCEL, SALE_DATE)
     consume(sales, outputs, "scored_sales", append_new)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotwise.session import build_session
+from lotwise.sources import scratch
 from tests.support.datasets import Dataset, write_awkward_tables, write_first_rows
 
 
@@ -38,6 +39,14 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def own_scratch(monkeypatch, tmp_path_factory):
+    """A scratch folder that only this test writes to."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -75,7 +75,7 @@ def test_reading_a_table_that_was_never_written_is_a_clear_error(spark, tmp_path
 
 
 def test_merges_insert_replace_and_delete_across_compaction(table, rows):
-    keyed, expected = KeyedTable(table, ["key"], max_deltas=2), []
+    keyed, expected = KeyedTable(table, ["key"], max_writes=3), []
     steps = [
         ([(1, "a"), (2, "b"), (2, "b"), (3, "c")], []),
         ([(2, "x"), (4, None)], [3]),
@@ -91,6 +91,14 @@ def test_merges_insert_replace_and_delete_across_compaction(table, rows):
     assert [write.is_full for write in table.current_writes()] == [True, False]
 
 
+def test_a_deletion_is_remembered_across_compaction(table, rows):
+    keyed = KeyedTable(table, ["key"], max_writes=1)
+    keyed.merge(rows((1, "a"), (2, "b"), (3, "c")))
+    keyed.merge(rows(), rows((2, "why")), batch=4)
+    assert len(table.current_writes()) == 1 and table.current_writes()[0].batch == 4
+    assert rows_of(keyed.last_merged(rows((1, None), (2, None)).select("key"))) == [(1, "a"), (2, "why")]
+
+
 def test_a_merge_writes_only_what_changed(table, rows):
     keyed = KeyedTable(table, ["key"])
     keyed.merge(rows(*[(key, "old") for key in range(50)]))

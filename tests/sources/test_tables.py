@@ -11,7 +11,7 @@ import pytest
 from lotwise.sources.files import create_transient_folder
 from lotwise.sources.formats import CSV
 from lotwise.sources.schemas import SchemaError
-from lotwise.sources.scratch import materialize, shared_folder
+from lotwise.sources.scratch import materialize, materialize_from, release, releasing_scratch, shared_folder
 from lotwise.sources.tables import literal_table, read_table
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import AWKWARD_TEXTS
@@ -34,6 +34,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_only_superseded_scratch_tables_are_released(spark, tmp_path, own_scratch):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with releasing_scratch():
+        total = materialize_from(lambda: materialize(given, bulky=True).groupBy().sum())
+        release(given, total.select("*"))
+        assert len(list(own_scratch.iterdir())) == 1 and total.first()[0] == 3
+    assert not any(own_scratch.iterdir()) and given.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lotwise.sources.keyed_table import KeyedTable
-from lotwise.sources.store import OutputFolder
+from lotwise.sources.store import MAX_LIVE_WRITES, OutputFolder
 from lotwise.streaming.extracts import stream_snapshot_ingest
 from lotwise.streaming.sales import stream_latest_sales, stream_monthly_county_error, stream_value_scoring
 from tests.support.compare import assert_same_table
@@ -46,7 +45,7 @@ def run_with_stops(spark, awkward, tmp_path):
 
 def test_latest_sales(awkward, run_with_stops):
     result, outputs = run_with_stops(stream_latest_sales, "predictions_2017", "latest_sales")
-    assert KeyedTable(outputs.table("latest_sales"), ["parcelid"]).read().count() == result.count()
+    assert outputs.table("latest_sales").read().select("parcelid").distinct().count() == result.count()
     assert_same_table(result, awkward.defined("stream_latest_sales"))
 
 
@@ -68,6 +67,22 @@ def test_extract_ingest(awkward, run_with_stops):
     assert_same_table(outputs.table("ingest_quarantine").read(), awkward.defined("snapshot_rejected_lines"))
 
 
+@pytest.mark.parametrize("job, stored", [(stream_latest_sales, "latest_sales"), (stream_value_scoring, "scored_sales")])
+def test_many_small_batches_never_rewrite_a_large_table(spark, typical, tmp_path, job, stored):
+    inbox, sales = tmp_path / "predictions_2017.parquet", pq.read_table(f"{typical.folder}/predictions_2017.parquet")
+    inbox.mkdir()
+    for fixed in ("properties_2017", "home_values"):
+        (tmp_path / f"{fixed}.parquet").symlink_to(f"{typical.folder}/{fixed}.parquet")
+    order = np.random.default_rng(0).permutation(len(sales))
+    for number, rows in enumerate(np.split(order, range(len(sales) - 29 * 5, len(sales), 5))):
+        pq.write_table(sales.take(rows), inbox / f"part-{number}.parquet")
+        os.utime(inbox / f"part-{number}.parquet", (0, 1.5e9 + number))
+
+    assert_same_table(job(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1), typical.run(job).toArrow())
+    writes = OutputFolder(spark, tmp_path / "out").table(stored).current_writes()
+    assert len(writes) <= MAX_LIVE_WRITES and (writes[0].batch, writes[-1].batch) == (0, 29)
+
+
 def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stream_latest_sales(spark, str(tmp_path))
