@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lotwise.operators import distributions, sketches
-from lotwise.operators.bootstrap import bootstrap_means
+from lotwise.operators.bootstrap import bootstrap_means, draws_before
 from tests.support.brute_force import gaussian_density, within_rank_error
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -70,6 +70,15 @@ def test_sketches_take_both_zeros_for_one_value(table):
     assert rows_of(sketches.approx_distinct(zeros)) == [("x", 3, 1, True)]
 
 
+@pytest.mark.parametrize("n", [1_000, 10**12])
+def test_the_blocks_of_every_resample_share_exactly_n_draws(n):
+    edges = [0, 1, 2, n // 7, n // 2, n // 2 + 90, n - 1, n]
+    sizes, shares = np.diff([draws_before(edge, n, 20_000, 5) for edge in edges], axis=0), np.diff(edges) / n
+    assert (sizes >= 0).all() and (sizes.sum(axis=0) == n).all()
+    assert sizes.mean(axis=1) == pytest.approx(n * shares, rel=0.03)
+    assert sizes.var(axis=1) == pytest.approx(n * shares * (1 - shares), rel=0.06)
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 200])
 def test_bootstrap_is_accurate_and_ignores_the_layout(table, block_rows):
     random = np.random.default_rng(2)
