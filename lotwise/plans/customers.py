@@ -1,5 +1,7 @@
 """Profiling and preparing the mall's customer table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,16 @@ def iqr_age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fence_outliers(read_table(spark, data_dir, CUSTOMERS), "age").where(F.col("side") == "high").drop("side")
 
 
-def customer_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers with gender as named 0/1 columns, for tools that cannot take an array of flags."""
+def customer_indicator_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, genders: Sequence[str] = ("Female",)
+) -> DataFrame:
+    """All customers with a 0/1 column for each of `genders`, for tools that cannot take an array of flags.
+
+    Any other gender but the base case appears by its number among the levels, which are saved.
+    """
     customers = read_table(spark, data_dir, CUSTOMERS)
-    return indicator_columns(customers, _gender_levels(customers), ["gender"])
+    levels = OutputFolder(spark, output_dir).save("gender_levels", _gender_levels(customers))
+    return indicator_columns(customers, levels, {"gender": genders})
 
 
 def prepare_mall_customers(
