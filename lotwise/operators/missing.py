@@ -1,6 +1,7 @@
 """Finding and dropping missing values. NaN counts as missing; zero and empty text do not."""
 
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -85,23 +86,26 @@ def missing_columns(names: Sequence[str]) -> Column:
 
 
 def null_pattern(names: Sequence[str]) -> Column:
-    """A row's nulls in up to 64 columns as one number, with bit i set if column i is null.
+    """A row's nulls as an array of 64-bit words, with bit i of word w set if column 64 * w + i is null.
 
     With it, the columns themselves need not be carried to `is_complete`.
     """
-    if len(names) > 64:
-        raise ValueError(f"A null pattern covers at most 64 columns, not {len(names)}")
-    return F.expr(" | ".join(f"IF({quoted(name)} IS NULL, 1L << {bit}, 0L)" for bit, name in enumerate(names)))
+    bits = [f"IF({quoted(name)} IS NULL, 1L << {place % 64}, 0L)" for place, name in enumerate(names)]
+    return F.expr(f"array({', '.join(' | '.join(bits[start : start + 64]) for start in range(0, len(bits), 64))})")
 
 
 def is_complete(df: DataFrame, pattern: str, required_share: float) -> Column:
     """A filter for the rows whose `null_pattern` has no gap in a column that `required_share` of all rows fill."""
     _check_share(required_share)
-    bits = df.groupBy(pattern).count().withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    null_share = F.sum(F.col("count") * F.getbit(pattern, "_bit")) / F.sum("count")
-    dense = bits.groupBy("_bit").agg(null_share.alias("_share")).where(F.col("_share") <= 1 - required_share)
-    required = " | ".join(["0L", *(f"(1L << {bit})" for bit, _ in dense.collect())])
-    return F.expr(f"({quoted(pattern)} & ({required})) = 0")
+    words = df.select(F.posexplode(pattern).alias("place", "word")).groupBy("place", "word").count()
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    null_share = F.sum(F.col("count") * F.getbit("word", "bit")) / F.sum("count")
+    dense = bits.groupBy("place", "bit").agg(null_share.alias("share")).where(F.col("share") <= 1 - required_share)
+    required = Counter()
+    for place, bit, _ in dense.collect():
+        required[place] |= 1 << bit if bit < 63 else -(1 << 63)
+    checks = [f"({quoted(pattern)}[{place}] & {mask}L) = 0" for place, mask in required.items()]
+    return F.expr(" AND ".join(checks) or "true")
 
 
 def _rewrite(df: DataFrame, columns: Collection[str], template: str) -> DataFrame:
