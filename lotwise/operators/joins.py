@@ -77,7 +77,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str, join_to: DataF
     one row per key, the result is inner-joined to it without being shuffled again.
     """
     rows, partition = df.where(all_filled([*key, order])), list(key)
-    hot = None if fits_broadcast(rows) else HotKeys.of(rows, key, [F.max(order).alias("_newest")])
+    hot = HotKeys.of(rows, key, [F.max(order).alias("_newest")])
     if hot:
         is_candidate = F.isnull("_newest") | (F.col(order) == F.col("_newest"))
         rows = hot.spread(rows.join(hot.table(), partition, "left").where(is_candidate).select(df.columns))
