@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from lotwise.functions.aggregates import mean, varies
 from lotwise.functions.bins import bin_edge
 from lotwise.functions.numeric import all_finite, clamp, is_finite
-from lotwise.functions.probability import Z_95, correlation_p_value
+from lotwise.functions.probability import correlation_p_value, t_critical
 from lotwise.operators.ranks import rank_table, with_average_rank
 from lotwise.operators.reshape import complete, stack_numbers, union_all
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize_from
 
 
 def correlations(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +35,7 @@ def spearman_tests(df: DataFrame, target: str, features: Sequence[str], by: Sequ
     """
     series = [*by, "feature"]
     pairs = _pairs(df, target, features, by)
-    x_ranks = materialize(rank_table(pairs, "_x", series))
+    x_ranks = materialize_from(lambda: rank_table(pairs, "_x", series))
     ranked = with_average_rank(pairs, "_x", "_x_rank", series, x_ranks)
     y_ranks = rank_table(ranked, "_y", series, extra=[F.sum("_x_rank").alias("_x_ranks")])
 
@@ -64,15 +64,16 @@ def trend_bands(
 ) -> DataFrame:
     """Each trend line as `fitted` at evenly spaced `x` over its feature's range, with the line's 95% interval.
 
-    A feature that is constant or has fewer than three pairs gets no rows.
+    The interval follows Student's t. A feature that is constant or has fewer than three pairs gets no rows.
     """
     n, var_x = F.col("n"), F.col("var_x")
     lines = _moments(_pairs(df, target, features, by), features, by).where((n >= 3) & (var_x > 0))
+    lines = lines.withColumn("_t", t_critical(n - 2))
     x = bin_edge(F.col("point"), F.col("min_x"), F.col("max_x"), points - 1)
     gap = x - F.col("mean_x")
     fitted = F.col("mean_y") + _slope() * gap
     unexplained = F.greatest(F.col("var_y") - _slope() * F.col("covariance"), F.lit(0.0))
-    margin = Z_95 * F.sqrt(unexplained / (n - 2) * (1 + gap * gap / var_x))
+    margin = F.col("_t") * F.sqrt(unexplained / (n - 2) * (1 + gap * gap / var_x))
     return lines.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
         *by,
         "feature",

@@ -1,4 +1,4 @@
-"""The numbers behind distribution charts: histograms, two-dimensional grids and kernel densities."""
+"""The numbers behind distribution charts: histograms, two-dimensional grids, kernel densities and shifts."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,8 @@ from lotwise.functions.aggregates import sample_deviation
 from lotwise.functions.bins import bin_edge, bin_number, bin_range
 from lotwise.functions.numeric import all_finite, clamp, is_finite
 from lotwise.operators.joins import attach, equi_join
+from lotwise.operators.ranks import with_total_before
+from lotwise.operators.reshape import complete, stack_numbers, union_all
 from lotwise.sources.scratch import materialize
 
 # This many bandwidths from its value, a Gaussian kernel has fallen below 1e-31 of its peak.
@@ -52,13 +54,54 @@ def with_bins(df: DataFrame, outputs: Mapping[str, str], bins: int) -> DataFrame
     whose size does not depend on the number of rows.
     """
     points = df.where(all_finite(outputs))
-    ranges = points.agg(*[F.array(*bin_range(F.col(name).cast("double"))) for name in outputs]).collect()[0]
-    return points.withColumns(
-        {
-            output: bin_number(column, F.lit(low).cast("double"), F.lit(high).cast("double"), bins)
-            for (column, output), (low, high) in zip(outputs.items(), ranges)
-        }
-    )
+    ranges = _ranges(points, list(outputs), shared=False)
+    return points.withColumns({output: bin_number(column, *ranges[column], bins) for column, output in outputs.items()})
+
+
+def with_cells(df: DataFrame, axes: Mapping[str, str], bins: int, shared_range: bool = False) -> DataFrame:
+    """Like `with_bins`, but add the `cell_columns` of the axis that each column is mapped to.
+
+    With `shared_range`, all axes get the same bins, between the extremes of all the columns.
+    """
+    points, added = df.where(all_finite(axes)), {}
+    for column, ends in _ranges(points, list(axes), shared_range).items():
+        number = bin_number(column, *ends, bins)
+        edges = [bin_edge(number + side, *ends, bins) for side in (0, 1)]
+        added.update(zip(cell_columns(axes[column]), [number, *edges]))
+    return points.withColumns(added)
+
+
+def cell_columns(axis: str) -> list[str]:
+    """The names of a cell's bin number, lower edge and upper edge along one axis."""
+    return [f"{axis}_bin", f"{axis}_low", f"{axis}_high"]
+
+
+def distribution_shift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column `name`: each side's finite, missing and distinct values and their mean, and the `shift` between them.
+
+    The shift is the exact two-sample Kolmogorov-Smirnov distance, null if a side has no values. It comes from running
+    totals over the distinct values, which are kept in whole numbers and never sorted in one task.
+    """
+    sides = {"before": before, "after": after}
+    stacked = union_all(stack_numbers(rows, columns).withColumn(side, F.lit(1)) for side, rows in sides.items())
+    counts = materialize(stacked.groupBy("name", "value").agg(*(F.count(side).alias(side) for side in sides)))
+    is_filled = F.isnotnull("value").cast("long")
+    statistics = {
+        "n": lambda rows: F.sum(rows * is_filled),
+        "missing": lambda rows: F.sum(rows * (1 - is_filled)),
+        "distinct": lambda rows: F.count_if(rows * is_filled > 0),
+        "mean": lambda rows: F.try_divide(F.sum(rows * F.col("value")), F.sum(rows * is_filled)),
+    }
+    measures = {f"{name}_{side}": measure(F.col(side)) for name, measure in statistics.items() for side in sides}
+    totals = materialize(counts.groupBy("name").agg(*(measure.alias(name) for name, measure in measures.items())))
+
+    n_before, n_after = (F.col(f"n_{side}").cast("decimal(18, 0)") for side in sides)
+    steps = attach(counts.dropna(), totals.select("name", "n_before", "n_after"), ["name"])
+    gaps = with_total_before(steps, "gap", n_after * F.col("before") - n_before * F.col("after"), ["value"], ["name"])
+    gap = F.try_divide(F.abs("gap").cast("double"), n_before * n_after)
+    shifts = gaps.groupBy("name").agg(F.max(gap).alias("shift"))
+    tallies = [name for name in measures if not name.startswith("mean")]
+    return complete(totals.join(shifts, "name", "left"), ["name"], columns, zero=tallies)
 
 
 def kernel_density(
@@ -107,6 +150,16 @@ def kernel_density(
     )
 
 
+def _ranges(points: DataFrame, columns: Sequence[str], shared: bool) -> dict[str, list[Column]]:
+    """The two ends of each column's bins, as constants."""
+    ranges = [bin_range(F.col(name).cast("double")) for name in columns]
+    if shared:
+        lows, highs = zip(*ranges)
+        ranges = [(F.array_min(F.array(*lows)), F.array_max(F.array(*highs)))] * len(columns)
+    found = points.agg(*(F.array(*ends) for ends in ranges)).collect()[0]
+    return {name: [F.lit(end).cast("double") for end in ends] for name, ends in zip(columns, found)}
+
+
 def _curves(values: DataFrame, by: Sequence[str], grid_by: Sequence[str]) -> DataFrame:
     """Per group that has a curve: its size, bandwidth and least value, and the two ends of its grid."""
     bandwidth = sample_deviation("_value") * F.pow(F.count("*"), -0.2)

@@ -6,9 +6,9 @@ the tall-skinny QR of Demmel et al. (2012). Unlike the normal equations it does
 features of very different size and exactly collinear ones are handled reliably.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ from lotwise.operators.joins import attach
 _RANK_TOLERANCE = 1e-9
 # A task hands on its factors once it holds this many groups, which bounds its memory.
 _GROUPS_PER_FLUSH = 10_000
+_FACTOR_FIELDS = "n long, _means array<double>, _triangle array<double>"
 
 
-class _Factor(NamedTuple):
+class Factor(NamedTuple):
     """What least squares needs of some rows: their number, their means, and R of the centred rows' QR."""
 
     n: int
@@ -35,45 +36,45 @@ class _Factor(NamedTuple):
     triangle: np.ndarray
 
 
-def fit_least_squares(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+class Solution(NamedTuple):
+    """A least-squares fit with its explained and its residual sum of squares."""
+
+    intercept: float
+    slopes: np.ndarray
+    ess: float
+    sse: float
+    is_unique: bool
+
+
+def fit_least_squares(
+    df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = (), squares: bool = False
+) -> DataFrame:
     """Fit `target` on `features` with an intercept, over each group's rows in which all of them are finite.
 
     One row per group that has such rows: `by`, `n`, `intercept`, a slope under each feature's name, `target_mean`,
     `r2` (null for a constant target) and `is_unique`. Of equally good fits, that with the shortest slopes is taken.
+    With `squares`, also the explained and the residual sum of squares of those rows, `ess` and `sse`.
     """
-    by, features = list(by), list(features)
-    numbers = [f"double({quoted(name)}) AS _x{place}" for place, name in enumerate([*features, target])]
-    rows = df.where(all_finite([*features, target])).selectExpr(*map(quoted, by), *numbers)
-    keys = [rows.schema[name] for name in by]
-    factor_schema = StructType([*keys, *StructType.fromDDL("n long, _means array<double>, _triangle array<double>")])
-    model_schema = StructType(
-        [
-            *keys,
-            *StructType.fromDDL("n long, intercept double"),
-            *(StructField(name, DoubleType()) for name in features),
-            *StructType.fromDDL("target_mean double, r2 double, is_unique boolean"),
-        ]
-    )
-    factor_layout, model_layout = to_arrow_schema(factor_schema), to_arrow_schema(model_schema)
 
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for factors in _factors_by_group(batches, by):
-            records = [
-                {**dict(zip(by, key)), "n": factor.n, "_means": factor.means, "_triangle": factor.triangle.ravel()}
-                for key, factor in factors.items()
-            ]
-            yield pa.RecordBatch.from_pylist(records, factor_layout)
+    def describe(factor: Factor) -> tuple:
+        fit = solve(factor)
+        if fit is None:
+            return (factor.n,)
+        r2 = 1 - fit.sse / (fit.ess + fit.sse) if fit.ess + fit.sse else None
+        return factor.n, fit.intercept, *fit.slopes, factor.means[-1], r2, fit.is_unique, fit.ess, fit.sse
 
-    def solve_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = (
-            _Factor(row["n"], np.array(row["_means"]), np.reshape(row["_triangle"], (-1, len(row["_means"]))))
-            for batch in batches
-            for row in batch.to_pylist()
-        )
-        values = [*(part.as_py() for part in key), *_solve(reduce(_merge, factors))]
-        yield pa.RecordBatch.from_pylist([dict(zip(model_layout.names, values))], model_layout)
+    fields = [
+        *StructType.fromDDL("n long, intercept double"),
+        *(StructField(name, DoubleType()) for name in features),
+        *StructType.fromDDL("target_mean double, r2 double, is_unique boolean" + ", ess double, sse double" * squares),
+    ]
+    return _per_group(df, [*features, target], list(by), describe, fields)
 
-    return rows.mapInArrow(reduce_partition, factor_schema).groupBy(*by).applyInArrow(solve_group, model_schema)
+
+def collect_factors(df: DataFrame, columns: Sequence[str], by: str) -> dict[Any, Factor]:
+    """The factor of each of a few groups' finite rows, from which any subset of `columns` can be fitted or scored."""
+    factors = _per_group(df, columns, [by], _packed, StructType.fromDDL(_FACTOR_FIELDS))
+    return {row[by]: _unpacked(row) for row in factors.collect()}
 
 
 def predict(
@@ -89,8 +90,43 @@ def predict(
     return scored.withColumn(output, finite_or_null(output))
 
 
-def _factors_by_group(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[dict[tuple, _Factor]]:
-    factors: dict[tuple, _Factor] = {}
+def _per_group(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: list[str],
+    describe: Callable[[Factor], tuple],
+    fields: Iterable[StructField],
+) -> DataFrame:
+    """For each group, the `fields` that `describe` reads from the factor of its finite rows."""
+    numbers = [f"double({quoted(name)}) AS _x{place}" for place, name in enumerate(columns)]
+    rows = df.where(all_finite(columns)).selectExpr(*map(quoted, by), *numbers)
+    keys = [rows.schema[name] for name in by]
+    factor_schema, schema = StructType([*keys, *StructType.fromDDL(_FACTOR_FIELDS)]), StructType([*keys, *fields])
+    factor_layout, layout = to_arrow_schema(factor_schema), to_arrow_schema(schema)
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for factors in _factors_by_group(batches, by):
+            records = [dict(zip(factor_layout.names, [*key, *_packed(factor)])) for key, factor in factors.items()]
+            yield pa.RecordBatch.from_pylist(records, factor_layout)
+
+    def merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = reduce(_merge, (_unpacked(row) for batch in batches for row in batch.to_pylist()))
+        values = [*(part.as_py() for part in key), *describe(factor)]
+        yield pa.RecordBatch.from_pylist([dict(zip(layout.names, values))], layout)
+
+    return rows.mapInArrow(reduce_partition, factor_schema).groupBy(*by).applyInArrow(merge_group, schema)
+
+
+def _packed(factor: Factor) -> tuple:
+    return factor.n, factor.means, factor.triangle.ravel()
+
+
+def _unpacked(row: Mapping[str, Any]) -> Factor:
+    return Factor(row["n"], np.array(row["_means"]), np.reshape(row["_triangle"], (-1, len(row["_means"]))))
+
+
+def _factors_by_group(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[dict[tuple, Factor]]:
+    factors: dict[tuple, Factor] = {}
     for batch in batches:
         matrix = np.column_stack([column.to_numpy() for column in batch.columns[len(by) :]])
         for key, members in _group_members(batch, by):
@@ -114,26 +150,26 @@ def _group_members(batch: pa.RecordBatch, by: list[str]) -> Iterator[tuple[tuple
     return zip(zip(*(groups[name].to_pylist() for name in by)), members)
 
 
-def _factor(matrix: np.ndarray) -> _Factor:
+def _factor(matrix: np.ndarray) -> Factor:
     # Measuring from the first row makes a constant column exactly zero.
     shifted = matrix - matrix[0]
     offsets = shifted.mean(axis=0)
-    return _Factor(len(matrix), matrix[0] + offsets, np.linalg.qr(shifted - offsets, mode="r"))
+    return Factor(len(matrix), matrix[0] + offsets, np.linalg.qr(shifted - offsets, mode="r"))
 
 
-def _merge(first: _Factor, second: _Factor) -> _Factor:
+def _merge(first: Factor, second: Factor) -> Factor:
     n = first.n + second.n
     gap = second.means - first.means
     stacked = np.vstack([first.triangle, second.triangle, gap * np.sqrt(first.n * second.n / n)])
-    return _Factor(n, first.means + gap * (second.n / n), np.linalg.qr(stacked, mode="r"))
+    return Factor(n, first.means + gap * (second.n / n), np.linalg.qr(stacked, mode="r"))
 
 
-def _solve(factor: _Factor) -> tuple:
-    """The row count, intercept, slopes, target mean, r2 and uniqueness of the fit of the last column on the others."""
+def solve(factor: Factor) -> Solution | None:
+    """The fit of the factor's last column on the others."""
     x, y = factor.triangle[:, :-1], factor.triangle[:, -1]
     if not np.isfinite(np.linalg.norm(factor.triangle)):
         # Values so large that their squares overflow leave this group without a fit, and the others unharmed.
-        return (factor.n,)
+        return None
     lengths = np.linalg.norm(x, axis=0)
     # Constant features keep a slope of 0. The others go longest first, the order in which QR is most accurate.
     varying = np.argsort(-lengths)[: np.count_nonzero(lengths)]
@@ -146,5 +182,5 @@ def _solve(factor: _Factor) -> tuple:
     slopes = np.zeros(len(lengths))
     slopes[varying] = span @ np.linalg.solve(upper.T, left[:, :rank].T @ y / singular[:rank])
 
-    r2 = 1 - np.sum((y - x @ slopes) ** 2) / (y @ y) if y.any() else None
-    return factor.n, factor.means[-1] - factor.means[:-1] @ slopes, *slopes, factor.means[-1], r2, rank == len(slopes)
+    intercept, fitted = factor.means[-1] - factor.means[:-1] @ slopes, x @ slopes
+    return Solution(intercept, slopes, fitted @ fitted, np.sum((y - fitted) ** 2), rank == len(slopes))

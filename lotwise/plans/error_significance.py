@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.labels import recode
 from lotwise.functions.numeric import is_finite
 from lotwise.operators.correlation import pearson_tests, spearman_tests, trend_bands, trend_lines
-from lotwise.operators.distributions import with_bins
+from lotwise.operators.distributions import cell_columns, with_cells
 from lotwise.operators.reshape import complete, rounded
 from lotwise.operators.significance import anova, t_tests
 from lotwise.operators.splits import is_train
@@ -72,11 +72,13 @@ def error_trend_bands(spark: SparkSession, data_dir: str, stage_dir: str | None
 
 
 def error_size_grid(spark: SparkSession, data_dir: str, stage_dir: str | None = None, bins: int = 50) -> DataFrame:
-    """The scatter behind the two trend lines: sales per cell of area against the error's size."""
+    """The scatter behind the two trend lines: cells of area against the error's size, with their edges and sales."""
     sales = _with_error_size(cleaned_table(spark, data_dir, stage_dir))
-    cells = with_bins(sales, {name: name for name in TREND_FEATURES} | {"error_size": "error_bin"}, bins)
-    stacked = cells.unpivot(["error_bin"], list(TREND_FEATURES), "feature", "feature_bin")
-    return stacked.groupBy("feature", "feature_bin", "error_bin").agg(F.count("*").alias("n"))
+    cells = with_cells(sales, {name: name for name in TREND_FEATURES} | {"error_size": "error"}, bins)
+    axes = ", ".join(f"'{name}', {', '.join(cell_columns(name))}" for name in TREND_FEATURES)
+    features = F.expr(f"stack({len(TREND_FEATURES)}, {axes})").alias("feature", *cell_columns("feature"))
+    stacked = cells.select(features, *cell_columns("error"))
+    return stacked.groupBy(stacked.columns).agg(F.count("*").alias("n"))
 
 
 def error_correlations_by_county(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:

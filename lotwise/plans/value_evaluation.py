@@ -1,20 +1,29 @@
 """Comparing the value models with each other and with constant baselines."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.labels import recode
-from lotwise.operators.distributions import with_bins
-from lotwise.operators.metrics import MEASURES, regression_metrics, stack_predictions, with_baselines
+from lotwise.functions.numeric import whole_part
+from lotwise.operators.distributions import cell_columns, with_cells
+from lotwise.operators.joins import attach
+from lotwise.operators.metrics import (
+    MEASURES,
+    baselines,
+    fit_measures,
+    regression_metrics,
+    stack_predictions,
+    with_baselines,
+)
 from lotwise.operators.regression import fit_least_squares, predict
 from lotwise.operators.reshape import complete, rounded, union_all
 from lotwise.operators.splits import SPLIT, SPLITS, TEST, TRAIN, is_train
 from lotwise.plans.domain import PARCEL
 from lotwise.plans.value_models import EXTENDED, SIMPLE, VALUE, ModelFamily, split_homes
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize_from, releasing_scratch
 from lotwise.sources.store import OutputFolder
 
 (POOLED_MODEL,) = SIMPLE.pooled_models
@@ -34,17 +43,23 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baseline_columns(split_homes(spark, data_dir)).select(PARCEL, *BASELINE_MODELS)
 
 
+@releasing_scratch()
 def compare_value_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fit of the baselines, the pooled model and both models of each county on the train rows. Saves the table."""
-    return OutputFolder(spark, output_dir).save("value_model_comparison", _comparison(split_homes(spark, data_dir)))
+    train = split_homes(spark, data_dir).where(is_train())
+    fits = attach(_fits(train), baselines(SIMPLE.usable(train), VALUE))
+    comparison = _comparison(fits, {name: F.col(name) for name in YARDSTICKS[1:]})
+    return OutputFolder(spark, output_dir).save("value_model_comparison", comparison)
 
 
 def explained_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the variation in value that each model explains, by adjusted R², and the share it leaves."""
-    models = _comparison(split_homes(spark, data_dir)).where(~F.col("model").isin("target", "baseline_median"))
+    fits = _fits(split_homes(spark, data_dir).where(is_train()))
+    models = _comparison(fits, {"baseline_mean": whole_part("target_mean")}).where(F.col("model") != "target")
     return models.selectExpr("model", "adj_r2 AS explained", "1 - adj_r2 AS unexplained")
 
 
+@releasing_scratch()
 def holdout_value_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the extended models on the test rows, beside the train baselines. Saves the table.
 
@@ -55,8 +70,8 @@ def holdout_value_models(spark: SparkSession, data_dir: str, output_dir: str | N
     fitted_rows = homes.where(F.col(SPLIT).isin(fit_splits)).withColumnRenamed(SPLIT, "fit_split")
     test_rows = homes.where(F.col(SPLIT) == TEST).withColumn("fit_split", F.explode(F.lit(fit_splits)))
     counties = EXTENDED.score(test_rows, EXTENDED.fit(fitted_rows, by=["fit_split"]), by=["fit_split"])
-    baselines = stack_predictions(_baseline_columns(homes), BASELINE_MODELS, keep=[SPLIT, VALUE])
-    scored = union_all([baselines.withColumn("fit_split", F.lit(TRAIN)), counties])
+    yardsticks = stack_predictions(_baseline_columns(homes), BASELINE_MODELS, keep=[SPLIT, VALUE])
+    scored = union_all([yardsticks.withColumn("fit_split", F.lit(TRAIN)), counties])
     expected = [*product(BASELINE_MODELS, [TRAIN], [TRAIN]), *product(EXTENDED.models, fit_splits, [TEST])]
     report = _report(scored.withColumnRenamed(SPLIT, "score_split"), ["model", "fit_split", "score_split"], expected)
     return OutputFolder(spark, output_dir).save("value_model_holdout", report)
@@ -80,10 +95,13 @@ def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_residual_grid(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Actual against predicted value as a grid per county: the homes in each cell and their mean residual."""
-    residuals = materialize(value_model_residuals(spark, data_dir).drop(PARCEL, SPLIT))
-    cells = with_bins(residuals, {VALUE: "actual_bin", "predicted": "predicted_bin"}, bins)
-    return cells.groupBy("fips", "actual_bin", "predicted_bin").agg(
+    """Actual against predicted value as a grid per county: each cell's edges, its homes and their mean residual.
+
+    Both axes have the same bins, so good predictions lie on the diagonal.
+    """
+    residuals = materialize_from(lambda: value_model_residuals(spark, data_dir).drop(PARCEL, SPLIT))
+    cells = with_cells(residuals, {VALUE: "actual", "predicted": "predicted"}, bins, shared_range=True)
+    return cells.groupBy("fips", *cell_columns("actual"), *cell_columns("predicted")).agg(
         F.count("*").alias("n"), F.avg("residual").alias("mean_residual")
     )
 
@@ -92,22 +110,41 @@ def _train_and_score(family: ModelFamily, homes: DataFrame) -> DataFrame:
     return family.score(homes, family.fit(homes.where(is_train())))
 
 
-def _yardsticks(homes: DataFrame) -> DataFrame:
-    """The usable train homes with a perfect prediction and two constant ones."""
-    return with_baselines(SIMPLE.usable(homes.where(is_train())), VALUE).withColumn("target", F.col(VALUE))
-
-
 def _baseline_columns(homes: DataFrame) -> DataFrame:
-    train = _yardsticks(homes)
+    """The usable train homes with a perfect prediction, two constant ones and that of the pooled model."""
+    train = with_baselines(SIMPLE.usable(homes.where(is_train())), VALUE).withColumn("target", F.col(VALUE))
     return predict(train, fit_least_squares(train, VALUE, SIMPLE.features), SIMPLE.features, output=POOLED_MODEL)
 
 
-def _comparison(homes: DataFrame) -> DataFrame:
-    yardsticks = stack_predictions(_yardsticks(homes), YARDSTICKS, keep=[VALUE])
-    regressions = [_train_and_score(family, homes.where(is_train())) for family in (SIMPLE, EXTENDED)]
-    return _report(union_all([yardsticks, *regressions]), ["model"], CHARGED_PREDICTORS)
+def _fits(train: DataFrame) -> DataFrame:
+    """Every regression's sums of squares on the rows it was fitted to. They come with the fit, without scoring."""
+    fits = [
+        fit_least_squares(family.model_rows(train), VALUE, family.features, ["model"], squares=True)
+        for family in (SIMPLE, EXTENDED)
+    ]
+    return union_all(fits).select("model", "n", "target_mean", "ess", "sse")
+
+
+def _comparison(fits: DataFrame, constants: Mapping[str, Column]) -> DataFrame:
+    """The report on `fits`, and on a perfect prediction and the `constants` over the rows of the pooled model."""
+    n, ess, sse, spread = F.col("n"), F.col("ess"), F.col("sse"), F.col("spread")
+
+    def entry(model: Column, explained: Column, residual: Column) -> Column:
+        return F.struct(model.alias("model"), explained.alias("ess"), residual.alias("sse"))
+
+    offsets = {name: n * (value - F.col("target_mean")) ** 2 for name, value in constants.items()}
+    yardsticks = [entry(F.lit(name), offset, spread + offset) for name, offset in offsets.items()]
+    own, perfect = entry(F.col("model"), ess, sse), entry(F.lit("target"), spread, F.lit(0.0))
+    entries = F.when(F.col("model") == POOLED_MODEL, F.array(own, perfect, *yardsticks)).otherwise(F.array(own))
+    sums = fits.select("n", (ess + sse).alias("spread"), entries.alias("entries")).select("*", F.inline("entries"))
+    metrics = sums.select("model", "n", *fit_measures(n, ess, sse, spread, recode("model", CHARGED_PREDICTORS)))
+    return _completed(metrics, ["model"], ["target", *constants, *SIMPLE.models, *EXTENDED.models])
 
 
 def _report(scored: DataFrame, key: Sequence[str], expected: Iterable) -> DataFrame:
     metrics = regression_metrics(scored, VALUE, "predicted", recode("model", CHARGED_PREDICTORS), key)
+    return _completed(metrics, key, expected)
+
+
+def _completed(metrics: DataFrame, key: Sequence[str], expected: Iterable) -> DataFrame:
     return complete(rounded(metrics, MEASURES, 3).select(*key, "n", *MEASURES), key, expected, zero=["n"])

@@ -69,3 +69,11 @@ def test_t_tests_against_the_overall_mean(table):
 def test_anova(table, groups, expected):
     rows = table("part int, x double", [(part, x) for part, values in enumerate(groups) for x in values])
     assert_same_rows(significance.anova(rows, "x", ["part"]), [expected])
+
+
+def test_a_band_over_five_points_follows_students_t(table):
+    # Worked by hand: y = 2.2 + 0.6 x, the residual variance is 0.8, and t at three degrees is 3.182446.
+    points = table("x double, y double", [(1.0, 2.0), (2.0, 4.0), (3.0, 5.0), (4.0, 4.0), (5.0, 5.0)])
+    lines = [(x, 2.2 + 0.6 * x, 3.182446 * math.sqrt(0.8 * (1 / 5 + (x - 3) ** 2 / 10))) for x in (1.0, 3.0, 5.0)]
+    expected = [("x", point, x, y, y - margin, y + margin) for point, (x, y, margin) in enumerate(lines)]
+    assert_same_rows(correlation.trend_bands(points, "y", ["x"], points=3), expected, tolerance=1e-6)

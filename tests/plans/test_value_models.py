@@ -154,8 +154,10 @@ def test_residuals_and_their_grid(awkward, models):
     assert_same_rows(awkward.run(value_evaluation.value_model_residuals), records(homes[columns]), tolerance=1e-5)
 
     axes = homes[["tax_value", "predicted"]]
-    homes[["x", "y"]] = np.floor(50 * (axes - axes.min()) / (axes.max() - axes.min())).clip(upper=49)
-    cells = homes.groupby(["fips", "x", "y"]).residual.agg(["size", "mean"]).reset_index()
+    edges = np.histogram_bin_edges(axes, 50)
+    numbers = np.digitize(axes, edges[1:-1]).T
+    sides = [side for number in numbers for side in (number, edges[number], edges[number + 1])]
+    cells = homes.groupby(["fips", *sides]).residual.agg(["size", "mean"]).reset_index()
     assert_same_rows(awkward.run(value_evaluation.value_residual_grid), records(cells), tolerance=1e-5)
 
 
