@@ -14,7 +14,7 @@ from lotwise.plans.extracts import load_extracts
 from lotwise.plans.features import with_features, with_short_names
 from lotwise.sources.formats import CSV
 from lotwise.sources.schemas import ACQUIRED_SCHEMA, EXTRACT_LINES, ROLL
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, materialized, releasing_scratch
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
 
@@ -24,27 +24,37 @@ _COMPARED = [SHORT_NAMES.get(name, name) for name in ACQUIRED_SCHEMA.names if no
 _FEATURE_SOURCES = [name for name in _COMPARED if name in (*domain.CLEANED_COLUMNS, "fips", "pool_10", "year_built")]
 
 
-def clean(acquired: DataFrame) -> DataFrame:
+def clean(acquired: DataFrame, required_share: float = REQUIRED_SHARE) -> DataFrame:
     """Merge equal rows, drop incomplete ones and outliers, and derive the features. One row per surviving sale.
 
-    A row is incomplete if it lacks a value in a column that at least three quarters of the merged rows fill.
+    A row is incomplete if it lacks a value in a column that at least `required_share` of the merged rows fill.
     """
-    return _clean_finite(missing.non_finite_to_null(acquired))
+    return _clean_finite(missing.non_finite_to_null(acquired), required_share)
 
 
-def cleaned_table(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+def cleaned_table(
+    spark: SparkSession,
+    data_dir: str,
+    stage_dir: str | None = None,
+    required_share: float = REQUIRED_SHARE,
+    refresh: bool = False,
+) -> DataFrame:
     """The cleaned table that the analyses start from.
 
-    With `stage_dir`, the acquired and the cleaned table are saved there as Parquet, and whichever of them is
-    already complete is used instead of being computed again.
+    With `stage_dir`, the acquired and the cleaned table are saved there as Parquet. Whichever of them is already
+    complete is used instead of being computed again, unless `refresh` is set.
     """
     if stage_dir is None:
-        return _clean_finite(acquired_table(spark, data_dir, keep_infinities=False))
+        return _clean_finite(acquired_table(spark, data_dir, keep_infinities=False), required_share)
     stages = OutputFolder(spark, stage_dir)
-    acquired = stages.table("acquired", ACQUIRED_SCHEMA)
-    return stages.table("cleaned").read_or_build(
-        lambda: clean(acquired.read_or_build(lambda: acquired_table(spark, data_dir)))
-    )
+
+    def build() -> DataFrame:
+        acquired = stages.table("acquired", ACQUIRED_SCHEMA)
+        return clean(acquired.read_or_build(lambda: acquired_table(spark, data_dir), refresh), required_share)
+
+    name = "cleaned" if required_share == REQUIRED_SHARE else f"cleaned_at_{required_share}"
+    with releasing_scratch():
+        return stages.table(name).read_or_build(build, refresh)
 
 
 def outlier_rules() -> dict[str, Column]:
@@ -59,13 +69,23 @@ def outlier_rules() -> dict[str, Column]:
     }
 
 
+@releasing_scratch()
 def clean_properties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage_dir: str | None = None,
+    required_share: float = REQUIRED_SHARE,
 ) -> DataFrame:
-    """The main job: clean the source tables and save the result as CSV, replacing any earlier output."""
-    return OutputFolder(spark, output_dir).save("clean_properties", cleaned_table(spark, data_dir, stage_dir), CSV)
+    """The main job: clean the source tables and save the result as CSV, replacing any earlier output.
+
+    A row must have a value in every column that at least `required_share` of the rows fill.
+    """
+    cleaned = cleaned_table(spark, data_dir, stage_dir, required_share)
+    return OutputFolder(spark, output_dir).save("clean_properties", cleaned, CSV)
 
 
+@releasing_scratch()
 def clean_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job on saved extracts instead of the source tables. Bad lines are quarantined."""
     outputs = OutputFolder(spark, output_dir)
@@ -121,16 +141,18 @@ def drop_sparse_and_save(
 
     The saved columns depend on the data, so the result describes each kept row: what it fills and what it lacks.
     """
-    dense = missing.drop_sparse_columns(materialize(acquired_table(spark, data_dir)), column_share)
-    kept, width = missing.drop_sparse_rows(dense, row_share), len(dense.columns)
-    OutputFolder(spark, output_dir).save("acquired_reduced", kept, CSV)
-    return kept.select(
-        PARCEL,
-        SALE_DATE,
-        F.lit(width).alias("width"),
-        (width - missing.null_count(dense.columns)).alias("n_filled"),
-        missing.missing_columns(dense.columns).alias("missing_columns"),
-    )
+    with materialized(acquired_table(spark, data_dir)) as acquired:
+        dense = missing.drop_sparse_columns(acquired, column_share)
+        kept, width = missing.drop_sparse_rows(dense, row_share), len(dense.columns)
+        OutputFolder(spark, output_dir).save("acquired_reduced", kept, CSV)
+        described = kept.select(
+            PARCEL,
+            SALE_DATE,
+            F.lit(width).alias("width"),
+            (width - missing.null_count(dense.columns)).alias("n_filled"),
+            missing.missing_columns(dense.columns).alias("missing_columns"),
+        )
+        return materialize(described)
 
 
 def merge_identical_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,11 +177,11 @@ def outlier_rule_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
-def _clean_finite(acquired: DataFrame) -> DataFrame:
+def _clean_finite(acquired: DataFrame, required_share: float) -> DataFrame:
     # Outliers count towards the null shares, so they are only marked until those are known.
     is_ordinary = passes_all(outlier_rules()).alias("is_ordinary")
     merged = materialize(_merged_rows(acquired).select(PARCEL, *_FEATURE_SOURCES, "gaps", is_ordinary))
-    kept = merged.where(missing.is_complete(merged, "gaps", REQUIRED_SHARE) & F.col("is_ordinary"))
+    kept = merged.where(missing.is_complete(merged, "gaps", required_share) & F.col("is_ordinary"))
     whole_codes = kept.withColumns({name: whole_part(name) for name in ("fips", "city_id")})
     return with_features(whole_codes).select(*domain.CLEANED_COLUMNS)
 

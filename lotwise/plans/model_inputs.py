@@ -1,5 +1,7 @@
 """Split and scaled inputs for the models of the estimate's error. Only train rows ever enter a scaling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.encoding import with_indicators
@@ -9,6 +11,7 @@ from lotwise.operators.splits import SPLIT, SplitPlan, is_train, with_exact_spli
 from lotwise.plans.cleaning import cleaned_table
 from lotwise.plans.domain import COORDINATES, ERROR, MEASURE_COLUMNS, PARCEL, PARCEL_SPLIT
 from lotwise.sources.schemas import ROLL
+from lotwise.sources.scratch import materialize_from, releasing_scratch
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table
 
@@ -33,18 +36,26 @@ SCALED_FEATURES = tuple(name for name in ERROR_FEATURES if name not in UNSCALED_
 COUNTY_INDICATORS = {"county_orange": "Orange", "county_ventura": "Ventura", "county_la": "LA"}
 POOLED_FEATURES = (*SCALED_FEATURES, *UNSCALED_FEATURES, *COUNTY_INDICATORS)
 
+COUNTY_SCALING_TABLE = "county_feature_scaling"
+
 
 def split_table(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """The cleaned table with each parcel's `split`."""
     return with_split(cleaned_table(spark, data_dir, stage_dir), PARCEL, PARCEL_SPLIT)
 
 
+def stored_split_table(spark: SparkSession, data_dir: str, stage_dir: str | None, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the `split_table` in scratch space, so that a job of many passes cleans and splits only once."""
+    return materialize_from(lambda: split_table(spark, data_dir, stage_dir).select(SPLIT, *dict.fromkeys(columns)))
+
+
 def with_pooled_features(sales: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Scale the features of a split table, saving the scaling, and add the county indicators."""
     scaling = outputs.save("feature_scaling", fit_standard_scaling(sales.where(is_train()), SCALED_FEATURES))
     return with_indicators(standardize(sales, scaling, SCALED_FEATURES), "county_name", COUNTY_INDICATORS)
 
 
+@releasing_scratch()
 def prepare_model_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage_dir: str | None = None
 ) -> DataFrame:
@@ -68,7 +79,7 @@ def standardize_by_county(
     county = ["county_name"]
     sales = split_table(spark, data_dir, stage_dir).dropna(subset=county)
     fitted = fit_standard_scaling(sales.where(is_train()), ERROR_FEATURES, county)
-    scaling = OutputFolder(spark, output_dir).save("county_feature_scaling", fitted)
+    scaling = OutputFolder(spark, output_dir).save(COUNTY_SCALING_TABLE, fitted)
     return standardize(sales, scaling, ERROR_FEATURES, county).select(PARCEL, *county, SPLIT, *ERROR_FEATURES, ERROR)
 
 

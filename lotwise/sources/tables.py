@@ -24,6 +24,13 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)))
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short text that changes when a file of the named tables is added, removed or rewritten. No file is opened."""
+    paths = [child_path(data_dir, f"{name}.parquet") for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("lower(hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A table of a few given rows. Going through Arrow tells Spark its size and starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
