@@ -1,24 +1,44 @@
-"""First looks at the input tables and the acquired table."""
+"""First looks at the input tables, the acquired table and the cleaned table."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import floating_columns
+from lotwise.functions.columns import numeric_columns
 from lotwise.functions.labels import all_matches
-from lotwise.operators.distributions import histogram
+from lotwise.operators.distributions import distribution_shift, histogram
 from lotwise.operators.missing import column_info, nan_to_null
 from lotwise.operators.profile import STATISTICS, describe, first_rows, value_counts
 from lotwise.operators.reshape import stack_numbers, union_all
 from lotwise.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 from lotwise.plans.acquisition import acquired_table
-from lotwise.plans.domain import ERROR, PARCEL, is_identifier
+from lotwise.plans.cleaning import clean, cleaned_table
+from lotwise.plans.domain import CLEANED_COLUMNS, COORDINATES, COUNTY_COLUMNS, ERROR, PARCEL, SHORT_NAMES, is_identifier
 from lotwise.sources.schemas import CUSTOMERS, HOME_VALUES, ROLL, SALES
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, materialize_from
 from lotwise.sources.store import OutputFolder
 from lotwise.sources.tables import read_table, read_tables
 
 PROFILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+# The measures that the acquired and the cleaned table share.
+SHARED_MEASURES = (
+    *(name for name in CLEANED_COLUMNS if name in SHORT_NAMES.values() and name not in COUNTY_COLUMNS),
+    *COORDINATES,
+    ERROR,
+)
+
+_DERIVED_TABLES = {"acquired": acquired_table, "cleaned": cleaned_table}
+
+
+def profiled_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """What the `table` option of a profiling job names: an input table, 'acquired' or 'cleaned'."""
+    if table in _DERIVED_TABLES:
+        return materialize_from(lambda: _DERIVED_TABLES[table](spark, data_dir))
+    return read_table(spark, data_dir, table)
+
 
 def preview_first_parcels(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The parcels with the smallest numbers: a preview that is the same however the roll is stored."""
@@ -34,24 +54,25 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_report(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
     """How many values each column lacks, as a count and as a fraction from 0 to 1."""
-    return column_info(read_table(spark, data_dir, table)).select("name", "num_rows_missing", "pct_rows_missing")
+    return _nulls(profiled_table(spark, data_dir, table))
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measure. Codes and identifiers are left out."""
-    rows = read_table(spark, data_dir, table)
-    return describe(rows, floating_columns(rows))
+    rows = profiled_table(spark, data_dir, table)
+    return describe(rows, _measures(rows))
 
 
 def value_counts_all_columns(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
     """Every distinct value of every column with its count and its place by frequency."""
-    return value_counts(read_table(spark, data_dir, table))
+    return value_counts(profiled_table(spark, data_dir, table))
 
 
 def zero_value_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels that may not be homes: one row for each of living area, lot and bedrooms that is zero."""
     zeros = {name: F.col(name) == 0 for name in ("calculatedfinishedsquarefeet", "lotsizesquarefeet", "bedroomcnt")}
-    suspects = nan_to_null(read_table(spark, data_dir, ROLL).select(PARCEL, "propertylandusetypeid", *zeros))
+    roll = read_table(spark, data_dir, ROLL)
+    suspects = nan_to_null(roll.where(reduce(or_, zeros.values())).select(PARCEL, "propertylandusetypeid", *zeros))
     return suspects.select(PARCEL, F.explode(all_matches(zeros)).alias("zero_column"), "propertylandusetypeid", *zeros)
 
 
@@ -60,12 +81,34 @@ def profile_acquired_properties(spark: SparkSession, data_dir: str, output_dir:
 
     Also saves a 50-bin histogram of the log error and the counts of each number of pools.
     """
-    acquired = materialize(acquired_table(spark, data_dir))
     outputs = OutputFolder(spark, output_dir)
-    outputs.save("acquired_error_histogram", _error_histogram(acquired))
-    outputs.save("acquired_pool_counts", _pool_counts(acquired))
-    profile = column_info(acquired).join(describe(acquired), "name", "left")
-    return profile.select("name", "data_type", "n_rows", "num_rows_missing", "pct_rows_missing", *STATISTICS)
+
+    def build() -> DataFrame:
+        acquired = materialize(acquired_table(spark, data_dir))
+        outputs.save("acquired_error_histogram", _error_histogram(acquired))
+        outputs.save("acquired_pool_counts", _pool_counts(acquired))
+        profile = column_info(acquired).join(describe(acquired), "name", "left")
+        return profile.select("name", "data_type", "n_rows", "num_rows_missing", "pct_rows_missing", *STATISTICS)
+
+    return materialize_from(build)
+
+
+def profile_cleaning_effect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How far cleaning moves each measure: its counts and mean before and after, and the shift of its distribution.
+
+    Also saves the missing values and the value counts of every column of both tables.
+    """
+    outputs = OutputFolder(spark, output_dir)
+
+    def compare() -> DataFrame:
+        acquired = materialize(acquired_table(spark, data_dir))
+        before, after = acquired.withColumnsRenamed(SHORT_NAMES), materialize_from(lambda: clean(acquired))
+        for name, rows in {"acquired": before, "cleaned": after}.items():
+            outputs.save(f"{name}_null_report", _nulls(rows))
+            outputs.save(f"{name}_value_counts", value_counts(rows))
+        return distribution_shift(before, after, SHARED_MEASURES)
+
+    return materialize_from(compare)
 
 
 def acquired_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +118,16 @@ def acquired_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantile_profile(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
     """Seven quantiles of every measure from one pass, each within a thousandth of the rows of its true rank."""
-    rows = read_table(spark, data_dir, table)
+    rows = profiled_table(spark, data_dir, table)
     levels = {str(percent): percent / 100 for percent in PROFILE_PERCENTS}
-    estimates = approx_quantiles(stack_numbers(rows, floating_columns(rows)), "value", levels, by=["name"])
+    estimates = approx_quantiles(stack_numbers(rows, _measures(rows)), "value", levels, by=["name"])
     stacked = estimates.unpivot(["name", "n"], list(levels), "percent", "value")
     return stacked.select("name", F.col("percent").cast("int"), "n", "value")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, table: str = ROLL) -> DataFrame:
     """About how many distinct values each column has, and exactly whether it has just one."""
-    return approx_distinct(read_table(spark, data_dir, table))
+    return approx_distinct(profiled_table(spark, data_dir, table))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -93,6 +136,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     return frequent_values(roll.drop(*filter(is_identifier, roll.columns)), share)
 
 
+def _nulls(rows: DataFrame) -> DataFrame:
+    return column_info(rows).select("name", "num_rows_missing", "pct_rows_missing")
+
+
+def _measures(rows: DataFrame) -> list[str]:
+    return [name for name in numeric_columns(rows) if not is_identifier(name)]
+
+
 def _error_histogram(acquired: DataFrame) -> DataFrame:
     return histogram(acquired, ERROR, 50)
 

@@ -29,6 +29,18 @@ def test_filters_and_column_choice_reach_the_roll(awkward, only_lookups_are_smal
     assert "IsNotNull(latitude)" in scan.partition("PushedFilters: ")[2]
 
 
+def test_the_search_for_zeros_reaches_the_scan(awkward, only_lookups_are_small):
+    scan = scan_of("properties_2017", final_plan(awkward.run(JOBS["zero_value_parcels"])))
+    assert "EqualTo(bedroomcnt,0.0)" in scan.partition("PushedFilters: ")[2]
+
+
+def test_cleaning_without_a_stage_gives_the_same_rows_and_leaves_no_scratch(awkward, tmp_path, own_scratch):
+    cleaned = awkward.run(JOBS["clean_properties"], stage_dir=None, output_dir=tmp_path)
+    assert_same_table(cleaned, awkward.defined("clean_properties"))
+    assert awkward.run(JOBS["assign_clusters"], stage_dir=None, output_dir=tmp_path).count() == cleaned.count()
+    assert not any(own_scratch.iterdir())
+
+
 def test_acquisition_shuffles_the_roll_and_the_sales_once_each(awkward, only_lookups_are_small):
     plan = final_plan(awkward.run(JOBS["acquire_properties"]))
     assert len(re.findall(r"Exchange hashpartitioning\(parcelid#\d+L, .*_salt", plan)) == 2
