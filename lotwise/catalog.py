@@ -52,6 +52,7 @@ _JOBS = (
     profiling.value_counts_all_columns,
     profiling.zero_value_parcels,
     profiling.profile_acquired_properties,
+    profiling.profile_cleaning_effect,
     profiling.acquired_error_histogram,
     profiling.approx_quantile_profile,
     profiling.approx_distinct_counts,
@@ -99,6 +100,8 @@ _JOBS = (
     clustering.cluster_error_intervals,
     clustering.cluster_map_grid,
     error_models.county_error_models,
+    error_models.score_extract_errors,
+    error_models.eliminate_error_features,
     error_models.error_model_with_clusters,
     error_models.error_model_scores,
     value_models.county_model_tables,
@@ -120,3 +123,34 @@ _JOBS = (
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
+
+# The jobs that read their result from a table which they keep in their output folder, with that table's name.
+RESULT_TABLES = {
+    acquisition.cache_acquired_snapshot: "acquired_snapshot",
+    landing.land_acquired_table: "acquired",
+    landing.land_customers: "customers",
+    extracts.load_snapshot_csv: extracts.PARSED_TABLE,
+    extracts.load_extract_files: extracts.PARSED_TABLE,
+    extracts.snapshot_rejected_lines: extracts.QUARANTINE_TABLE,
+    cleaning.clean_properties: "clean_properties",
+    cleaning.clean_from_snapshot: "clean_properties",
+    cleaning.merge_identical_parcels: "merged_parcels",
+    cleaning.outlier_rule_rejects: "checked_sales",
+    customers.prepare_mall_customers: "prepared_customers",
+    model_inputs.prepare_model_inputs: "model_inputs",
+    clustering.assign_clusters: "clustered_sales",
+    clustering.label_roll_locations: "labelled_roll",
+    clustering.cluster_error_tests: "cluster_error_tests",
+    error_models.score_extract_errors: "scored_extract_sales",
+    error_models.error_model_with_clusters: "error_predictions",
+    value_models.county_model_tables: "county_model_tables",
+    value_models.fit_simple_value_models: value_models.SIMPLE.table_name,
+    value_models.fit_extended_value_models: value_models.EXTENDED.table_name,
+    value_models.score_roll_values: "scored_parcels",
+    value_evaluation.compare_value_models: "value_model_comparison",
+    value_evaluation.holdout_value_models: "value_model_holdout",
+    sale_streams.stream_latest_sales: "latest_sales",
+    sale_streams.stream_monthly_county_error: "monthly_errors",
+    sale_streams.stream_value_scoring: "scored_sales",
+    extract_streams.stream_snapshot_ingest: "ingest_report",
+}

@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
-from lotwise.catalog import JOBS
+from lotwise.catalog import JOBS, RESULT_TABLES
 from lotwise.session import build_session
 from lotwise.sources.database import Database
 from lotwise.sources.store import OutputFolder
@@ -19,11 +19,11 @@ _CONVERTERS: dict[Any, Callable[[str], Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "lotwise") -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="lotwise", description="Run a job on property, sales or customer tables.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -35,15 +35,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its first rows. The result of a job that saves nothing itself is saved under its name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, job = options["job"], JOBS[options["job"]]
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "lotwise") -> None:
+    """Run one job and print its first rows. A result that the job does not store itself is saved under its name."""
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    name, job = options["job"], jobs[options["job"]]
     spark = build_session(f"lotwise {name}")
     parameters = inspect.signature(job).parameters
     result = job(spark, **{key: value for key, value in options.items() if key in parameters})
-    if options["output_dir"] and "output_dir" not in parameters:
-        result = OutputFolder(spark, options["output_dir"]).save(name, result)
+    if options["output_dir"]:
+        outputs = OutputFolder(spark, options["output_dir"])
+        if job not in RESULT_TABLES:
+            result = outputs.save(name, result)
+        print(f"The result is in {outputs.table(RESULT_TABLES.get(job, name)).path}")
     if options["show"]:
         result.show(options["show"])
 

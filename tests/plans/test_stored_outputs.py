@@ -1,10 +1,13 @@
 """What the jobs leave behind, and how they behave when run again or after a stop."""
 
 from datetime import date
+from functools import wraps
+from inspect import signature
 from pathlib import Path
 
 import pytest
 
+from lotwise.catalog import JOBS
 from lotwise.cli import build_parser, main
 from lotwise.plans import acquisition, cleaning, customers, extracts, landing, profiling, refresh
 from lotwise.plans.clustering import label_roll_locations
@@ -67,10 +70,21 @@ def test_a_refreshed_table_equals_a_rebuilt_one_even_after_a_stop(awkward, outpu
         assert_same_table(acquisition.pack_lookups(stored.read()), awkward.defined("acquire_properties"))
 
 
+def test_late_tied_and_replayed_batches_add_up_to_the_acquired_table(spark, awkward, outputs):
+    tables = read_tables(spark, awkward.folder, acquisition.SOURCE_TABLES)
+    # Half of the study year comes first, then the sales that delete parcels, then the rest of the year.
+    arrival = "if(year(transactiondate) > 2017, 1, array(0, 0, 2, 3)[pmod(hash(parcelid, logerror), 4)])"
+    stored = KeyedTable(outputs.table("acquired_current", ACQUIRED_SCHEMA), ["parcelid"], max_writes=2)
+    for batch in (0, 1, 0, 2, 2, 3, 1):
+        refresh.merge_sales(stored, tables["predictions_2017"].where(f"{arrival} = {batch}"), tables, batch)
+    assert_same_table(acquisition.pack_lookups(stored.read()), awkward.defined("acquire_properties"))
+
+
 def test_loading_extracts_quarantines_the_bad_lines(awkward, outputs):
     awkward.run(extracts.load_snapshot_csv, output_dir=outputs.path)
-    assert_same_table(outputs.table("extract_rows").read(), awkward.defined("extract_rows"))
-    assert_same_table(outputs.table("extract_quarantine").read(), awkward.defined("snapshot_rejected_lines"))
+    stored = outputs.table("extract_lines").read()
+    assert_same_table(extracts.loaded_rows(stored), awkward.defined("extract_rows"))
+    assert_same_table(extracts.rejected_lines(stored), awkward.defined("snapshot_rejected_lines"))
 
 
 def test_extracts_load_the_same_from_files(spark, small, tmp_path):
@@ -135,6 +149,38 @@ def test_the_command_line_runs_a_job_and_saves_its_result(small, outputs, capsys
     assert outputs.table("logerror_histogram").read().count() == 7
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "one_hot_text_columns",
+        "standardize_by_county",
+        "profile_acquired_properties",
+        "county_error_models",
+        "kmeans_location",
+        "kmeans_house_traits",
+        "refresh_acquired_table",
+    ],
+)
+def test_the_command_line_saves_the_result_of_a_job_with_side_tables(small, outputs, name):
+    results = []
+
+    @wraps(JOBS[name])
+    def job(*arguments, **options):
+        results.append(JOBS[name](*arguments, **options))
+        return results[0]
+
+    stage = ["--stage-dir", small.stage_dir] * ("stage_dir" in signature(job).parameters)
+    main([name, "--data-dir", small.folder, "--output-dir", outputs.path, "--show", "0", *stage], {name: job})
+    assert_same_table(outputs.table(name).read(), results[0].toArrow())
+    assert outputs.table(name).obsolete_paths() == [] and len(list(Path(outputs.path).iterdir())) > 1
+
+
+def test_the_command_line_does_not_save_a_stored_result_again(small, outputs, capsys):
+    main(["county_model_tables", "--data-dir", small.folder, "--output-dir", outputs.path])
+    (write,) = Path(outputs.path).glob("*/*")
+    assert str(write.parent) in capsys.readouterr().out
+
+
 def test_the_command_line_reads_options_by_their_types():
     parser = build_parser()
     options = parser.parse_args(["refresh_acquired_table", "--data-dir", "in", "--batch-start", "2017-09-01"])
