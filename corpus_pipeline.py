@@ -5,6 +5,8 @@ labels. All but the last return the columns they were given, whatever other colu
 and `n_chars`. Texts of any length are processed whole, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lotwise.llm.mixing import mix_domains, repeat_copies
 from lotwise.llm.quality import judge_quality, with_signals
 from lotwise.llm.repeats import remove_repeated_bytes
 from lotwise.llm.simhash import drop_near_duplicates
-from lotwise.sources.scratch import materialize, release
+from lotwise.sources.scratch import materialize_from, release
 
 _USED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 
@@ -71,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is written as Parquet to shared storage and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), bulky=True)
+        earlier, docs = docs, materialize_from(partial(stage, spark, docs, sf_dir), bulky=True)
         release(earlier)
     return docs
 
