@@ -3,6 +3,9 @@
 The rule is that of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006): count the open sequences
 by the room they have left, and put each piece where the sum of the squared counts becomes smallest. That keeps gaps
 of many different sizes on offer, so most later pieces find one that they fill exactly.
+
+The paper's endless stream makes it worth opening a sequence just for its gap. A corpus ends and would leave such gaps
+unfilled, so here the rule chooses among the open sequences, and a new one is opened only for a piece that fits in none.
 """
 
 from collections import defaultdict
@@ -79,17 +82,16 @@ class SumOfSquaresPacker:
     def place(self, size: int) -> tuple[int, int]:
         """Put a piece into a sequence, and return that sequence's number and the piece's offset in it."""
         counts = self._counts
-        gaps = np.append(np.flatnonzero(counts[size:]) + size, self._capacity)
-        # One count rises and one falls. Sequences that are full or still empty are not counted.
-        rise = np.where(gaps > size, 2 * counts[gaps - size] + 1, 0)
-        fall = np.maximum(2 * counts[gaps] - 1, 0)
-        gap = int(gaps[np.argmin(rise - fall)])
-        if gap == self._capacity:
-            sequence = self._sequences
-            self._sequences += 1
-        else:
+        gaps = np.flatnonzero(counts[size:]) + size
+        if len(gaps):
+            # One count falls, and another rises unless the sequence is then full.
+            change = 1 - 2 * counts[gaps] + np.where(gaps > size, 2 * counts[gaps - size] + 1, 0)
+            gap = int(gaps[change.argmin()])
             sequence = self._with_gap[gap].pop()
             counts[gap] -= 1
+        else:
+            gap, sequence = self._capacity, self._sequences
+            self._sequences += 1
         if gap > size:
             self._with_gap[gap - size].append(sequence)
             counts[gap - size] += 1

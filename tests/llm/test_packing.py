@@ -51,10 +51,10 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
 
     chance, packer, loads = random.Random(1), SumOfSquaresPacker(30), []
     for size in (chance.randint(1, 30) for _ in range(400)):
+        fitting = [(number, load) for number, load in enumerate(loads) if load + size <= 30]
         options = {
             number: (squares([*loads[:number], load + size, *loads[number + 1 :]]), -load)
-            for number, load in enumerate([*loads, 0])
-            if load + size <= 30
+            for number, load in fitting or [(len(loads), 0)]
         }
         sequence, offset = packer.place(size)
         assert options[sequence] == min(options.values()) == (options[sequence][0], -offset)
