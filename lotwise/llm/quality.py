@@ -6,7 +6,7 @@ good documents. Since a stricter level rejects all that a looser one does, testi
 testing several strata does, and gets Bonferroni's. Everything here runs as Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -164,18 +164,33 @@ def _passed(rules: Sequence[Rule]) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorting a text's phrases brings the equal ones together, so no phrase leaves its row."""
-    last = F.size(tokens) - _REPEAT_WORDS
+    """Sorting a text's phrases brings the equal ones together, so no phrase leaves its row.
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(tokens[start + step] for step in range(_REPEAT_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Plain numbers sort many times faster than texts. So the phrases' hashes are sorted first, with the position in
+    their lower half, and only the phrases that share a hash are compared.
+    """
+    steps = range(_REPEAT_WORDS)
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*(tokens[start + step] for step in steps)).cast("long"), 32) + start
+
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1)
+        return F.struct(F.slice(tokens, start.cast("int") + 1, _REPEAT_WORDS).alias("words"), start.alias("start"))
 
-    def covered(phrases: Column) -> Column:
-        def places(i: Column) -> Column:
-            return F.array(*(phrases[j]["start"] + step for j in (i - 1, i) for step in range(_REPEAT_WORDS)))
+    keys = F.transform(F.sequence(F.lit(0), F.size(tokens) - _REPEAT_WORDS), hashed)
+    suspects = F.transform(_recurring(keys, lambda key: F.shiftright(key, 32)), spelt_out)
+    starts = _recurring(suspects, lambda phrase: phrase["words"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + steps[-1])))))
 
-        repeats = F.filter(F.sequence(F.lit(1), last), lambda i: phrases[i]["phrase"] == phrases[i - 1]["phrase"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), last), phrase_at)), covered)
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key`, the part that they sort by first, with another."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
+        )
+
+    return let(F.sort_array(items), with_equal_neighbour)
