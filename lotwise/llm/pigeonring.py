@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.components import LINKS, Forest, connected_components
 from lotwise.llm.frames import part_of, parts_for
 from lotwise.operators.joins import lookup_join
+from lotwise.session import shuffle_partitions
 from lotwise.sources.scratch import materialized, release
 
 BUCKET_ROWS = 1_000
@@ -107,7 +108,8 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, bucket_rows:
         entries = lookup_join(entries, crowded, ["bucket"], "left", rows_column="size").withColumn("chunks", chunks)
         entries = entries.withColumn("chunk", part_of(F.col("chunks"), "bucket", "fingerprint"))
         cells = entries.select("fingerprint", "start", (F.col("bucket").bitwiseXOR(F.col("chunk"))).alias("cell"))
-        tasks = cells.withColumn("task", part_of(parts_for(count * len(masks), _ROWS_PER_TASK), "cell"))
+        parts = max(parts_for(count * len(masks), _ROWS_PER_TASK), shuffle_partitions(cells.sparkSession))
+        tasks = cells.withColumn("task", part_of(parts, "cell"))
         stars = connected_components(tasks.groupBy("task").applyInArrow(lambda rows: _link_cells(ring, rows), LINKS))
         if crowded.isEmpty():
             return stars
