@@ -35,7 +35,8 @@ class HotKeys:
         # More salts mean more copies of a lookup row, so a key needs that many more rows to be worth them.
         threshold = HOT_KEY_ROWS * self._salt_count // _MIN_SALTS
         hottest = counts.where(F.col(rows_column) >= threshold).orderBy(F.desc(rows_column)).limit(MAX_HOT_KEYS)
-        self._rows = hottest.withColumn("_hash", F.expr(self._hash)).drop(rows_column).toArrow()
+        hottest = hottest.withColumn("_hash", F.expr(self._hash)).drop(rows_column)
+        self._rows, self._schema = hottest.collect(), hottest.schema
 
     @classmethod
     def of(cls, df: DataFrame, key: Sequence[str], extra: Sequence[Column] = ()) -> "HotKeys":
@@ -43,11 +44,11 @@ class HotKeys:
         return cls(df.groupBy(*key).agg(F.count("*").alias("_rows"), *extra), key, "_rows")
 
     def __len__(self) -> int:
-        return self._rows.num_rows
+        return len(self._rows)
 
     def table(self) -> DataFrame:
         """The hot keys with their extra columns, ready to be broadcast: there are at most `MAX_HOT_KEYS`."""
-        return F.broadcast(self._spark.createDataFrame(self._rows.drop_columns("_hash")))
+        return F.broadcast(self._spark.createDataFrame(self._rows, self._schema).drop("_hash"))
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Add a `SALT` that deals the rows of each hot key over all shuffle partitions."""
@@ -61,6 +62,6 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
     def _salts(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self._rows["_hash"].to_pylist())
+        hashes = ", ".join(f"{row['_hash']}L" for row in self._rows)
         is_hot = F.expr(f"{self._hash} IN ({hashes})")
         return F.when(is_hot, self._salt_count).otherwise(1)
