@@ -47,6 +47,7 @@ def assign_shards(
     A null or negative size counts as zero, and a whole group as at least one. Rows with a null group are one group.
     Hashes break the ties between groups of equal size and set the order within a shard. Repeated rows each take their
     size and a slot of their own. For long values, pass a digest as the group.
+    An empty table gives no rows. Added columns replace input columns of their names, and all others pass through.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
@@ -64,8 +65,8 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard with the rows by slot."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` to a new path: a folder per shard, whose files follow the slots."""
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Allotment]:

@@ -110,8 +110,9 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert checked_loads(found := placed.collect()) == [8, 8] and len(found) == len(rows)
     assert_clashing_columns_survive(found)
     write_shards(placed, str(tmp_path / "out"))
-    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in tmp_path.glob("out/shard=*/*.parquet")]
-    assert len(slots) == 2 and all(own == list(range(len(own))) for own in slots)
+    files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
+    stored = [(file.parent.name, slot) for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert stored == sorted((f"shard={row.shard}", row.slot) for row in found)
 
 
 def test_an_empty_table_and_bad_settings(spark):
