@@ -16,7 +16,7 @@ LINKS_PER_TASK = 200_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Link every `node` straight to its `root`, the smallest node it can reach. Roots themselves get no row.
 
-    `links` has the same two columns, in any direction. In each round, tasks contract a bounded share of the links to
+    `links` has the same two columns, in any direction. In each pass, tasks contract a bounded share of the links to
     stars, and then every node skips to its root's root, so long paths shrink by a factor. A root's links are never
     gathered in one task, however large its component.
     """

@@ -52,7 +52,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """By prefix doubling. Each round sorts only the suffixes that are still tied."""
+    """By prefix doubling. Each pass sorts only the suffixes that are still tied."""
     size = len(symbols)
     padded, keys = np.append(symbols, np.zeros(_FIRST_DEPTH, np.int64)), np.zeros(size, np.int64)
     for step in range(_FIRST_DEPTH):

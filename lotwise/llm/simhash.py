@@ -49,6 +49,7 @@ def with_components(
     Equal fingerprints are merged before any are compared, so a flood of copies costs no more than one document. A row
     with a null id still links others, and its component is null only if no member has an id. A row with a null
     fingerprint gets null. Sharing an id does not link rows. `bucket_rows` only bounds the work of a task.
+    An empty table gives no rows. Added columns replace input columns of their names, and all others pass through.
     """
     work = materialize(carry(rows, id=id_column, fingerprint=fingerprint_column), bulky=True)
     leaders = _leaders(work, max_distance, bucket_rows)
@@ -66,6 +67,7 @@ def drop_near_duplicates(
     """Exactly one row of each component of near duplicates: that with the smallest id, null ids coming last.
 
     Null texts and texts without words are all duplicates of each other. Of rows that tie, a hash picks one.
+    Texts of any length count whole, an empty table gives no rows, and all columns pass through, whatever their names.
     """
     work = carry(docs, id=id_column, fingerprint=simhash(text_column, shingle_words))
     work = materialize(work.withColumn("tie", content_hash(docs)), bulky=True)

@@ -30,7 +30,7 @@ def token_pieces(
 
     A document is its token ids followed by `end_id`, so a null or empty text has one token. One that is longer than
     `max_length`, however long, is cut into pieces of that length, the remainder going first. Repeated rows give
-    repeated pieces, a null id stays null, and other columns are ignored.
+    repeated pieces, a null id stays null, other columns are ignored, and an empty table gives no rows.
 
     `tokenizer_file` is a byte-level BPE in the format of the `tokenizers` library. It is read where the application
     is submitted and sent to the executors.
