@@ -72,9 +72,10 @@ def drop_near_duplicates(
     work = carry(docs, id=id_column, fingerprint=simhash(text_column, shingle_words))
     work = materialize(work.withColumn("tie", content_hash(docs)), bulky=True)
     leaders = _leaders(work, max_distance, BUCKET_ROWS).where(F.col("fingerprint") == F.col("leader.fingerprint"))
-    copy = F.row_number().over(Window.partitionBy("leader").orderBy("tie"))
-    candidates = work.withColumn("leader", _precedence()).withColumn("copy", copy).where(F.col("copy") == 1)
-    return restore(candidates.join(leaders.select("leader"), "leader", "left_semi"), docs)
+    # With the key as plain text, the window and the join share one shuffle of the documents.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
+    candidates = work.withColumn("key", F.to_json(_precedence())).withColumn("copy", copy).where(F.col("copy") == 1)
+    return restore(candidates.join(leaders.select(F.to_json("leader").alias("key")), "key", "left_semi"), docs)
 
 
 def _precedence() -> Column:
