@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
-from lotwise.operators.joins import lookup_join
 from lotwise.operators.skew import SALT, HotKeys
 from lotwise.sources.scratch import materialize
 
@@ -66,5 +65,6 @@ def with_position(df: DataFrame, name: str, by: str, order: Sequence[ColumnOrNam
     before = F.sum("slice_rows").over(Window.partitionBy(by).orderBy("slice")) - F.col("slice_rows")
     starts = materialize(sizes.withColumn("slice_start", before))
     place = F.row_number().over(Window.partitionBy(by, "slice").orderBy(*order)) - 1
-    joined = lookup_join(sliced, starts, [by, "slice"], rows_column="slice_rows")
+    # The starts grow with the rows, and a sorted join shares its shuffle with the numbering.
+    joined = sliced.join(starts.hint("merge"), [by, "slice"])
     return joined.select(*df.columns, (F.col("slice_start") + place).alias(name))
