@@ -42,7 +42,7 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join to a `lookup` that has one row, or just a few, per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over all shuffle partitions, and
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over many shuffle partitions, and
     only those keys' lookup rows are copied to meet them. Finding hot keys takes one pass over the keys of `df`,
     unless the lookup already counts them in `rows_column`.
     """

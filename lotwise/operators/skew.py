@@ -1,5 +1,6 @@
 """Finding the keys that hold a large share of a table's rows, and spreading them over all tasks."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from lotwise.session import shuffle_partitions
 
 SALT = "_salt"
 
-# A hot key has at least this many rows. Only the largest are salted: any other holds under a thousandth of the rows
-# and is shuffled as usual, so the limit never changes a result.
+# A hot key has at least this many rows. Only the largest are salted: this many, or one for each shuffle partition if
+# those are more. Any other key holds less than a partition's even share, and is shuffled as usual.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
@@ -31,11 +32,12 @@ class HotKeys:
         types = dict(counts.dtypes)
         self._hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(name)} AS {types[name]})" for name in key))
         self._spark = counts.sparkSession
-        self._salt_count = max(shuffle_partitions(self._spark), _MIN_SALTS)
-        # More salts mean more copies of a lookup row, so a key needs that many more rows to be worth them.
-        threshold = HOT_KEY_ROWS * self._salt_count // _MIN_SALTS
-        hottest = counts.where(F.col(rows_column) >= threshold).orderBy(F.desc(rows_column)).limit(MAX_HOT_KEYS)
-        hottest = hottest.withColumn("_hash", F.expr(self._hash)).drop(rows_column)
+        partitions, rows = shuffle_partitions(self._spark), F.col(rows_column)
+        # Every salt costs a copy of the key's lookup row, so the salts double only when the key's rows do.
+        earned = _MIN_SALTS * F.pow(F.lit(2), F.floor(F.log2(rows / HOT_KEY_ROWS)))
+        salts = F.least(earned, F.lit(max(partitions, _MIN_SALTS))).cast("int")
+        hottest = counts.where(rows >= HOT_KEY_ROWS).orderBy(rows.desc()).limit(max(MAX_HOT_KEYS, partitions))
+        hottest = hottest.withColumns({"_hash": F.expr(self._hash), "_salts": salts}).drop(rows_column)
         self._rows, self._schema = hottest.collect(), hottest.schema
 
     @classmethod
@@ -47,11 +49,11 @@ class HotKeys:
         return len(self._rows)
 
     def table(self) -> DataFrame:
-        """The hot keys with their extra columns, ready to be broadcast: there are at most `MAX_HOT_KEYS`."""
-        return F.broadcast(self._spark.createDataFrame(self._rows, self._schema).drop("_hash"))
+        """The hot keys with their extra columns, ready to be broadcast: the data cannot raise their number."""
+        return F.broadcast(self._spark.createDataFrame(self._rows, self._schema).drop("_hash", "_salts"))
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Add a `SALT` that deals the rows of each hot key over all shuffle partitions."""
+        """Add a `SALT` that deals the rows of each hot key over more shuffle partitions the more rows it has."""
         # The hash separates different rows, and the input partition separates exact copies. Neither depends on the
         # order of the rows, so a retried task sends each row where the lost one did.
         content = F.hash(*map(quoted, columns_of_type(df, AtomicType))).cast("bigint")
@@ -62,6 +64,8 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
     def _salts(self) -> Column:
-        hashes = ", ".join(f"{row['_hash']}L" for row in self._rows)
-        is_hot = F.expr(f"{self._hash} IN ({hashes})")
-        return F.when(is_hot, self._salt_count).otherwise(1)
+        tiers = defaultdict(list)
+        for row in self._rows:
+            tiers[row["_salts"]].append(f"{row['_hash']}L")
+        cases = [f"WHEN {self._hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in tiers.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

@@ -1,6 +1,7 @@
 """Joins give the same rows by every route, and spread hot keys."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,25 @@ def test_hot_keys_beyond_the_limit_are_still_joined(as_if_large, monkeypatch, fa
     assert_same_rows(joins.lookup_join(facts, lookup, ["key"]), facts.join(lookup, "key"))
 
 
+def test_salts_follow_the_size_of_each_key_on_a_wide_shuffle(settings, table):
+    settings({"spark.sql.shuffle.partitions": "20000"})
+    counts = table("key int, rows long", [(1, 19_999), (2, 20_000), (3, 100_000), (4, 5_000_000), (5, 10**12)])
+    salted = skew.HotKeys(counts, ["key"], "rows").repeat(counts)
+    assert Counter(row.key for row in salted.collect()) == {1: 1, 2: 64, 3: 256, 4: 8_192, 5: 20_000}
+
+
+def test_a_wide_shuffle_salts_a_key_for_each_partition(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1500"})
+    counts = spark.range(2_000).selectExpr("id AS key", "50000 + id AS rows")
+    assert len(skew.HotKeys(counts, ["key"], "rows")) == 1_500
+
+
+def test_keys_with_different_numbers_of_salts_are_all_joined(as_if_large, settings, monkeypatch, facts, lookup):
+    settings({"spark.sql.shuffle.partitions": "256"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    assert_same_rows(joins.lookup_join(facts, lookup, ["key"], "left"), facts.join(F.broadcast(lookup), "key", "left"))
+
+
 def test_attach_matches_null_nan_and_both_zeros(as_if_large, table):
     rows = table("key double", [None, math.nan, -0.0, 0.0, 5.0] * 60)
     summary = table("key double, label string", [(None, "null"), (math.nan, "nan"), (0.0, "zero")])
