@@ -11,9 +11,15 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 DEFAULT_SETTINGS = {
+    # Recording the Python line of every column expression takes several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs of many passes and micro-batches generate the same classes again and again. With one class loader and room
+    # for all of them, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # HotSpot never compiles a longer method, and fusing operators over wide rows can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
