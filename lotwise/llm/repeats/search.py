@@ -29,7 +29,7 @@ from lotwise.llm.repeats.matcher import Anchors, Matcher, Texts
 from lotwise.llm.text import utf8
 from lotwise.operators.joins import equi_join, lookup_join
 from lotwise.operators.skew import HotKeys
-from lotwise.sources.scratch import materialize, materialized
+from lotwise.sources.scratch import materialize, materialized, release
 
 BLOCK_BYTES = 4 << 20
 COMMON_ANCHOR = 10_000
@@ -43,6 +43,7 @@ _VERDICTS = pa.schema({"to": _INT, "number": _INT, "repeated": _LONG})
 _LEDGER = pa.schema(
     {"row": _INT, "doc_id": _LONG, "text_hash": _LONG, "first": _INT, "windows": pa.int8(), "number": _INT}
 )
+_CUT = f"{BUNDLES}, stays boolean"
 _SPAN_LIST = "array<struct<start: long, end: long>>"
 _SPANS = f"doc_id long, text_hash long, spans {_SPAN_LIST}"
 
@@ -67,14 +68,18 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher, block_bytes: int, com
 
     reports = blocks.applyInArrow(lambda block: steps.report_anchors(block), BUNDLES)
     hits = dealer.deliver(reports, _REPORTS).applyInArrow(lambda shard: steps.find_hits(shard), BUNDLES)
-    answered = blocks.cogroup(dealer.deliver(hits, _HITS))
-    cut = answered.applyInArrow(lambda block, answers: steps.cut_excerpts(block, answers), f"{BUNDLES}, stays boolean")
-    with materialized(cut, bulky=True) as cut:
-        excerpts = dealer.deliver(cut.where("NOT stays"), _EXCERPTS)
-        verdicts = excerpts.applyInArrow(lambda shard: steps.compare_excerpts(shard), BUNDLES)
-        answered = cut.where("stays").groupBy("part").cogroup(dealer.deliver(verdicts, _VERDICTS))
-        spans = answered.applyInArrow(lambda ledger, answers: steps.join_spans(ledger, answers), _SPANS)
-        spans = materialize(spans, bulky=True)
+    # Storing the few hits frees the disk that the reports take before any excerpt is written.
+    with materialized(hits, bulky=True) as hits:
+        answered = blocks.cogroup(dealer.deliver(hits, _HITS))
+        cut = answered.applyInArrow(lambda block, answers: steps.cut_excerpts(block, answers), _CUT)
+        cut = materialize(cut, bulky=True)
+
+    excerpts = dealer.deliver(cut.where("NOT stays"), _EXCERPTS)
+    verdicts = excerpts.applyInArrow(lambda shard: steps.compare_excerpts(shard), BUNDLES)
+    answered = cut.where("stays").groupBy("part").cogroup(dealer.deliver(verdicts, _VERDICTS))
+    spans = answered.applyInArrow(lambda ledger, answers: steps.join_spans(ledger, answers), _SPANS)
+    spans = materialize(spans, bulky=True)
+    release(cut)
 
     # The spans grow with the corpus and take many times their stored size, so they are not left to be broadcast.
     joined = (lookup_join if has_hot_ids else equi_join)(rows, spans.hint("merge"), ["doc_id", "text_hash"], "left")
