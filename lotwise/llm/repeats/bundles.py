@@ -39,6 +39,14 @@ class Dealer:
         rows, starts = rows.take(order), run_starts(parts)
         return bundled(parts[starts], [rows[low:high] for low, high in pairwise([*starts.tolist(), len(rows)])])
 
+    def waves(self, bundles: DataFrame) -> list[DataFrame]:
+        """Split packed bundles into shares to deliver one after the other. All rows for a part are in one share.
+
+        There are two for each pass, so a share's shuffles take about half the bundles' size, however many passes.
+        """
+        count = 2 * len(self.strides)
+        return [bundles.where(f"(part div {self.strides[0]}) % {count} = {wave}") for wave in range(count)]
+
     def deliver(self, bundles: DataFrame, schema: pa.Schema, step: int = 1) -> GroupedData:
         """Group packed bundles by the part that their rows are meant for."""
         if step == len(self.strides):

@@ -28,6 +28,7 @@ from lotwise.llm.repeats.bundles import BUNDLES, Dealer, bundled, unbundled
 from lotwise.llm.repeats.matcher import Anchors, Matcher, Texts
 from lotwise.llm.text import utf8
 from lotwise.operators.joins import equi_join, lookup_join
+from lotwise.operators.reshape import union_all
 from lotwise.operators.skew import HotKeys
 from lotwise.sources.scratch import materialize, materialized, release
 
@@ -74,12 +75,15 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher, block_bytes: int, com
         cut = answered.applyInArrow(lambda block, answers: steps.cut_excerpts(block, answers), _CUT)
         cut = materialize(cut, bulky=True)
 
-    excerpts = dealer.deliver(cut.where("NOT stays"), _EXCERPTS)
-    verdicts = excerpts.applyInArrow(lambda shard: steps.compare_excerpts(shard), BUNDLES)
-    answered = cut.where("stays").groupBy("part").cogroup(dealer.deliver(verdicts, _VERDICTS))
+    verdicts = []
+    for wave in dealer.waves(cut.where("NOT stays")):
+        compared = dealer.deliver(wave, _EXCERPTS).applyInArrow(lambda shard: steps.compare_excerpts(shard), BUNDLES)
+        verdicts.append(materialize(compared, bulky=True))
+
+    answered = cut.where("stays").groupBy("part").cogroup(dealer.deliver(union_all(verdicts), _VERDICTS))
     spans = answered.applyInArrow(lambda ledger, answers: steps.join_spans(ledger, answers), _SPANS)
     spans = materialize(spans, bulky=True)
-    release(cut)
+    release(cut, *verdicts)
 
     # The spans grow with the corpus and take many times their stored size, so they are not left to be broadcast.
     joined = (lookup_join if has_hot_ids else equi_join)(rows, spans.hint("merge"), ["doc_id", "text_hash"], "left")

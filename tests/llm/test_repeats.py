@@ -4,6 +4,7 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -68,6 +69,15 @@ def test_dealing_in_several_passes_changes_nothing(spark, corpus, monkeypatch):
     assert all(list(map(tuple, row.removed_spans)) == runs(expected[row.doc_id, row.text], True) for row in found)
 
 
+@pytest.mark.parametrize("parts, shares", [(200, 2), (7_500, 4)])
+def test_waves_are_even_and_never_split_a_part(spark, parts, shares):
+    dealer, rows = bundles.Dealer.among(parts), pa.table({"to": np.arange(parts)})
+    packed = spark.createDataFrame(pa.concat_tables(dealer.pack(rows, here) for here in (0, 1, parts - 1)))
+    waves = [bundles.unbundled(wave.toArrow(), rows.schema)["to"].unique() for wave in dealer.waves(packed)]
+    assert sorted(pa.concat_arrays(waves).to_pylist()) == list(range(parts))
+    assert list(map(len, waves)) == pytest.approx([parts / shares] * shares, rel=0.05)
+
+
 def test_kept_words_keep_their_spacing(spark):
     rows = [(1, "a b c"), (2, "first\nline  a\tb c\n\nlast line\n")]
     found = remove_repeated_words(documents(spark, rows), window=3).orderBy("doc_id").collect()
