@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lotwise.llm.arrays import flattened
 from lotwise.llm.frames import part_of, parts_for
 from lotwise.llm.vantage_tree import Search, VantageTree, arrange
-from lotwise.sources.scratch import materialize, materialized
+from lotwise.operators.reshape import union_all
+from lotwise.sources.scratch import materialize, materialized, releasing_scratch
 
 _INDEX = "vec_id long, vector array<double>, dimensions int, shard int, slot int, inner double, outer double"
 _FOUND = "relaxation double, query_id long, vec_id long, score double"
@@ -45,12 +46,15 @@ def nearest_neighbours(
     the true one of its rank; `tune_relaxation` finds a factor that suits given data.
 
     Queries are screened like indexed rows. They meet only vectors of their own length and never those of their own
-    id. Different vectors under one id are separate candidates, and as queries they share one list. Each task
-    searches one shard for one block of queries.
+    id. Different vectors under one id are separate candidates, and as queries they share one list.
+
+    Each task searches one shard for one block of queries. The blocks take turns, so the shuffle files never hold
+    more than one copy of the index, however many queries there are. `block_rows` has no effect on the result.
     """
     return _search(index, _usable(queries, id_column, vector_column), k, [relaxation], block_rows).drop("relaxation")
 
 
+@releasing_scratch()
 def tune_relaxation(
     index: DataFrame,
     queries: DataFrame,
@@ -66,11 +70,11 @@ def tune_relaxation(
     Recall is measured against the whole index, for at most `max_queries` of the queries, chosen by hash.
     """
     rows = _usable(queries, id_column, vector_column).distinct()
-    with materialized(rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max_queries)) as sample:
-        found = _search(index, sample, k, sorted({1, *factors}), max_queries)
-        pairs = found.groupBy("query_id", "vec_id").agg(F.collect_set("relaxation").alias("finders"))
-        exact = pairs.where(F.array_contains("finders", 1.0))
-        hits = dict(exact.select(F.explode("finders").alias("factor")).groupBy("factor").count().collect())
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max_queries)
+    found = _search(index, sample, k, sorted({1, *factors}), max_queries)
+    pairs = found.groupBy("query_id", "vec_id").agg(F.collect_set("relaxation").alias("finders"))
+    exact = pairs.where(F.array_contains("finders", 1.0))
+    hits = dict(exact.select(F.explode("finders").alias("factor")).groupBy("factor").count().collect())
     return max((factor for factor, count in hits.items() if count >= min_recall * hits[1]), default=1.0)
 
 
@@ -86,11 +90,21 @@ def _search(index: DataFrame, rows: DataFrame, k: int, factors: Sequence[float],
     """The ranked neighbours under each `relaxation` factor."""
     if min(factors) < 1 or k < 1:
         raise ValueError("The relaxation factor and k must be at least one")
-    shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, parts_for(rows.count(), block_rows)
-    asked = rows.distinct().withColumn("block", part_of(blocks, "vec_id", "vector")).withColumn("shard", _every(shards))
-    task = ["dimensions", "shard", "block"]
-    tasks = index.withColumn("block", _every(blocks)).groupBy(*task).cogroup(asked.groupBy(*task))
-    found = tasks.applyInArrow(lambda shard, block: _search_shard(shard, block, k, factors), _FOUND)
+    shards, task = (index.agg(F.max("shard")).first()[0] or 0) + 1, ["dimensions", "shard"]
+
+    def answer(queries: DataFrame) -> DataFrame:
+        tasks = index.groupBy(*task).cogroup(queries.withColumn("shard", _every(shards)).groupBy(*task))
+        found = tasks.applyInArrow(lambda shard, block: _search_shard(shard, block, k, factors), _FOUND)
+        return materialize(_nearest(found, k), bulky=True)
+
+    with materialized(rows.distinct()) as asked:
+        blocks = parts_for(asked.count(), block_rows)
+        answers = [answer(asked.where(part_of(blocks, "vec_id", "vector") == block)) for block in range(blocks)]
+    # Queries that share an id may lie in different blocks.
+    return _nearest(union_all(answers), k)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("relaxation", "query_id").orderBy("score", "vec_id"))
     return found.select("relaxation", "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -48,6 +48,21 @@ def test_a_larger_factor_compares_less_and_stays_within_that_factor():
     assert (relaxed.distances <= 3 * exact.distances).all()
 
 
+def test_queries_under_one_id_share_one_list_across_blocks(spark):
+    index = build_index(embeddings(spark, [(number, [10.0 * number]) for number in range(1, 7)]), shard_rows=2)
+    queries = embeddings(spark, [(0, [10.25 * number]) for number in range(1, 7)])
+    found = nearest_neighbours(index, queries, k=3, block_rows=2)
+    assert_same_rows(found, [(0, 1, 1, 0.25), (0, 2, 2, 0.5), (0, 3, 3, 0.75)])
+
+
+def test_tuning_leaves_no_scratch_tables(spark, own_scratch):
+    table = embeddings(spark, [(1, [1.0]), (2, [2.0])])
+    index = build_index(table)
+    before = set(own_scratch.iterdir())
+    tune_relaxation(index, table)
+    assert set(own_scratch.iterdir()) == before
+
+
 def test_unusable_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (3, [1.0, 1.0, 1.0]), (4, [1.0, 1.0, 3.0])]
