@@ -52,6 +52,9 @@ class Search:
     By the triangle inequality, no point of a half is nearer to a query than the gap between the query and the half's
     radius. The half is skipped if `relaxation` times that gap exceeds the k-th best distance so far. Places that stay
     unfilled have an infinite distance.
+
+    Every query first searches the leaf that it falls into, which gives it a bound. One sweep then visits each node
+    once, with all the queries that cannot skip it.
     """
 
     def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
@@ -60,28 +63,43 @@ class Search:
         self.distances = np.full((len(queries), k), np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.comparisons = 0
-        self._visit(0, len(tree.points), np.arange(len(queries)))
+        self._own_leaf = np.zeros(len(queries), np.intp)
+        self._descend(0, len(tree.points), np.arange(len(queries)))
+        self._sweep(0, len(tree.points), np.arange(len(queries)))
 
-    def _visit(self, low: int, high: int, queries: np.ndarray) -> None:
+    def _descend(self, low: int, high: int, queries: np.ndarray) -> None:
         if not len(queries):
             return
         if high - low <= LEAF_POINTS:
+            self._own_leaf[queries] = low
             self._scan(low, high, queries)
             return
-        tree, middle = self._tree, _middle(low, high)
-        distances = _distances(self._queries[queries], tree.points[low])
+        _, to_inner, to_outer = self._gaps(low, queries)
+        is_inside, middle = to_inner <= to_outer, _middle(low, high)
+        self._descend(low + 1, middle, queries[is_inside])
+        self._descend(middle, high, queries[~is_inside])
+
+    def _sweep(self, low: int, high: int, queries: np.ndarray) -> None:
+        if not len(queries):
+            return
+        if high - low <= LEAF_POINTS:
+            self._scan(low, high, queries[self._own_leaf[queries] != low])
+            return
+        distances, to_inner, to_outer = self._gaps(low, queries)
         self._offer(low, queries, distances[:, None])
 
         def may_reach(gaps: np.ndarray) -> np.ndarray:
-            slack = _SLACK * (distances + tree.outer[low])
+            slack = _SLACK * (distances + self._tree.outer[low])
             return self._relaxation * (gaps - slack) <= self.distances[queries, -1]
 
-        # Every query searches the half on its own side first, which tightens its bound for the other.
-        to_inner, to_outer = distances - tree.inner[low], tree.outer[low] - distances
-        is_inside = to_inner <= to_outer
-        self._visit(low + 1, middle, queries[is_inside])
-        self._visit(middle, high, queries[~is_inside | may_reach(to_outer)])
-        self._visit(low + 1, middle, queries[~is_inside & may_reach(to_inner)])
+        is_inside, middle = to_inner <= to_outer, _middle(low, high)
+        self._sweep(low + 1, middle, queries[is_inside | may_reach(to_inner)])
+        self._sweep(middle, high, queries[~is_inside | may_reach(to_outer)])
+
+    def _gaps(self, vantage: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries' distances to a vantage point, and their gaps to its nearer and to its farther half."""
+        distances = _distances(self._queries[queries], self._tree.points[vantage])
+        return distances, distances - self._tree.inner[vantage], self._tree.outer[vantage] - distances
 
     def _scan(self, low: int, high: int, queries: np.ndarray) -> None:
         """A matrix product screens a leaf, and the pairs that might count are measured from their differences."""

@@ -48,6 +48,14 @@ def test_a_larger_factor_compares_less_and_stays_within_that_factor():
     assert (relaxed.distances <= 3 * exact.distances).all()
 
 
+@pytest.mark.parametrize("size", [11, 64, 65, 130, 1_000])
+def test_no_point_is_missed_or_compared_twice(size):
+    points, queries = np.random.default_rng(size).integers(0, 3, (size, 32)).astype(float), np.arange(11)
+    found = search(points, queries, 1)
+    assert found.ids.ravel().tolist() == [row[2] for row in exact_neighbours(points, queries)]
+    assert found.comparisons <= size * len(queries)
+
+
 def test_queries_under_one_id_share_one_list_across_blocks(spark):
     index = build_index(embeddings(spark, [(number, [10.0 * number]) for number in range(1, 7)]), shard_rows=2)
     queries = embeddings(spark, [(0, [10.25 * number]) for number in range(1, 7)])
